@@ -12,14 +12,16 @@ punctuation emphasis).  It runs without Python workers:
    hash join (the lexicon is a fixed reference table whose size is checked
    before broadcasting).  Modifier words that are themselves lexicon terms
    lose their modifier role, as the method prescribes.
-3. Contributions are summed per post row.  The row key is assigned before
-   the explode, so the partial aggregation collapses a post's tokens inside
-   the task and only one small row per post crosses the shuffle; repeated
-   posts keep one row each, and no group ever spans more than one post.
+3. Contributions are summed per post row, in token order.  The row key is
+   assigned before the explode, so the partial aggregation gathers a post's
+   hits inside the task and only one small row per post crosses the
+   shuffle; repeated posts keep one row each, and a group never holds more
+   than one post's hits.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,15 +37,19 @@ from stackpulse.sources.tables import LEXICON_SCHEMA
 
 # Characters Python's str.split() treats as white space.
 WHITE_SPACE = r"[\s\p{Z}\x1C-\x1F\x85]+"
-# ASCII punctuation, stripped from both ends of a token.
-EDGE_PUNCTUATION = r"^[!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+$"
+# White space at either end of a text.
+EDGE_SPACE = r"^[\s\p{Z}\x1C-\x1F\x85]+|[\s\p{Z}\x1C-\x1F\x85]+\z"
 
 
 def lexicon_merge(lexicon: DataFrame, overrides: Mapping[str, float] = LEXICON_OVERRIDES) -> DataFrame:
-    """Upsert domain terms into the base lexicon; an override's valence wins."""
+    """Upsert domain terms into the base lexicon; an override's valence wins.
+
+    The overrides are a short literal list, so the base rows they replace are
+    dropped by a filter rather than an anti join, and no shuffle is needed.
+    """
     spark = lexicon.sparkSession
     extra = spark.createDataFrame([(t, float(v)) for t, v in overrides.items()], LEXICON_SCHEMA)
-    base = lexicon.select("term", "valence").join(extra.select("term"), "term", "left_anti")
+    base = lexicon.select("term", "valence").where(~F.col("term").isin(list(overrides)))
     return base.unionByName(extra)
 
 
@@ -71,11 +77,19 @@ def _emphasis(text: Column) -> Column:
     return bangs + marks
 
 
-def _tokens(text: Column) -> Column:
-    raw = F.filter(F.split(text, WHITE_SPACE, -1), lambda t: t != "")
-    return F.transform(raw, lambda t: F.when(
-        F.length(F.regexp_replace(t, EDGE_PUNCTUATION, "")) <= 2, t
-    ).otherwise(F.regexp_replace(t, EDGE_PUNCTUATION, "")))
+def _lookup_key(token: Column) -> Column:
+    """Lower-cased token with edge punctuation stripped, unless two or fewer characters would remain."""
+    stripped = F.btrim(token, F.lit(string.punctuation))
+    return F.lower(F.when(F.length(stripped) <= 2, token).otherwise(stripped))
+
+
+def _shifted(words: Column, by: int) -> Column:
+    """``words`` moved ``by`` places right (null-padded) or left, same length."""
+    if by > 0:
+        padded = F.concat(F.array(*[F.lit(None).cast("string")] * by), words)
+        return F.slice(padded, 1, F.size(words))
+    padded = F.concat(words, F.array(*[F.lit(None).cast("string")] * -by))
+    return F.slice(padded, 1 - by, F.size(words))
 
 
 def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
@@ -87,90 +101,122 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
     row.  A null or empty text scores 0.0.
     """
     keep = list(keep)
-    spark = posts.sparkSession
-    lex = broadcast_if_small(lexicon.select(F.lower("term").alias("term"), "valence")
-                             .groupBy("term").agg(F.max("valence").alias("valence")))
+    # Terms are unique; a lower-cased token is looked up as it stands.
+    lexicon = lexicon.select("term", "valence")
+    small = broadcast_if_small(lexicon) is not lexicon
+    lex = F.broadcast(lexicon) if small else lexicon
     modifier_words = list(BOOSTER_WORDS) + list(DAMPENER_WORDS) + list(NEGATE_WORDS)
     # Modifier words that are also lexicon terms: they act as words, not modifiers.
-    lexical_modifiers = broadcast_if_small(
-        lex.where(F.col("term").isin(modifier_words) | F.col("term").contains("n't"))
-        .select(F.col("term").alias("_mod"), F.lit(True).alias("_mod_in_lexicon")))
+    lexical_modifiers = lexicon.where(F.col("term").isin(modifier_words) | F.col("term").contains("n't")) \
+        .select(F.col("term").alias("_mod"), F.lit(True).alias("_mod_in_lexicon"))
+    if small:
+        lexical_modifiers = F.broadcast(lexical_modifiers)
 
     body = F.coalesce(F.col(text), F.lit(""))
+    words = F.split(F.regexp_replace(body, EDGE_SPACE, ""), WHITE_SPACE, -1)
     prepared = posts.select(
-        F.monotonically_increasing_id().alias("_row"),
-        *[F.col(c) for c in keep],
-        _tokens(body).alias("_words"),
-        _emphasis(body).alias("_emphasis"),
-    ).select(
-        "*",
-        F.transform("_words", F.lower).alias("_low"),
-    ).select(
-        "_row", *keep, "_emphasis",
-        ((F.size(F.filter("_words", _is_upper)) > 0)
-         & (F.size(F.filter("_words", _is_upper)) < F.size("_words"))).alias("_cap_diff"),
-        F.array_position("_low", "but").alias("_but"),
-        F.transform("_words", lambda w, i: F.struct(
-            (i + 1).alias("pos"),
-            w.alias("word"),
-            F.get(F.col("_low"), i).alias("low"),
-            F.get(F.col("_low"), i + 1).alias("next"),
-            F.get(F.col("_low"), i - 1).alias("p1"),
-            F.get(F.col("_low"), i - 2).alias("p2"),
-            F.get(F.col("_low"), i - 3).alias("p3"),
-        )).alias("_items"),
-    )
+        F.monotonically_increasing_id().alias("_row"), *keep,
+        _emphasis(body).alias("_emphasis"), words.alias("_w")
+    ).withColumn("_tokens", F.size(F.array_remove("_w", "")))
+    # Each token travels with its three predecessors and its successor, so the
+    # context rules need no window over the exploded tokens.  Nothing else in
+    # this projection reads the token array, so it is not copied into every
+    # exploded row.
     exploded = prepared.select(
-        "_row", *keep, "_emphasis", "_cap_diff", "_but",
-        F.explode_outer("_items").alias("t"),
-    ).select("_row", *keep, "_emphasis", "_cap_diff", "_but", "t.*")
-
-    hits = exploded.join(lex, exploded["low"] == lex["term"], "left")
+        "_row", *keep, "_emphasis", "_tokens",
+        F.posexplode(F.arrays_zip(
+            F.col("_w").alias("tok"),
+            _shifted(F.col("_w"), 1).alias("p1"),
+            _shifted(F.col("_w"), 2).alias("p2"),
+            _shifted(F.col("_w"), 3).alias("p3"),
+            _shifted(F.col("_w"), -1).alias("nx"))).alias("pos", "t"),
+    ).select("_row", *keep, "_emphasis", "_tokens", (F.col("pos") + 1).alias("pos"), "t.*")
+    keyed = exploded.select("*", _lookup_key(F.col("tok")).alias("key"))
+    looked = keyed.join(lex, keyed["key"] == lex["term"], "left")
+
+    hit = F.col("valence").isNotNull()
+    # A booster word is never scored itself, nor 'kind' in 'kind of'.
+    skipped = F.col("key").isin(list(BOOSTER_WORDS)) | (
+        (F.col("key") == "kind") & (_lookup_key(F.col("nx")) == "of"))
+    upper = _is_upper(F.col("tok"))
+    # Only the rows the per-post result depends on go on: lexicon hits, the
+    # 'but' tokens, upper-case tokens (for the capitals rule) and the first
+    # token, which carries the post's token count.
+    tokens = looked.where(hit | upper | (F.col("key") == "but") | (F.col("pos") == 1)).select(
+        "_row", *keep, "_emphasis", "_tokens", "pos", "key",
+        upper.alias("_upper"),
+        F.when(hit & ~skipped, F.col("valence")).alias("_val"),
+        *[F.when(hit & ~skipped, _lookup_key(F.col(f"p{k}"))).alias(f"_p{k}") for k in (1, 2, 3)],
+    )
     for k in (1, 2, 3):
         mods = lexical_modifiers.select(F.col("_mod").alias(f"_m{k}"),
                                         F.col("_mod_in_lexicon").alias(f"_l{k}"))
-        hits = hits.join(mods, hits[f"p{k}"] == mods[f"_m{k}"], "left")
-
-    # A booster word is never scored itself, nor 'kind' in 'kind of'.
-    skipped = F.col("low").isin(list(BOOSTER_WORDS)) | ((F.col("low") == "kind") & (F.col("next") == "of"))
-    valence = F.when(F.col("valence").isNull() | skipped, F.lit(None)).otherwise(F.col("valence"))
-    capped = F.when(_is_upper(F.col("word")) & F.col("_cap_diff"),
-                    F.when(valence > 0, valence + F.lit(CAPS_INCREMENT))
-                    .otherwise(valence - F.lit(CAPS_INCREMENT))).otherwise(valence)
-    context = ["_row", *keep, "_emphasis", "_but", "pos", "p1", "p2", "p3", "_l1", "_l2", "_l3"]
-    # Only lexicon hits carry on; each context step is its own column so that
-    # the expression tree stays linear in the number of steps.
-    steps = hits.select(*context, capped.alias("_v0"))
+        tokens = tokens.join(mods, tokens[f"_p{k}"] == mods[f"_m{k}"], "left")
+
+    # Two variants of each hit's valence: with the capitals rule (used when
+    # the post mixes upper- and lower-case tokens) and without it.  Which one
+    # applies is known only after the post's tokens are counted.
+    val = F.col("_val")
+    capped = F.when(F.col("_upper"), F.when(val > 0, val + F.lit(CAPS_INCREMENT))
+                    .otherwise(val - F.lit(CAPS_INCREMENT))).otherwise(val)
+    context = ["_row", *keep, "_emphasis", "_tokens", "pos", "key", "_upper",
+               "_p1", "_p2", "_p3", "_l1", "_l2", "_l3"]
+    steps = tokens.select(*context, capped.alias("_c0"), val.alias("_n0"))
     for k, scale in zip((1, 2, 3), DISTANCE_SCALES):
-        word = F.col(f"p{k}")
-        v = F.col(f"_v{k - 1}")
+        word = F.col(f"_p{k}")
         acts = word.isNotNull() & F.col(f"_l{k}").isNull()
         scalar = (F.when(word.isin(list(BOOSTER_WORDS)), F.lit(BOOSTER_INCREMENT))
                   .when(word.isin(list(DAMPENER_WORDS)), F.lit(-BOOSTER_INCREMENT))
                   .otherwise(F.lit(0.0)))
-        boosted = v + F.when(v < 0, -scalar).otherwise(scalar) * F.lit(scale)
         negated = word.isin(list(NEGATE_WORDS)) | word.contains("n't")
-        stepped = F.when(acts, F.when(negated, boosted * F.lit(NEGATION_SCALAR)).otherwise(boosted)).otherwise(v)
-        steps = steps.select(*context, stepped.alias(f"_v{k}"))
-    contrast = (F.when(F.col("_but") == 0, F.lit(1.0))
-                .when(F.col("pos") < F.col("_but"), F.lit(BUT_BEFORE))
-                .when(F.col("pos") > F.col("_but"), F.lit(BUT_AFTER))
-                .otherwise(F.lit(1.0)))
-    contributions = steps.select("_row", *keep, "_emphasis",
-                                 F.coalesce(F.col("_v3") * contrast, F.lit(0.0)).alias("_v"))
-
-    summed = contributions.groupBy("_row").agg(
+
+        def step(v: Column) -> Column:
+            boosted = v + F.when(v < 0, -scalar).otherwise(scalar) * F.lit(scale)
+            return F.when(acts, F.when(negated, boosted * F.lit(NEGATION_SCALAR)).otherwise(boosted)) \
+                .otherwise(v)
+
+        steps = steps.select(*context, step(F.col(f"_c{k - 1}")).alias(f"_c{k}"),
+                             step(F.col(f"_n{k - 1}")).alias(f"_n{k}"))
+
+    per_post = steps.groupBy("_row").agg(
         *[F.first(c).alias(c) for c in keep],
         F.first("_emphasis").alias("_emphasis"),
-        F.sum("_v").alias("_s"),
+        F.max("_tokens").alias("_tokens"),
+        F.count(F.when(F.col("_upper"), 1)).alias("_uppers"),
+        F.min(F.when(F.col("key") == "but", F.col("pos"))).alias("_but"),
+        F.array_sort(F.collect_list(F.when(
+            F.col("_n3").isNotNull(), F.struct("pos", F.col("_c3").alias("c"), F.col("_n3").alias("n"))
+        ))).alias("_hits"),
     )
+    cap_diff = (F.col("_uppers") > 0) & (F.col("_uppers") < F.col("_tokens"))
+    but = F.col("_but")
+
+    def contribution(h: Column) -> Column:
+        value = F.when(cap_diff, h["c"]).otherwise(h["n"])
+        factor = (F.when(but.isNull(), F.lit(1.0))
+                  .when(h["pos"] < but, F.lit(BUT_BEFORE))
+                  .when(h["pos"] > but, F.lit(BUT_AFTER))
+                  .otherwise(F.lit(1.0)))
+        return value * factor
+
+    # Hits are summed in token order with Neumaier's compensation, which
+    # gives the correctly rounded sum of the contributions: the sign of a sum
+    # that nearly cancels decides whether emphasis is added or removed.
+    def add(acc: Column, h: Column) -> Column:
+        x = contribution(h)
+        t = acc["s"] + x
+        c = acc["c"] + F.when(F.abs(acc["s"]) >= F.abs(x), (acc["s"] - t) + x).otherwise((x - t) + acc["s"])
+        return F.struct(t.alias("s"), c.alias("c"))
+
+    total = F.aggregate("_hits", F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("c")), add,
+                        lambda acc: acc["s"] + acc["c"])
+    summed = per_post.select(*keep, "_emphasis", total.alias("_s"))
     s = F.col("_s")
     emphasised = (F.when(s > 0, s + F.col("_emphasis"))
                   .when(s < 0, s - F.col("_emphasis"))
                   .otherwise(s))
     compound = emphasised / F.sqrt(emphasised * emphasised + F.lit(NORMALIZE_ALPHA))
     compound = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), compound))
-    del spark
     return summed.select(*keep, F.round(compound, 4).cast("double").alias(output))
 
 

@@ -54,9 +54,46 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _total_bytes(spark: SparkSession, df: DataFrame) -> int:
+    """Total size of the files behind a scan, from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def _bytes(text: str) -> int:
+    """Parse a byte size such as '134217728', '128m' or '128MB'."""
+    text = text.strip().lower().removesuffix("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
+def spread_small(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a table that the scan would read in too few tasks.
+
+    A table smaller than one scan split per core is read by a handful of
+    tasks (one per file or row group), which leaves most cores idle during
+    the text work downstream.  Such a table is small by definition, so a
+    round-robin repartition over all cores costs little.  A large table is
+    already split by the scan and is left as it is.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    if len(df.inputFiles()) < cores and _total_bytes(spark, df) < split * cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read one stored table with its fixed schema (no inference)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread_small(spark, df) if spread else df
 
 
 @dataclass(frozen=True)
@@ -78,8 +115,8 @@ class PostTables:
                 if os.path.exists(table_path(folder, name)) or "://" in folder:
                     extra[name] = read_table(spark, folder, name)
         return cls(
-            questions=read_table(spark, folder, "questions"),
-            answers=read_table(spark, folder, "answers"),
+            questions=read_table(spark, folder, "questions", spread=True),
+            answers=read_table(spark, folder, "answers", spread=True),
             tags=read_table(spark, folder, "tags"),
             **extra,
         )
