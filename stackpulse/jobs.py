@@ -18,6 +18,7 @@ from stackpulse.operators import scope as _scope
 from stackpulse.operators import sentiment as _sent
 from stackpulse.operators import trends as _trends
 from stackpulse.plans.corpus import Corpus
+from stackpulse.session import checkpoint as _checkpoint
 from stackpulse.sources.tables import PostTables
 
 
@@ -275,6 +276,70 @@ def tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return _exp.tier_distribution(c.levels, questions)
 
 
+
+
+# Vocabulary -----------------------------------------------------------------
+
+def _question_tokens(spark: SparkSession, folder: str):
+    from stackpulse.operators import terms as _terms
+    c = _corpus(spark, folder)
+    questions = c.clean.where(F.col("kind") == "question").select(
+        F.col("post_id").alias("id"), "year", "clean_body")
+    tag_counts = _scope.thread_tag_counts(c.tables.tags, c.scope.allowed)
+    return _terms, _terms.question_tokens(questions, tag_counts, c.tables.stop_terms)
+
+
+def _grams(spark: SparkSession, folder: str):
+    """Per-tag unigram and bigram counts, materialized once for the statistics that share them."""
+    terms, tokens = _question_tokens(spark, folder)
+    return terms, _checkpoint(terms.gram_counts(tokens))
+
+
+def tag_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts per allowed tag over scoped question bodies."""
+    terms, grams = _grams(spark, folder)
+    return terms.tag_terms(grams)
+
+
+def tag_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Strongly associated adjacent word pairs per allowed tag."""
+    terms, grams = _grams(spark, folder)
+    return terms.tag_collocations(grams).select("tag", "bigram", "n", "llr")
+
+
+def tag_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Top terms and phrases per tag with relative weights."""
+    terms, grams = _grams(spark, folder)
+    return terms.tag_top_terms(grams)
+
+
+def term_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly term counts per allowed tag."""
+    terms, tokens = _question_tokens(spark, folder)
+    return terms.term_trend(tokens)
+
+
+def tag_tfidf_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms most characteristic of each tag by tf-idf."""
+    terms, grams = _grams(spark, folder)
+    return terms.tag_tfidf_terms(grams)
+
+
+def approx_heavy_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent terms per allowed tag above a support threshold."""
+    terms, grams = _grams(spark, folder)
+    return terms.heavy_terms(grams)
+
+
+def tag_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """All clean question text of each tag in bounded shards."""
+    from stackpulse.operators import terms as _terms
+    c = _corpus(spark, folder)
+    allowed = _scope.tag_allowlist(c.tables.tags, c.scope.allowed)
+    texts = (c.clean.where(F.col("kind") == "question")
+             .select(F.col("post_id").alias("id"), "clean_body").join(allowed, "id"))
+    return _terms.tag_corpus(texts)
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "Corpus", "PostTables"}]
 del _tier_rank

@@ -135,3 +135,24 @@ def activity_union(questions: DataFrame, answers: DataFrame, tags: DataFrame,
     """Author and score of every scoped question and answer, repeats kept."""
     return scoped_posts(questions, answers, tags, scope, columns=("owner_user_id", "score")) \
         .select("owner_user_id", "score")
+
+
+def thread_tag_counts(tags: DataFrame, allowed=ALLOWED_TAGS) -> DataFrame:
+    """Per question id, how many rows carry each allowed tag.
+
+    Returns (id, tag_counts array<struct<tag, n>>), one row per id with at
+    least one allowed tag row.  The array has at most one entry per allowed
+    tag, so it stays small however often tag rows repeat.  A single grouped
+    aggregation with one conditional count per allowed tag builds it, so the
+    tag rows are shuffled once and reduced inside each task first.
+    """
+    allowed = list(allowed)
+    rows = tag_allowlist(tags, allowed)
+    if len(allowed) <= 64:
+        counts = rows.groupBy("id").agg(*[
+            F.count(F.when(F.col("tag") == t, 1)).alias(f"_n{i}") for i, t in enumerate(allowed)])
+        entries = F.array(*[F.struct(F.lit(t).alias("tag"), F.col(f"_n{i}").alias("n"))
+                            for i, t in enumerate(allowed)])
+        return counts.select("id", F.filter(entries, lambda e: e["n"] > 0).alias("tag_counts"))
+    pairs = rows.groupBy("id", "tag").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("id").agg(F.collect_list(F.struct("tag", "n")).alias("tag_counts"))

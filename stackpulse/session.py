@@ -69,3 +69,17 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared folder and cut its lineage.
+
+    Used for small intermediate results that several branches of a plan
+    read, so the work behind them runs once; the files are reliable storage,
+    so a lost executor does not force a recomputation.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(shared_dir(spark), "checkpoints"))
+    return df.checkpoint(eager=True)
