@@ -340,6 +340,86 @@ def tag_corpus(spark: SparkSession, folder: str) -> DataFrame:
              .select(F.col("post_id").alias("id"), "clean_body").join(allowed, "id"))
     return _terms.tag_corpus(texts)
 
+
+
+# Sampling --------------------------------------------------------------------
+
+def thread_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every answer joined to its question and each of its tag rows."""
+    from stackpulse.operators import sampling
+    t = _tables(spark, folder)
+    return sampling.thread_rows(t.questions, t.answers, t.tags)
+
+
+def seeded_sample(spark: SparkSession, folder: str, n: int = 10000, seed: int = 42) -> DataFrame:
+    """A reproducible sample of n distinct thread rows."""
+    from stackpulse.operators import sampling
+    t = _tables(spark, folder)
+    return sampling.seeded_sample(t.questions, t.answers, t.tags, n, seed)
+
+
+def sample_split(spark: SparkSession, folder: str, n: int = 10000, seed: int = 42) -> DataFrame:
+    """The sample projected back into the three input schemas, stacked."""
+    from stackpulse.operators import sampling
+    return sampling.sample_split(seeded_sample(spark, folder, n, seed))
+
+
+def sample_dataset(spark: SparkSession, folder: str, n: int = 10000, seed: int = 42,
+                   out: str | None = None) -> DataFrame:
+    """Write a seeded sample as three CSV tables whose foreign keys resolve.
+
+    ``out`` defaults to a new folder below the shared folder; an existing
+    folder is left unchanged.  Returns the written rows' keys, read back.
+    """
+    from stackpulse.operators import sampling
+    from stackpulse.session import new_output_dir
+    from stackpulse.sources import csv
+    out = out or new_output_dir(spark, "sample")
+    split = sampling.sample_split(seeded_sample(spark, folder, n, seed))
+    schemas = {"questions": ("id", "owner_user_id", "creation_date", "closed_date", "score", "title", "body"),
+               "answers": ("id", "owner_user_id", "creation_date", "parent_id", "score", "body"),
+               "tags": ("id", "tag")}
+    csv.write_csv_dump({name: split.where(F.col("table_name") == name).select(*cols)
+                        for name, cols in schemas.items()}, out)
+    back = csv.read_csv_dump(spark, out)
+    return back.select("table_name", "id", "parent_id", "tag")
+
+
+# Data quality -------------------------------------------------------------------
+
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of dirty rows per table and check."""
+    from stackpulse.operators import quality
+    t = _tables(spark, folder)
+    return quality.data_quality_report(t.questions, t.answers, t.tags)
+
+
+def orphan_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers whose question is missing."""
+    from stackpulse.operators import quality
+    t = _tables(spark, folder)
+    return quality.orphan_answers(t.questions, t.answers)
+
+
+# Sources and sinks ---------------------------------------------------------------
+
+def csv_sink(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the three tables as header CSV and report whether they read back intact."""
+    from stackpulse.session import new_output_dir
+    from stackpulse.sources import csv
+    t = _tables(spark, folder)
+    return csv.csv_round_trip({"questions": t.questions, "answers": t.answers, "tags": t.tags},
+                              out or new_output_dir(spark, "csv"))
+
+
+def ingest_posts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Deduplicate, validate and store the raw tables; report the counts."""
+    from stackpulse.session import new_output_dir
+    from stackpulse.sources.ingest import ingest_tables
+    from stackpulse.sources.tables import read_table
+    tables = {name: read_table(spark, folder, name) for name in ("questions", "answers", "tags")}
+    return ingest_tables(tables, out or new_output_dir(spark, "ingest"))
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "Corpus", "PostTables"}]
 del _tier_rank
