@@ -420,6 +420,54 @@ def ingest_posts(spark: SparkSession, folder: str, out: str | None = None) -> Da
     tables = {name: read_table(spark, folder, name) for name in ("questions", "answers", "tags")}
     return ingest_tables(tables, out or new_output_dir(spark, "ingest"))
 
+
+
+# Approximate statistics ------------------------------------------------------------
+
+def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct authors per year and tag."""
+    from stackpulse.operators import approx
+    c = _corpus(spark, folder)
+    return approx.approx_distinct_authors(c.posts, c.tables.tags, c.scope)
+
+
+def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate score percentiles per allowed tag."""
+    from stackpulse.operators import approx
+    return approx.approx_score_quantiles(_corpus(spark, folder).question_tags)
+
+
+def approx_first_answer_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median wait for a first answer per year and tag."""
+    from stackpulse.operators import approx
+    t = _tables(spark, folder)
+    return approx.approx_first_answer_median(_trends.first_answer_delays(t.questions, t.answers, t.tags))
+
+
+# Reports ----------------------------------------------------------------------------
+
+def chart_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered point series per tag for the popularity, sentiment and expertise charts."""
+    from stackpulse.plans.report import chart_series as _chart_series
+    c = _corpus(spark, folder).materialize_scores()
+    popularity = _trends.tag_popularity(c.tables.questions, c.tables.tags, c.scope)
+    sentiment = _trends.tag_sentiment(c.scored, c.tables.tags, c.scope)
+    return _chart_series(popularity, sentiment, _exp.expertise_sentiment(c.scored_question_tags, c.levels))
+
+
+def scored_posts_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store every scoped post with clean text and sentiment, partitioned by year."""
+    from stackpulse.plans.report import store_scored_posts
+    from stackpulse.session import new_output_dir
+    return store_scored_posts(_corpus(spark, folder), out or new_output_dir(spark, "scored-posts"))
+
+
+def full_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run every analysis over one scored corpus and save the result tables."""
+    from stackpulse.plans.report import full_report as _full_report
+    from stackpulse.session import new_output_dir
+    return _full_report(_corpus(spark, folder), out or new_output_dir(spark, "report"))
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "Corpus", "PostTables"}]
 del _tier_rank

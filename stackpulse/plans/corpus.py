@@ -59,6 +59,16 @@ class Corpus:
         """One row per scoped post: POST_KEYS plus sentiment."""
         return sentiment.score_text(self.clean, self.lexicon, keep=POST_KEYS)
 
+    def materialize_scores(self) -> "Corpus":
+        """Checkpoint the per-post scores (keys and sentiment, no text) for reuse.
+
+        For jobs that read the scores in several branches of one plan; the
+        posts are then cleaned and scored once.
+        """
+        from stackpulse.session import checkpoint
+        self.__dict__["scored"] = checkpoint(self.scored)
+        return self
+
     @cached_property
     def question_tags(self) -> DataFrame:
         return scoping.question_tags(self.tables.questions, self.tables.tags, self.scope)
