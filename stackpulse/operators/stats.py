@@ -26,7 +26,8 @@ def exact_decimal_mean(value: Column | str, scale: int = 4) -> Column:
     The sum is exact, so the mean does not depend on row order or partitioning.
     """
     value = F.col(value) if isinstance(value, str) else value
-    return F.avg(value.cast(f"decimal(18,{scale})")).cast("double")
+    total = F.sum(value.cast(f"decimal(18,{scale})")).cast("double")
+    return (total / F.count(value)).cast("double")
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
