@@ -468,6 +468,23 @@ def full_report(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     from stackpulse.session import new_output_dir
     return _full_report(_corpus(spark, folder), out or new_output_dir(spark, "report"))
 
+
+
+# Graphs -------------------------------------------------------------------------------
+
+def user_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of authors over who answers whose questions."""
+    from stackpulse.operators import graph
+    c = _corpus(spark, folder)
+    nodes, edges = graph.answer_graph(c.posts, c.tables.questions)
+    return graph.pagerank(nodes, edges).select(F.col("node").alias("owner_user_id"), "rank")
+
+
+def tag_communities(spark: SparkSession, folder: str, min_support: int = 3) -> DataFrame:
+    """Families of tags connected by frequent co-occurrence."""
+    from stackpulse.operators import graph
+    return graph.tag_communities(_tables(spark, folder).tags, min_support)
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "Corpus", "PostTables"}]
 del _tier_rank
