@@ -485,6 +485,54 @@ def tag_communities(spark: SparkSession, folder: str, min_support: int = 3) -> D
     from stackpulse.operators import graph
     return graph.tag_communities(_tables(spark, folder).tags, min_support)
 
+
+
+# Learned models -------------------------------------------------------------------------
+
+def _question_texts(c: Corpus, scoped: bool = True) -> DataFrame:
+    """Questions with an allowed tag: id, text (title and clean body) and their allowed tags."""
+    questions = c.tables.questions
+    if scoped:
+        questions = _scope.scoped_questions(questions, c.tables.tags, c.scope)
+    labels = (_scope.tag_allowlist(c.tables.tags, c.scope.allowed).groupBy("id")
+              .agg(F.array_sort(F.collect_set("tag")).alias("labels")))
+    return questions.join(labels, "id").select(
+        "id", F.concat_ws(" ", F.coalesce("title", F.lit("")), _html_to_text("body")).alias("text"), "labels")
+
+
+def tag_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Language tag predicted from question text, on held-out questions (id ending in 0)."""
+    from stackpulse.operators import learn
+    examples = _question_texts(_corpus(spark, folder), scoped=False)
+    return learn.tag_classifier(examples, (F.col("id") % 10) == 0)
+
+
+def post_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoped questions grouped into content clusters, with each question's languages."""
+    from stackpulse.operators import learn
+    texts = _question_texts(_corpus(spark, folder))
+    return learn.post_clusters(texts.select("id", "text")).join(texts.select("id", "labels"), "id")
+
+
+def topic_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic mixture of each (year, tag) cell over scoped question and answer text."""
+    from stackpulse.operators import learn
+    c = _corpus(spark, folder)
+    allowed = _scope.tag_allowlist(c.tables.tags, c.scope.allowed).withColumnRenamed("id", "question_id")
+    posts = c.clean.select("question_id", "year", F.col("clean_body").alias("text")).join(allowed, "question_id")
+    mixtures, _ = learn.topic_model(posts)
+    return mixtures
+
+
+def term_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Related terms of each language's most frequent terms, from word vectors of all post text."""
+    from stackpulse.operators import learn
+    c = _corpus(spark, folder)
+    vectors = learn.term_embeddings(c.clean.select(F.col("clean_body").alias("text")))
+    terms, grams = _grams(spark, folder)
+    top = terms.tag_top_terms(grams, k=20).where(~F.col("term").contains(" ")).select("tag", "term")
+    return learn.related_terms(vectors, top)
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "Corpus", "PostTables"}]
 del _tier_rank
