@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stackpulse.sources.files import exists
 from stackpulse.sources.tables import SCHEMAS
@@ -24,10 +25,17 @@ STACKED_COLUMNS = ("id", "owner_user_id", "creation_date", "closed_date", "paren
                    "title", "body", "tag")
 
 
+# Stands for a quoted empty field while parsing.  Spark's reader would
+# otherwise turn "" into null when null is written as an empty field; the
+# marker is mapped back to the empty string after parsing.
+EMPTY_MARK = "\ue000\ue001empty\ue001\ue000"
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str, encoding: str = "UTF-8",
                    null_value: str = "") -> DataFrame:
     """Read one header CSV folder or file with the table's fixed schema."""
-    return (spark.read.schema(SCHEMAS[name])
+    schema = SCHEMAS[name]
+    raw = (spark.read.schema(schema)
             .option("header", True)
             .option("multiLine", True)
             .option("quote", '"')
@@ -38,7 +46,12 @@ def read_csv_table(spark: SparkSession, path: str, name: str, encoding: str = "U
             .option("ignoreTrailingWhiteSpace", False)
             .option("timestampFormat", TIMESTAMP_FORMAT)
             .option("mode", "PERMISSIVE")
+            .option("emptyValue", EMPTY_MARK)
             .csv(path))
+    return raw.select(*[
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])
 
 
 def stack_tables(tables: dict[str, DataFrame]) -> DataFrame:
