@@ -153,6 +153,20 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
                                         F.col("_mod_in_lexicon").alias(f"_l{k}"))
         tokens = tokens.join(mods, tokens[f"_p{k}"] == mods[f"_m{k}"], "left")
 
+    # Each context word's role, computed once: the signed-magnitude weight it
+    # adds (booster +, dampener -, scaled by distance) and whether it negates.
+    # A word that is itself a lexicon term plays no role.
+    roles = []
+    for k, scale in zip((1, 2, 3), DISTANCE_SCALES):
+        word = F.col(f"_p{k}")
+        acts = word.isNotNull() & F.col(f"_l{k}").isNull()
+        weight = (F.when(~acts, F.lit(0.0))
+                  .when(word.isin(list(BOOSTER_WORDS)), F.lit(BOOSTER_INCREMENT * scale))
+                  .when(word.isin(list(DAMPENER_WORDS)), F.lit(-BOOSTER_INCREMENT * scale))
+                  .otherwise(F.lit(0.0)))
+        negates = acts & (word.isin(list(NEGATE_WORDS)) | word.contains("n't"))
+        roles += [weight.alias(f"_w{k}"), negates.alias(f"_g{k}")]
+
     # Two variants of each hit's valence: with the capitals rule (used when
     # the post mixes upper- and lower-case tokens) and without it.  Which one
     # applies is known only after the post's tokens are counted.
@@ -160,20 +174,15 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
     capped = F.when(F.col("_upper"), F.when(val > 0, val + F.lit(CAPS_INCREMENT))
                     .otherwise(val - F.lit(CAPS_INCREMENT))).otherwise(val)
     context = ["_row", *keep, "_emphasis", "_tokens", "pos", "key", "_upper",
-               "_p1", "_p2", "_p3", "_l1", "_l2", "_l3"]
-    steps = tokens.select(*context, capped.alias("_c0"), val.alias("_n0"))
-    for k, scale in zip((1, 2, 3), DISTANCE_SCALES):
-        word = F.col(f"_p{k}")
-        acts = word.isNotNull() & F.col(f"_l{k}").isNull()
-        scalar = (F.when(word.isin(list(BOOSTER_WORDS)), F.lit(BOOSTER_INCREMENT))
-                  .when(word.isin(list(DAMPENER_WORDS)), F.lit(-BOOSTER_INCREMENT))
-                  .otherwise(F.lit(0.0)))
-        negated = word.isin(list(NEGATE_WORDS)) | word.contains("n't")
+               "_w1", "_w2", "_w3", "_g1", "_g2", "_g3"]
+    steps = tokens.select("_row", *keep, "_emphasis", "_tokens", "pos", "key", "_upper", "_val", *roles) \
+        .select(*context, capped.alias("_c0"), val.alias("_n0"))
+    for k in (1, 2, 3):
+        weight, negates = F.col(f"_w{k}"), F.col(f"_g{k}")
 
         def step(v: Column) -> Column:
-            boosted = v + F.when(v < 0, -scalar).otherwise(scalar) * F.lit(scale)
-            return F.when(acts, F.when(negated, boosted * F.lit(NEGATION_SCALAR)).otherwise(boosted)) \
-                .otherwise(v)
+            boosted = v + F.when(v < 0, -weight).otherwise(weight)
+            return F.when(negates, boosted * F.lit(NEGATION_SCALAR)).otherwise(boosted)
 
         steps = steps.select(*context, step(F.col(f"_c{k - 1}")).alias(f"_c{k}"),
                              step(F.col(f"_n{k - 1}")).alias(f"_n{k}"))
