@@ -259,8 +259,7 @@ def expertise_order(spark: SparkSession, folder: str) -> DataFrame:
 def answer_sentiment_by_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Mean answer sentiment per answering author's tier and tag."""
     c = _corpus(spark, folder)
-    answers = c.scored.where(F.col("kind") == "answer")
-    return _exp.answer_sentiment_by_tier(answers, c.tables.tags, c.levels, c.scope)
+    return _exp.answer_sentiment_by_tier(c.scored_kind("answer"), c.tables.tags, c.levels, c.scope)
 
 
 def author_activity(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,11 +79,23 @@ class Corpus:
         activity = self.posts.select("owner_user_id", "score")
         return expertise.expertise_tiers(expertise.user_scores(activity))
 
+    def scored_kind(self, kind: str) -> DataFrame:
+        """Scores of one kind of post.
+
+        When the scores are already stored or materialized they are filtered;
+        otherwise only posts of that kind are cleaned and scored (a filter on
+        the kind cannot pass the per-post aggregation of the scoring).
+        """
+        if "scored" in self.__dict__:
+            return self.scored.where(F.col("kind") == kind)
+        posts = self.clean.where(F.col("kind") == kind)
+        return sentiment.score_text(posts, self.lexicon, keep=POST_KEYS)
+
     @cached_property
     def scored_question_tags(self) -> DataFrame:
         """Question-and-tag rows with the question's sentiment."""
         allowed = scoping.tag_allowlist(self.tables.tags, self.scope.allowed) \
             .withColumnRenamed("id", "question_id")
-        return (self.scored.where(F.col("kind") == "question")
+        return (self.scored_kind("question")
                 .join(allowed, "question_id")
                 .select(F.col("question_id").alias("id"), "owner_user_id", "tag", "sentiment"))
