@@ -8,6 +8,7 @@ the lineage and keeps a lost executor from replaying the whole loop.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,9 +49,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, toler
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
+    # The links are checkpointed (reliable copy), then held hash-partitioned
+    # by source in a persisted frame whose plan keeps that partitioning, so
+    # each iteration's join shuffles only the ranks, never the links.  A lost
+    # executor rebuilds its part of the frame from the checkpoint files.
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     links = checkpoint(edges.join(out_weight, "src")
                        .select("src", "dst", (F.col("w") / F.col("_out")).alias("p")))
+    links = links.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
     state = checkpoint(nodes.join(has_out, "node", "left").select(
         "node", F.coalesce("_has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")))
@@ -73,6 +80,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, toler
                 state = current
                 break
         state = current
+    links.unpersist()
     return state.select("node", "rank")
 
 
