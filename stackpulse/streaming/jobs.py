@@ -28,6 +28,7 @@ from stackpulse.functions.tiers import expertise_level
 from stackpulse.operators.scope import DEFAULT_SCOPE, Scope, tag_allowlist
 from stackpulse.operators.sentiment import lexicon_merge, score_text
 from stackpulse.operators.stats import exact_decimal_mean
+from stackpulse.session import checkpoint
 from stackpulse.sources.tables import ANSWERS_SCHEMA, QUESTIONS_SCHEMA
 from stackpulse.streaming.upserts import batch_writer, latest, summed
 
@@ -221,15 +222,50 @@ SESSION_SCHEMA = T.StructType([
     T.StructField("session_end", T.TimestampType()), T.StructField("posts", T.LongType())])
 
 
-def sessions(posts: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Activity sessions of each author: runs of posts less than ``gap`` apart."""
+def sessions(posts: DataFrame, gap_minutes: int = 30, ranges: int | None = None) -> DataFrame:
+    """Activity sessions of each author: maximal runs of posts less than ``gap`` apart.
+
+    One author can hold a large share of all posts, so the timeline is not
+    gathered per author.  Posts are range-partitioned by (author, time); a
+    session break is found inside each range by comparing a post with its
+    predecessor, and only the first post of an author in each range needs
+    the author's last post of the previous range.  Those boundary values and
+    the per-range session counts are small summaries (one row per range and
+    author) that are stitched per author to number the sessions globally.
+    Returns owner_user_id, session_start, session_end (last post plus gap),
+    posts.
+    """
     from pyspark.sql import Window
+    spark = posts.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    gap_us = gap_minutes * 60 * 1_000_000
+    # The range bounds come from a sample, so the assignment is stored once
+    # and every branch below reads the same one.
+    keyed = checkpoint(posts.select("owner_user_id", "kind", "id", "creation_date",
+                                    F.unix_micros("creation_date").alias("_t"))
+                       .repartitionByRange(ranges, "owner_user_id", "_t", "kind", "id")
+                       .withColumn("_range", F.spark_partition_id()))
+    local = Window.partitionBy("_range", "owner_user_id").orderBy("_t", "kind", "id")
+    marked = keyed.withColumn("_prev", F.lag("_t").over(local))
+    # Per range and author: first and last post time, and breaks inside the range.
+    inner_break = F.when(F.col("_prev").isNotNull() & (F.col("_t") - F.col("_prev") >= gap_us), 1).otherwise(0)
+    marked = marked.withColumn("_inner", inner_break)
+    summary = marked.groupBy("_range", "owner_user_id").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("_inner").alias("_breaks"))
+    by_author = Window.partitionBy("owner_user_id").orderBy("_range")
+    stitched = (summary
+                .withColumn("_before", F.lag("_last").over(by_author))
+                .withColumn("_opens", F.when(F.col("_before").isNull()
+                                             | (F.col("_first") - F.col("_before") >= gap_us), 1).otherwise(0))
+                .withColumn("_offset", F.sum(F.col("_opens") + F.col("_breaks")).over(
+                    by_author.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                    - F.col("_breaks") - F.col("_opens"))
+                .select("_range", "owner_user_id", "_opens", "_offset"))
+    numbered = (marked.join(stitched, ["_range", "owner_user_id"])
+                .withColumn("_local", F.sum("_inner").over(
+                    local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                .withColumn("_session", F.col("_offset") + F.col("_opens") + F.col("_local")))
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    order = Window.partitionBy("owner_user_id").orderBy("creation_date", "kind", "id")
-    marked = posts.withColumn("_prev", F.lag("creation_date").over(order)).withColumn(
-        "_new", F.when(F.col("_prev").isNull() | (F.col("creation_date") >= F.col("_prev") + gap), 1).otherwise(0))
-    numbered = marked.withColumn("_session", F.sum("_new").over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     return (numbered.groupBy("owner_user_id", "_session")
             .agg(F.min("creation_date").alias("session_start"),
                  (F.max("creation_date") + gap).alias("session_end"),
