@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackpulse.functions.html import html_to_text as _html_to_text
-from stackpulse.functions.tiers import tier_rank as _tier_rank
 from stackpulse.operators import expertise as _exp
 from stackpulse.operators import scope as _scope
 from stackpulse.operators import sentiment as _sent
@@ -532,6 +531,5 @@ def term_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     top = terms.tag_top_terms(grams, k=20).where(~F.col("term").contains(" ")).select("tag", "term")
     return learn.related_terms(vectors, top)
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "F", "Corpus", "PostTables"}]
-del _tier_rank
+__all__ = [name for name, value in list(globals().items())
+           if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")]

@@ -27,7 +27,6 @@ from stackpulse.functions.html import html_to_text
 from stackpulse.functions.tiers import expertise_level
 from stackpulse.operators.scope import DEFAULT_SCOPE, Scope, tag_allowlist
 from stackpulse.operators.sentiment import lexicon_merge, score_text
-from stackpulse.operators.stats import exact_decimal_mean
 from stackpulse.session import checkpoint
 from stackpulse.sources.tables import ANSWERS_SCHEMA, QUESTIONS_SCHEMA
 from stackpulse.streaming.upserts import batch_writer, latest, summed
