@@ -17,7 +17,7 @@ from stackpulse.constants import NULL_TIER_LABEL, TIERS
 from stackpulse.functions.dates import utc_year
 from stackpulse.functions.tiers import expertise_level, tier_rank
 from stackpulse.operators.scope import DEFAULT_SCOPE, Scope, tag_allowlist
-from stackpulse.operators.stats import exact_decimal_mean
+from stackpulse.operators.stats import mean_of_partials, partial_sums
 
 
 def user_scores(activity: DataFrame) -> DataFrame:
@@ -49,9 +49,12 @@ def expertise_sentiment(scored_question_tags: DataFrame, levels: DataFrame) -> D
     ``scored_question_tags`` holds one row per question and allowed tag row,
     with owner_user_id and sentiment.
     """
-    return (scored_question_tags.join(levels.select("owner_user_id", "expertise_level"), "owner_user_id")
+    # Summed per author and tag first, so a prolific author reaches the tier
+    # join as one row per tag.
+    partials = partial_sums(scored_question_tags, ["owner_user_id", "tag"])
+    return (partials.join(levels.select("owner_user_id", "expertise_level"), "owner_user_id")
             .groupBy("expertise_level", "tag")
-            .agg(exact_decimal_mean("sentiment").alias("avg_sentiment")))
+            .agg(mean_of_partials().alias("avg_sentiment")))
 
 
 def expertise_order(cells: DataFrame, tiers=TIERS) -> DataFrame:
@@ -66,11 +69,15 @@ def answer_sentiment_by_tier(scored_answers: DataFrame, tags: DataFrame, levels:
                              scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Mean answer sentiment per answering author's tier and the thread's tag."""
     allowed = tag_allowlist(tags, scope.allowed).withColumnRenamed("id", "question_id")
-    return (scored_answers.join(allowed, "question_id")
-            .join(levels.select("owner_user_id", "expertise_level"), "owner_user_id")
+    # Summed per thread and author before the tag join, and per author and
+    # tag before the tier join, so neither a busy thread nor a prolific
+    # author reaches a join as many rows.
+    per_thread = partial_sums(scored_answers, ["question_id", "owner_user_id"])
+    per_author = (per_thread.join(allowed, "question_id")
+                  .groupBy("owner_user_id", "tag").agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n")))
+    return (per_author.join(levels.select("owner_user_id", "expertise_level"), "owner_user_id")
             .groupBy("expertise_level", "tag")
-            .agg(F.count(F.lit(1)).alias("answers"),
-                 exact_decimal_mean("sentiment").alias("avg_sentiment")))
+            .agg(F.sum("_n").alias("answers"), mean_of_partials().alias("avg_sentiment")))
 
 
 def author_activity(scoped_posts: DataFrame, levels: DataFrame) -> DataFrame:

@@ -30,6 +30,21 @@ def exact_decimal_mean(value: Column | str, scale: int = 4) -> Column:
     return (total / F.count(value)).cast("double")
 
 
+def partial_sums(df: DataFrame, keys: Sequence[str], value: str = "sentiment", scale: int = 4) -> DataFrame:
+    """Exact decimal sum (``_s``) and count (``_n``) of ``value`` per ``keys``.
+
+    Used to pre-aggregate before a join: a key that holds a large share of
+    the rows reaches the join as a single row.
+    """
+    return df.groupBy(*keys).agg(F.sum(F.col(value).cast(f"decimal(18,{scale})")).alias("_s"),
+                                 F.count(value).alias("_n"))
+
+
+def mean_of_partials() -> Column:
+    """Mean from summed partials: exact decimal total divided as a double."""
+    return (F.sum("_s").cast("double") / F.sum("_n")).cast("double")
+
+
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
     """Exact median of ``value`` per group: the mean of the two middle values.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stackpulse.functions.dates import in_year_range, utc_year
 from stackpulse.operators.scope import DEFAULT_SCOPE, Scope, question_tags, tag_allowlist
-from stackpulse.operators.stats import exact_decimal_mean, exact_median, pearson
+from stackpulse.operators.stats import exact_median, mean_of_partials, partial_sums, pearson
 
 
 def tag_popularity(questions: DataFrame, tags: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -40,18 +40,23 @@ def tagged_post_rows(scored_posts: DataFrame, tags: DataFrame, scope: Scope = DE
 
 
 def tag_sentiment(scored_posts: DataFrame, tags: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Unweighted mean sentiment of questions and answers per post year and tag."""
-    return (tagged_post_rows(scored_posts, tags, scope)
+    """Unweighted mean sentiment of questions and answers per post year and tag.
+
+    Scores are first summed per thread and year, so a question that drew a
+    large share of all answers reaches the tag join as one row per year.
+    """
+    partials = partial_sums(scored_posts, ["question_id", "year"])
+    return (tagged_post_rows(partials, tags, scope)
             .groupBy("year", "tag")
-            .agg(exact_decimal_mean("sentiment").alias("avg_sentiment")))
+            .agg(mean_of_partials().alias("avg_sentiment")))
 
 
 def sentiment_by_kind(scored_posts: DataFrame, tags: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Mean sentiment per year and tag, separately for questions and answers."""
-    return (tagged_post_rows(scored_posts, tags, scope)
+    partials = partial_sums(scored_posts, ["question_id", "year", "kind"])
+    return (tagged_post_rows(partials, tags, scope)
             .groupBy("year", "tag", "kind")
-            .agg(F.count(F.lit(1)).alias("posts"),
-                 exact_decimal_mean("sentiment").alias("avg_sentiment")))
+            .agg(F.sum("_n").alias("posts"), mean_of_partials().alias("avg_sentiment")))
 
 
 def sentiment_order(sentiment: DataFrame) -> DataFrame:
@@ -205,7 +210,11 @@ def distinct_authors(scoped_posts: DataFrame, tags: DataFrame, scope: Scope = DE
     post counts once under every distinct allowed tag of its thread.
     """
     allowed = tag_allowlist(tags, scope.allowed).distinct().withColumnRenamed("id", "question_id")
-    rows = scoped_posts.join(allowed, "question_id").withColumn("year", utc_year("creation_date"))
+    # Posts are counted per thread, year and author first, so a busy thread
+    # reaches the tag join as one row per author and year.
+    per_thread = (scoped_posts.groupBy("question_id", utc_year("creation_date").alias("year"), "owner_user_id")
+                  .agg(F.count(F.lit(1)).alias("_n")))
+    rows = per_thread.join(allowed, "question_id")
     return rows.groupBy("year", "tag").agg(
         F.count_distinct("owner_user_id").alias("authors"),
-        F.count(F.lit(1)).alias("posts"))
+        F.sum("_n").alias("posts"))

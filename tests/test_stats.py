@@ -35,3 +35,23 @@ def test_thread_tag_counts(spark, allowed):
                                  "id long, tag string")
     got = {r.id: sorted((e.tag, e.n) for e in r.tag_counts) for r in thread_tag_counts(tags, allowed).collect()}
     assert got == {1: [("a", 2), ("b", 1)], 2: [("c", 1)]}
+
+
+def test_preaggregated_sentiment_equals_row_level(spark, odd):
+
+    from stackpulse import jobs
+    from stackpulse.operators import expertise, trends
+    from stackpulse.operators.stats import exact_decimal_mean
+
+    c = jobs._corpus(spark, odd).materialize_scores()
+    rows = trends.tagged_post_rows(c.scored, c.tables.tags)
+    direct = {(r.year, r.tag): r.m for r in rows.groupBy("year", "tag")
+              .agg(exact_decimal_mean("sentiment").alias("m")).collect()}
+    got = {(r.year, r.tag): r.avg_sentiment for r in trends.tag_sentiment(c.scored, c.tables.tags).collect()}
+    assert got.keys() == direct.keys() and all(abs(got[k] - direct[k]) < 1e-12 for k in got)
+    levels = c.levels.select("owner_user_id", "expertise_level")
+    direct = {(r.expertise_level, r.tag): r.m for r in c.scored_question_tags.join(levels, "owner_user_id")
+              .groupBy("expertise_level", "tag").agg(exact_decimal_mean("sentiment").alias("m")).collect()}
+    got = {(r.expertise_level, r.tag): r.avg_sentiment
+           for r in expertise.expertise_sentiment(c.scored_question_tags, c.levels).collect()}
+    assert got.keys() == direct.keys() and all(abs(got[k] - direct[k]) < 1e-12 for k in got)
