@@ -531,5 +531,17 @@ def term_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     top = terms.tag_top_terms(grams, k=20).where(~F.col("term").contains(" ")).select("tag", "term")
     return learn.related_terms(vectors, top)
 
+
+def tier_tag_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each language's questions asked by authors of each expertise tier."""
+    c = _corpus(spark, folder)
+    rows = _exp.question_expertise(c.question_tags.select("id", "tag", "owner_user_id"), c.levels)
+    return _exp.tier_tag_mix(rows)
+
+
+def sentiment_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares trend of each language's mean sentiment over the years."""
+    return _trends.sentiment_trend_slope(tag_sentiment(spark, folder))
+
 __all__ = [name for name, value in list(globals().items())
            if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")]

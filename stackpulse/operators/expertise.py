@@ -102,3 +102,17 @@ def tier_distribution(levels: DataFrame, scoped_questions: DataFrame, tiers=TIER
                  F.coalesce(F.sum("_asked"), F.lit(0)).cast("long").alias("questions"))
             .select("expertise_level", tier_rank("expertise_level", tiers).alias("tier_rank"),
                     "authors", "questions"))
+
+
+def tier_tag_mix(question_tiers: DataFrame, tiers=TIERS) -> DataFrame:
+    """How each tag's question-tag rows split over the asking authors' tiers.
+
+    ``question_tiers`` holds one row per question and allowed tag row with
+    the author's expertise_level (authorless questions excluded).  Returns
+    tag, expertise_level, tier_rank, questions and share of the tag's rows.
+    """
+    counts = question_tiers.groupBy("tag", "expertise_level").agg(F.count(F.lit(1)).alias("questions"))
+    totals = counts.groupBy("tag").agg(F.sum("questions").alias("_total"))
+    return counts.join(totals, "tag").select(
+        "tag", "expertise_level", tier_rank("expertise_level", tiers).alias("tier_rank"), "questions",
+        (F.col("questions") / F.col("_total")).cast("double").alias("share"))

@@ -218,3 +218,16 @@ def distinct_authors(scoped_posts: DataFrame, tags: DataFrame, scope: Scope = DE
     return rows.groupBy("year", "tag").agg(
         F.count_distinct("owner_user_id").alias("authors"),
         F.sum("_n").alias("posts"))
+
+
+def sentiment_trend_slope(sentiment: DataFrame) -> DataFrame:
+    """Least-squares line of mean sentiment against year, per tag, over present cells."""
+    x = F.col("year").cast("double")
+    y = F.col("avg_sentiment").cast("double")
+    stats = sentiment.where(F.col("tag").isNotNull()).groupBy("tag").agg(
+        F.count(F.lit(1)).alias("years"),
+        F.covar_pop(x, y).alias("_cxy"), F.var_pop(x).alias("_vx"),
+        F.avg(x).alias("_mx"), F.avg(y).alias("_my"))
+    slope = F.when((F.col("years") >= 2) & (F.col("_vx") > 0), F.col("_cxy") / F.col("_vx"))
+    return stats.select("tag", "years", slope.alias("slope"),
+                        (F.col("_my") - slope * F.col("_mx")).alias("intercept"))

@@ -55,3 +55,25 @@ def test_preaggregated_sentiment_equals_row_level(spark, odd):
     got = {(r.expertise_level, r.tag): r.avg_sentiment
            for r in expertise.expertise_sentiment(c.scored_question_tags, c.levels).collect()}
     assert got.keys() == direct.keys() and all(abs(got[k] - direct[k]) < 1e-12 for k in got)
+
+
+def test_added_trend_and_mix_jobs(spark, sf01):
+    import numpy as np
+
+    from stackpulse import jobs
+
+    cells = {}
+    for r in jobs.tag_sentiment(spark, sf01).collect():
+        cells.setdefault(r.tag, []).append((r.year, r.avg_sentiment))
+    for r in jobs.sentiment_trend_slope(spark, sf01).collect():
+        pts = cells[r.tag]
+        assert r.years == len(pts)
+        if len(pts) >= 2:
+            slope, intercept = np.polyfit([p[0] for p in pts], [p[1] for p in pts], 1)
+            assert abs(r.slope - slope) < 1e-9 and abs(r.intercept - intercept) < 1e-6
+    mix = jobs.tier_tag_mix(spark, sf01).collect()
+    per_tag = {}
+    for r in mix:
+        per_tag[r.tag] = per_tag.get(r.tag, 0) + r.share
+    assert all(abs(v - 1) < 1e-9 for v in per_tag.values())
+    assert sum(r.questions for r in mix) == jobs.question_expertise(spark, sf01).count()
