@@ -53,20 +53,21 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def duck(sf01):
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in ("questions", "answers", "tags", "lexicon"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf01}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.mark.parametrize("dump", ["sf01", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, sf01, duck, name):
-    df = getattr(jobs, name)(spark, sf01)
+def test_job_matches_reference_sql(spark, request, dump, name):
+    folder = request.getfixturevalue(dump)
+    df = getattr(jobs, name)(spark, folder)
     got = Counter(tuple(_norm(x) for x in r) for r in df.collect())
-    result = duck.execute(reference_sql()[name])
+    result = _duck(folder).execute(reference_sql()[name])
     assert [d[0] for d in result.description] == df.columns
     assert got == Counter(tuple(_norm(x) for x in r) for r in result.fetchall())
 
