@@ -148,10 +148,16 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
         F.when(hit & ~skipped, F.col("valence")).alias("_val"),
         *[F.when(hit & ~skipped, _lookup_key(F.col(f"p{k}"))).alias(f"_p{k}") for k in (1, 2, 3)],
     )
+    # Usually no modifier word is also a lexicon term; the check reads the
+    # small lexicon once and saves three lookups per hit when that holds.
+    lexical = not lexical_modifiers.isEmpty()
     for k in (1, 2, 3):
-        mods = lexical_modifiers.select(F.col("_mod").alias(f"_m{k}"),
-                                        F.col("_mod_in_lexicon").alias(f"_l{k}"))
-        tokens = tokens.join(mods, tokens[f"_p{k}"] == mods[f"_m{k}"], "left")
+        if lexical:
+            mods = lexical_modifiers.select(F.col("_mod").alias(f"_m{k}"),
+                                            F.col("_mod_in_lexicon").alias(f"_l{k}"))
+            tokens = tokens.join(mods, tokens[f"_p{k}"] == mods[f"_m{k}"], "left")
+        else:
+            tokens = tokens.withColumn(f"_l{k}", F.lit(None).cast("boolean"))
 
     # Each context word's role, computed once: the signed-magnitude weight it
     # adds (booster +, dampener -, scaled by distance) and whether it negates.

@@ -165,3 +165,11 @@ def test_lexicon_merge_overrides_win(spark):
     base = spark.createDataFrame([("bug", -1.0), ("nice", 2.0)], "term string, valence double")
     got = dict(lexicon_merge(base).collect())
     assert got["bug"] == -2.0 and got["nice"] == 2.0 and len(got) == 2 + len(LEXICON_OVERRIDES) - 1
+
+
+def test_modifier_words_in_the_lexicon_act_as_words(spark):
+    # A made-up lexicon in which a degree word and a negation are terms too.
+    lex = spark.createDataFrame([("fast", 1.5), ("very", 0.5), ("not", -0.5)], "term string, valence double")
+    df = spark.createDataFrame([(1, "very fast"), (2, "not fast"), (3, "fast")], "i int, clean_body string")
+    got = sorted((r.i, r.sentiment) for r in score_text(df, lex, keep=["i"]).collect())
+    assert got == [(1, 0.3612), (2, 0.25), (3, 0.3612)]
