@@ -32,7 +32,7 @@ from stackpulse.constants import (
     DISTANCE_SCALES, EXCLAMATION_INCREMENT, EXCLAMATION_MAX, LEXICON_OVERRIDES, NEGATE_WORDS,
     NEGATION_SCALAR, NORMALIZE_ALPHA, QUESTION_INCREMENT, QUESTION_MANY,
 )
-from stackpulse.session import broadcast_if_small
+from stackpulse.session import BROADCAST_ROW_LIMIT
 from stackpulse.sources.tables import LEXICON_SCHEMA
 
 # Characters Python's str.split() treats as white space.
@@ -58,6 +58,12 @@ def default_lexicon(spark: SparkSession, overrides: Mapping[str, float] = LEXICO
     return spark.createDataFrame([(t, float(v)) for t, v in overrides.items()], LEXICON_SCHEMA)
 
 
+def _in_words(name: str, words) -> Column:
+    """``name IN (words)`` built as one SQL expression: one call instead of one per word."""
+    quoted = ", ".join('"' + w.replace("\\", "\\\\").replace('"', '\\"') + '"' for w in words)
+    return F.expr(f"`{name}` IN ({quoted})")
+
+
 def _is_upper(word: Column) -> Column:
     """Python's str.isupper(): some cased character and none lower-case."""
     return (F.upper(word) == word) & (F.lower(word) != word)
@@ -103,11 +109,15 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
     keep = list(keep)
     # Terms are unique; a lower-cased token is looked up as it stands.
     lexicon = lexicon.select("term", "valence")
-    small = broadcast_if_small(lexicon) is not lexicon
-    lex = F.broadcast(lexicon) if small else lexicon
     modifier_words = list(BOOSTER_WORDS) + list(DAMPENER_WORDS) + list(NEGATE_WORDS)
-    # Modifier words that are also lexicon terms: they act as words, not modifiers.
-    lexical_modifiers = lexicon.where(F.col("term").isin(modifier_words) | F.col("term").contains("n't")) \
+    is_modifier = _in_words("term", modifier_words) | F.col("term").contains("n't")
+    # One small job sizes the lexicon (it is broadcast only below the limit)
+    # and counts the modifier words that are also terms: those act as words,
+    # not modifiers, and when there are none their lookups are skipped.
+    sizes = lexicon.agg(F.count(F.lit(1)).alias("terms"), F.count(F.when(is_modifier, 1)).alias("modifiers")).first()
+    small = sizes["terms"] <= BROADCAST_ROW_LIMIT
+    lex = F.broadcast(lexicon) if small else lexicon
+    lexical_modifiers = lexicon.where(is_modifier) \
         .select(F.col("term").alias("_mod"), F.lit(True).alias("_mod_in_lexicon"))
     if small:
         lexical_modifiers = F.broadcast(lexical_modifiers)
@@ -136,7 +146,7 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
 
     hit = F.col("valence").isNotNull()
     # A booster word is never scored itself, nor 'kind' in 'kind of'.
-    skipped = F.col("key").isin(list(BOOSTER_WORDS)) | (
+    skipped = _in_words("key", BOOSTER_WORDS) | (
         (F.col("key") == "kind") & (_lookup_key(F.col("nx")) == "of"))
     upper = _is_upper(F.col("tok"))
     # Only the rows the per-post result depends on go on: lexicon hits, the
@@ -148,9 +158,7 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
         F.when(hit & ~skipped, F.col("valence")).alias("_val"),
         *[F.when(hit & ~skipped, _lookup_key(F.col(f"p{k}"))).alias(f"_p{k}") for k in (1, 2, 3)],
     )
-    # Usually no modifier word is also a lexicon term; the check reads the
-    # small lexicon once and saves three lookups per hit when that holds.
-    lexical = not lexical_modifiers.isEmpty()
+    lexical = sizes["modifiers"] > 0
     for k in (1, 2, 3):
         if lexical:
             mods = lexical_modifiers.select(F.col("_mod").alias(f"_m{k}"),
@@ -167,10 +175,10 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
         word = F.col(f"_p{k}")
         acts = word.isNotNull() & F.col(f"_l{k}").isNull()
         weight = (F.when(~acts, F.lit(0.0))
-                  .when(word.isin(list(BOOSTER_WORDS)), F.lit(BOOSTER_INCREMENT * scale))
-                  .when(word.isin(list(DAMPENER_WORDS)), F.lit(-BOOSTER_INCREMENT * scale))
+                  .when(_in_words(f"_p{k}", BOOSTER_WORDS), F.lit(BOOSTER_INCREMENT * scale))
+                  .when(_in_words(f"_p{k}", DAMPENER_WORDS), F.lit(-BOOSTER_INCREMENT * scale))
                   .otherwise(F.lit(0.0)))
-        negates = acts & (word.isin(list(NEGATE_WORDS)) | word.contains("n't"))
+        negates = acts & (_in_words(f"_p{k}", NEGATE_WORDS) | word.contains("n't"))
         roles += [weight.alias(f"_w{k}"), negates.alias(f"_g{k}")]
 
     # Two variants of each hit's valence: with the capitals rule (used when
