@@ -173,18 +173,24 @@ def first_answer_delays(questions: DataFrame, answers: DataFrame, tags: DataFram
                         scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Hours from each scoped question to its first answer not dated before it.
 
-    One row per (question, distinct allowed tag): id, year, tag, hours.  The
-    earliest answer is found by a grouped minimum over the answers joined to
-    their question, so a question with very many answers is reduced inside
-    each task before any shuffle.
+    One row per (question, distinct allowed tag): id, year, tag, hours.  Each
+    question's earliest answer is found first with a grouped minimum, reduced
+    inside every task, so a question that drew a large share of all answers
+    is one row when it meets its question.  Only questions whose earliest
+    answer predates them go back to their answers row by row, to find the
+    earliest one that does not.
     """
     asked = (questions.where(in_year_range("creation_date", scope.start, scope.end))
              .join(tag_allowlist(tags, scope.allowed).select("id"), "id", "left_semi")
              .select("id", F.col("creation_date").alias("_asked")))
-    first = (answers.select(F.col("parent_id").alias("id"), F.col("creation_date").alias("_at"))
-             .join(asked, "id")
-             .where(F.col("_at") >= F.col("_asked"))
-             .groupBy("id").agg(F.min("_at").alias("_first"), F.first("_asked").alias("_asked")))
+    dated = answers.select(F.col("parent_id").alias("id"), F.col("creation_date").alias("_at"))
+    earliest = dated.groupBy("id").agg(F.min("_at").alias("_min"))
+    paired = asked.join(earliest, "id")
+    settled = paired.where(F.col("_min") >= F.col("_asked")).select("id", "_asked", F.col("_min").alias("_first"))
+    early = paired.where(F.col("_min") < F.col("_asked")).select("id", "_asked")
+    rechecked = (dated.join(early, "id").where(F.col("_at") >= F.col("_asked"))
+                 .groupBy("id", "_asked").agg(F.min("_at").alias("_first")))
+    first = settled.unionByName(rechecked)
     hours = (F.unix_micros("_first") - F.unix_micros("_asked")) / F.lit(3_600_000_000.0)
     allowed = tag_allowlist(tags, scope.allowed).distinct()
     return (first.join(allowed, "id")
