@@ -92,6 +92,10 @@ def tag_links(tags: DataFrame, min_support: int = 3) -> DataFrame:
     by the skew handling of adaptive execution rather than expanded in one row.
     """
     pairs = tags.where(F.col("tag").isNotNull()).select("id", "tag").distinct()
+    # A tag on fewer than min_support questions cannot be linked, so the long
+    # tail of rare tags is dropped before any pair is formed.
+    frequent = pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("_q")).where(F.col("_q") >= min_support)
+    pairs = pairs.join(frequent.select("tag"), "tag", "left_semi")
     a = pairs.select("id", F.col("tag").alias("tag_a"))
     b = pairs.select("id", F.col("tag").alias("tag_b"))
     return (a.join(b, "id").where(F.col("tag_a") < F.col("tag_b"))

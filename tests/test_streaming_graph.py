@@ -76,3 +76,32 @@ def test_tag_communities(spark):
     tags = spark.createDataFrame(rows, "id long, tag string")
     got = {r.tag: (r.component, r.size) for r in graph.tag_communities(tags).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1)}
+
+
+def test_tag_communities_match_union_find(spark, odd):
+    import itertools
+    from collections import Counter
+
+    import pandas as pd
+
+    t = pd.read_parquet(f"{odd}/tags.parquet").dropna(subset=["tag"]).drop_duplicates()
+    support = Counter()
+    for _, group in t.groupby("id"):
+        for a, b in itertools.combinations(sorted(group.tag), 2):
+            support[(a, b)] += 1
+    parent = {x: x for x in t.tag.unique()}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for (a, b), n in support.items():
+        if n >= 3:
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    components = {x: find(x) for x in parent}
+    sizes = Counter(components.values())
+    got = {r.tag: (r.component, r.size) for r in jobs.tag_communities(spark, odd).collect()}
+    assert got == {x: (c, sizes[c]) for x, c in components.items()}
