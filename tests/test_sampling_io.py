@@ -97,3 +97,28 @@ def test_ingest_counts_and_rerun(spark):
     assert spark.read.parquet(os.path.join(out, "questions")).count() == 3
     reasons = {r.reason for r in spark.read.parquet(os.path.join(out, "quarantine", "answers")).collect()}
     assert reasons == {"null_creation_date", "null_parent_id"}
+
+
+def test_sample_dataset_writes_once_and_keys_resolve(spark, sf001):
+    from stackpulse import jobs
+
+    out = os.path.join(tempfile.mkdtemp(prefix="sample-"), "sample")
+    first = jobs.sample_dataset(spark, sf001, n=300, seed=3, out=out).collect()
+    listing = {name: sorted(os.listdir(os.path.join(out, name))) for name in ("questions", "answers", "tags")}
+    again = jobs.sample_dataset(spark, sf001, n=300, seed=4, out=out).collect()
+    assert sorted(map(tuple, again), key=str) == sorted(map(tuple, first), key=str)
+    assert {name: sorted(os.listdir(os.path.join(out, name))) for name in listing} == listing
+    qids = {r.id for r in first if r.table_name == "questions"}
+    assert all(r.parent_id in qids for r in first if r.table_name == "answers")
+    assert all(r.id in qids for r in first if r.table_name == "tags")
+
+
+def test_full_report_saves_every_table(spark, sf001):
+    from stackpulse import jobs
+
+    out = tempfile.mkdtemp(prefix="report-")
+    saved = {r.table_name: r.rows for r in jobs.full_report(spark, sf001, out=out).collect()}
+    assert set(saved) == {"scored_posts", "tag_popularity", "tag_sentiment", "popularity_vs_sentiment",
+                          "popularity_sentiment_corr", "expertise_sentiment", "tag_top_terms", "chart_series"}
+    assert saved["popularity_sentiment_corr"] == 1 and saved["scored_posts"] > 0
+    assert all(os.path.isdir(os.path.join(out, name)) for name in saved)
