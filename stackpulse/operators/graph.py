@@ -103,31 +103,46 @@ def tag_links(tags: DataFrame, min_support: int = 3) -> DataFrame:
             .where(F.col("questions") >= min_support))
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """Label every node with the smallest node connected to it (min-label propagation).
-
-    ``nodes`` has column node; ``links`` has (tag_a, tag_b).  Returns
-    (node, component).  Each round is a join and a grouped minimum; it stops
-    when no label changes.
+def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """The smallest node connected to each linked node.
+
+    ``links`` has two columns of one orderable type, in any direction and with
+    any repeats.  Returns (node, component) for every node that has a link to
+    another one.  Each round hangs every node's larger neighbours on its
+    smallest neighbour, then does the same with the smaller ones, until only
+    stars around the smallest nodes are left.  The number of rounds grows with
+    the logarithm of the longest chain.  Raises if ``max_rounds`` don't do.
     """
-    edges = checkpoint(links.select(F.col("tag_a").alias("u"), F.col("tag_b").alias("v"))
-                       .unionByName(links.select(F.col("tag_b").alias("u"), F.col("tag_a").alias("v"))))
-    labels = checkpoint(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iterations):
-        offers = (labels.join(edges, labels["node"] == edges["u"])
-                  .groupBy(F.col("v").alias("node")).agg(F.min("label").alias("_offer")))
-        updated = checkpoint(labels.join(offers, "node", "left").select(
-            "node", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-            (F.coalesce("_offer", "label") < F.col("label")).alias("_changed")))
-        labels = updated.select("node", "label")
-        if updated.where("_changed").isEmpty():
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    u, v = F.col("u"), F.col("v")
+    edges = checkpoint(links.toDF("u", "v").where(u != v)
+                       .select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct())
+
+    def state(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+    before = state(edges)
+    for _ in range(max_rounds):
+        both = edges.unionByName(edges.select(v.alias("u"), u.alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        edges = (both.join(least, "u").where(v > u)
+                 .select(v.alias("u"), F.col("m").alias("v")).distinct())
+        least = edges.groupBy("u").agg(F.min("v").alias("m"))
+        edges = checkpoint(edges.join(least, "u").where(v != F.col("m"))
+                           .select(v.alias("u"), F.col("m").alias("v"))
+                           .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+        after = state(edges)
+        if after == before:
+            return edges.select(u.alias("node"), v.alias("component")).unionByName(
+                edges.select(v.alias("node"), v.alias("component")).distinct())
+        before = after
+    raise RuntimeError(f"components are unfinished after {max_rounds} rounds")
 
 
 def tag_communities(tags: DataFrame, min_support: int = 3) -> DataFrame:
     """Every distinct tag with its community (smallest linked tag) and the community size."""
     nodes = tags.where(F.col("tag").isNotNull()).select(F.col("tag").alias("node")).distinct()
-    components = connected_components(nodes, tag_links(tags, min_support))
+    linked = connected_components(tag_links(tags, min_support).select("tag_a", "tag_b"))
+    components = nodes.join(linked, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return components.join(sizes, "component").select(F.col("node").alias("tag"), "component", "size")
