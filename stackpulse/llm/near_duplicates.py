@@ -151,13 +151,17 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.col(text_col))
 
 
+def _similar() -> Column:
+    """Whether the full sets set_a and set_b reach the threshold."""
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    return 100 * common.cast("long") >= PERCENT * (F.size("set_a") + F.size("set_b") - common).cast("long")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets reach the threshold."""
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .where(100 * common.cast("long") >= PERCENT * union.cast("long")).select("a", "b"))
+            .where(_similar()).select("a", "b"))
 
 
 def _sketches_differ(left: str, right: str) -> Column:
@@ -193,17 +197,19 @@ def _links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     mixed = (labelled.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"))
              .where("low < high").select("band"))
     rest = (labelled.join(mixed, "band", "left_semi")
-            .join(nodes.select("node", "n_shingles", "bands", "sketch"), "node"))
-    a = rest.select("band", *(F.col(c).alias(f"{c}_a") for c in ("node", "part", "n_shingles", "bands", "sketch")))
-    b = rest.select(F.col("band").alias("band_b"),
-                    *(F.col(c).alias(f"{c}_b") for c in ("node", "part", "n_shingles", "bands", "sketch")))
-    apart = a.join(b, (F.col("band") == F.col("band_b")) & (F.col("node_a") < F.col("node_b"))
-                   & (F.col("part_a") != F.col("part_b"))
-                   & (100 * F.least("n_shingles_a", "n_shingles_b") >= PERCENT * F.greatest("n_shingles_a", "n_shingles_b"))
-                   & (_sketches_differ("sketch_a", "sketch_b") <= SKETCH_DIFFERENCES)
-                   & (F.array_intersect("bands_a", "bands_b")[0] == F.col("band")))
-    more = _confirmed(apart.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), sets)
-    return links.unionByName(more)
+            .join(nodes.select("node", "n_shingles", "bands", "sketch"), "node").join(sets, "node"))
+    columns = ("node", "part", "n_shingles", "bands", "sketch")
+    a = rest.select("band", *(F.col(c).alias(f"{c}_a") for c in columns), F.col("shingles").alias("set_a"))
+    b = rest.select(F.col("band").alias("band_b"), *(F.col(c).alias(f"{c}_b") for c in columns),
+                    F.col("shingles").alias("set_b"))
+    # The cheap tests come first; only pairs that pass them are compared in
+    # full, once each, and only links leave the join.
+    more = a.join(b, (F.col("band") == F.col("band_b")) & (F.col("node_a") < F.col("node_b"))
+                  & (F.col("part_a") != F.col("part_b"))
+                  & (100 * F.least("n_shingles_a", "n_shingles_b") >= PERCENT * F.greatest("n_shingles_a", "n_shingles_b"))
+                  & (_sketches_differ("sketch_a", "sketch_b") <= SKETCH_DIFFERENCES)
+                  & (F.array_intersect("bands_a", "bands_b")[0] == F.col("band")) & _similar())
+    return links.unionByName(more.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
