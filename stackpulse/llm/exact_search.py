@@ -50,8 +50,12 @@ def best_by_bounds(queries: np.ndarray, candidates: np.ndarray, own: np.ndarray,
     to_query = _distances(queries, pivots).astype(np.float32)
     to_candidate = _distances(candidates, pivots).astype(np.float32).T.copy()
     norms = (candidates ** 2).sum(1)
+    # Single precision is exact while no partial sum can pass 2**24.
+    largest = max(np.abs(queries).max(initial=0), 1) * max(np.abs(candidates).max(initial=0), 1)
+    exact = np.float32 if largest * candidates.shape[1] < 1 << 24 else np.float64
+    table, asked = candidates.astype(exact), queries.astype(exact)
     found, gap, part = [], np.empty(len(candidates), np.float32), np.empty(len(candidates), np.float32)
-    for query, near, self_id in zip(queries, to_query, own):
+    for query, sought, near, self_id in zip(queries, asked, to_query, own):
         gap[:] = 0
         for pivot, distance in enumerate(near):
             np.subtract(to_candidate[pivot], distance, out=part)
@@ -60,22 +64,22 @@ def best_by_bounds(queries: np.ndarray, candidates: np.ndarray, own: np.ndarray,
         lower = np.maximum(gap.astype(np.float64) * (1 - 1e-5) - 1e-2, 0)
         bounds = (query @ query + norms - lower ** 2) / 2
         bounds[ids == self_id] = -np.inf
-        step, tried = min(FIRST_STEP * k, len(ids)), np.zeros(0, np.int64)
-        chosen = np.argpartition(-bounds, step - 1)[:step]
+        step = min(FIRST_STEP * k, len(ids))
+        least = -np.partition(-bounds, step - 1)[step - 1]
         while True:
-            scores = candidates[chosen] @ query
-            usable = bounds[chosen] > -np.inf
-            chosen, scores = chosen[usable], scores[usable]
+            chosen = np.flatnonzero((bounds >= least) & (bounds > -np.inf))
+            # Picking many single rows costs more than a product with all of them.
+            scores = table[chosen] @ sought if 8 * len(chosen) < len(ids) else (table @ sought)[chosen]
+            if len(scores) > k:
+                high = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
+                chosen, scores = chosen[high], scores[high]
             order = np.lexsort((ids[chosen], -scores))[:k]
             best, best_scores = chosen[order], scores[order]
-            if len(tried):
-                break
-            # All that can still reach the k-th score, ties included.
-            least = best_scores[-1] if len(best) == k else -np.inf
-            tried = np.flatnonzero((bounds >= least) & (bounds > -np.inf))
-            chosen = np.union1d(tried, best)
-            if not len(tried):
+            # Done once no other bound reaches the k-th score, ties included.
+            reach = best_scores[-1] if len(best) == k else -np.inf
+            if reach >= least or least == -np.inf:
                 break
+            least = reach
         found.append((best, best_scores))
     return found
 

@@ -28,7 +28,7 @@ from stackpulse.llm.words import find_words, mix, text_blocks
 
 BEGIN, END = np.uint64(0x1B873593CC9E2D51), np.uint64(0xE6546B6485EBCA77)
 # Tokens that a task adds up, or scores, at a time.
-STRETCH_TOKENS = 1 << 21
+STRETCH_TOKENS = 1 << 20
 PAIR_COLUMNS = (("key", "<u8"), ("count", "<u4"))
 STATS = ("count", "before", "after", "once", "twice", "more")
 WORD_COLUMNS = (("key", "<u8"), *((name, "<u4") for name in STATS))
