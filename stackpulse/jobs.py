@@ -501,15 +501,16 @@ def _question_texts(c: Corpus, scoped: bool = True) -> DataFrame:
 def tag_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Language tag predicted from question text, on held-out questions (id ending in 0)."""
     from stackpulse.operators import learn
-    examples = _question_texts(_corpus(spark, folder), scoped=False)
-    return learn.tag_classifier(examples, (F.col("id") % 10) == 0)
+    c = _corpus(spark, folder)
+    return learn.tag_classifier(_question_texts(c, scoped=False), c.tables.stop_terms, (F.col("id") % 10) == 0)
 
 
 def post_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Scoped questions grouped into content clusters, with each question's languages."""
     from stackpulse.operators import learn
-    texts = _question_texts(_corpus(spark, folder))
-    return learn.post_clusters(texts.select("id", "text")).join(texts.select("id", "labels"), "id")
+    c = _corpus(spark, folder)
+    texts = _question_texts(c)
+    return learn.post_clusters(texts.select("id", "text"), c.tables.stop_terms).join(texts.select("id", "labels"), "id")
 
 
 def topic_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -518,7 +519,7 @@ def topic_model(spark: SparkSession, folder: str) -> DataFrame:
     c = _corpus(spark, folder)
     allowed = _scope.tag_allowlist(c.tables.tags, c.scope.allowed).withColumnRenamed("id", "question_id")
     posts = c.clean.select("question_id", "year", F.col("clean_body").alias("text")).join(allowed, "question_id")
-    mixtures, _ = learn.topic_model(posts)
+    mixtures, _ = learn.topic_model(posts, c.tables.stop_terms)
     return mixtures
 
 
@@ -526,7 +527,7 @@ def term_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Related terms of each language's most frequent terms, from word vectors of all post text."""
     from stackpulse.operators import learn
     c = _corpus(spark, folder)
-    vectors = learn.term_embeddings(c.clean.select(F.col("clean_body").alias("text")))
+    vectors = learn.term_embeddings(c.clean.select(F.col("clean_body").alias("text")), c.tables.stop_terms)
     terms, grams = _grams(spark, folder)
     top = terms.tag_top_terms(grams, k=20).where(~F.col("term").contains(" ")).select("tag", "term")
     return learn.related_terms(vectors, top)

@@ -40,11 +40,12 @@ def answer_graph(scoped_posts: DataFrame, questions: DataFrame) -> tuple[DataFra
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE,
-             check_every: int = 1, max_iterations: int = 1000) -> DataFrame:
+             check_every: int = 5, max_iterations: int = 1000) -> DataFrame:
     """Weighted PageRank to a fixed point; dangling nodes spread their rank evenly.
 
     Runs until the L1 change between successive rank vectors falls below
-    ``tolerance``.  Returns (node, rank), ranks summing to 1.
+    ``tolerance``.  Returns (node, rank), ranks summing to 1.  Raises if
+    ``max_iterations`` don't do.
     """
     n = nodes.count()
     if n == 0:
@@ -80,6 +81,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, toler
                 state = current
                 break
         state = current
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} rounds")
     links.unpersist()
     return state.select("node", "rank")
 

@@ -3,10 +3,8 @@
 A thread row joins an answer to its question and to one tag row of that
 question.  Samples are drawn by ranking rows on a seeded hash of their key
 (answer id and tag), so the choice depends only on the seed and the data,
-never on partitioning or row order.  Only keys are ranked: a seeded hash
-threshold first keeps a small candidate set a little larger than the sample,
-the exact lowest-ranked keys are taken from it, and the wide rows with their
-bodies are fetched for those keys alone.
+never on partitioning or row order.  Only keys are ranked; the wide rows with
+their bodies are fetched for the chosen keys alone.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackpulse.constants import SAMPLE_ROWS, SAMPLE_SEED
+from stackpulse.session import checkpoint
 
 QUESTION_SUFFIX = "_question"
 THREAD_COLUMNS = (
@@ -50,28 +49,28 @@ def _rank(seed: int):
 
 
 def sample_keys(keys: DataFrame, n: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Exactly min(n, rows) keys with the lowest seeded rank, ties broken by key."""
-    total = keys.count()
-    ranked = keys.withColumn("_rank", _rank(seed))
-    if total <= n:
-        return ranked.select("id", "tag")
-    # Keep ranks below a quantile of the 64-bit hash range that holds about
-    # 1.2 n + 100 keys; if fewer than n fall below it, widen to all keys.
-    fraction = min(1.0, (1.2 * n + 100) / total)
-    bound = -(2 ** 63) + int(fraction * (2 ** 64 - 1))
-    candidates = ranked.where(F.col("_rank") < F.lit(bound)) if fraction < 1.0 else ranked
-    if fraction < 1.0 and candidates.count() < n:
-        candidates = ranked
-    return candidates.orderBy("_rank", "id", "tag").limit(n).select("id", "tag")
+    """Exactly min(n, rows) keys with the lowest seeded rank, ties broken by key.
+
+    Every task keeps its n lowest keys, and the lowest of these are taken on
+    the driver, so n is meant for samples that fit there.  Without more than n
+    keys there is nothing to choose.
+    """
+    if keys.count() <= n:
+        return keys
+    return keys.withColumn("_rank", _rank(seed)).orderBy("_rank", "id", "tag").limit(n).select("id", "tag")
 
 
 def seeded_sample(questions: DataFrame, answers: DataFrame, tags: DataFrame,
                   n: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Exactly min(n, distinct thread rows) distinct thread rows, chosen by ``seed``."""
-    keys = sample_keys(_thread_keys(questions, answers, tags), n, seed)
-    # The chosen keys number at most n, a parameter, so they are broadcast.
-    chosen = answers.join(F.broadcast(keys.select("id").distinct()), "id", "left_semi")
-    rows = thread_rows(questions, chosen, tags).join(F.broadcast(keys), ["id", "tag"], "left_semi")
+    """Exactly min(n, distinct thread rows) distinct thread rows, chosen by ``seed``.
+
+    A null tag is a tag like any other here.
+    """
+    keys = checkpoint(sample_keys(_thread_keys(questions, answers, tags), n, seed))
+    chosen = answers.join(keys.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    rows = thread_rows(questions, chosen, tags)
+    wanted = keys.select(F.col("id").alias("_id"), F.col("tag").alias("_tag"))
+    rows = rows.join(wanted, (F.col("id") == F.col("_id")) & F.col("tag").eqNullSafe(F.col("_tag")), "left_semi")
     return rows.dropDuplicates(["id", "tag"]).select(*THREAD_COLUMNS)
 
 

@@ -128,32 +128,36 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
         F.monotonically_increasing_id().alias("_row"), *keep,
         _emphasis(body).alias("_emphasis"), words.alias("_w")
     ).withColumn("_tokens", F.size(F.array_remove("_w", "")))
+    # What belongs to the post rides on its first token only, so a kept text
+    # isn't copied for each of its words.
+    post = F.struct(*keep, "_emphasis", "_tokens")
     # Each token travels with its three predecessors and its successor, so the
     # context rules need no window over the exploded tokens.  Nothing else in
     # this projection reads the token array, so it is not copied into every
     # exploded row.
     exploded = prepared.select(
-        "_row", *keep, "_emphasis", "_tokens",
+        "_row",
         F.posexplode(F.arrays_zip(
+            F.array(post).alias("_post"),
             F.col("_w").alias("tok"),
             _shifted(F.col("_w"), 1).alias("p1"),
             _shifted(F.col("_w"), 2).alias("p2"),
             _shifted(F.col("_w"), 3).alias("p3"),
             _shifted(F.col("_w"), -1).alias("nx"))).alias("pos", "t"),
-    ).select("_row", *keep, "_emphasis", "_tokens", (F.col("pos") + 1).alias("pos"), "t.*")
+    ).select("_row", (F.col("pos") + 1).alias("pos"), "t.*")
     keyed = exploded.select("*", _lookup_key(F.col("tok")).alias("key"))
     looked = keyed.join(lex, keyed["key"] == lex["term"], "left")
 
     hit = F.col("valence").isNotNull()
-    # A booster word is never scored itself, nor 'kind' in 'kind of'.
-    skipped = _in_words("key", BOOSTER_WORDS) | (
+    # A booster or dampener is never scored itself, nor 'kind' in 'kind of'.
+    skipped = _in_words("key", [*BOOSTER_WORDS, *DAMPENER_WORDS]) | (
         (F.col("key") == "kind") & (_lookup_key(F.col("nx")) == "of"))
     upper = _is_upper(F.col("tok"))
     # Only the rows the per-post result depends on go on: lexicon hits, the
     # 'but' tokens, upper-case tokens (for the capitals rule) and the first
     # token, which carries the post's token count.
     tokens = looked.where(hit | upper | (F.col("key") == "but") | (F.col("pos") == 1)).select(
-        "_row", *keep, "_emphasis", "_tokens", "pos", "key",
+        "_row", "_post", "pos", "key",
         upper.alias("_upper"),
         F.when(hit & ~skipped, F.col("valence")).alias("_val"),
         *[F.when(hit & ~skipped, _lookup_key(F.col(f"p{k}"))).alias(f"_p{k}") for k in (1, 2, 3)],
@@ -187,9 +191,9 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
     val = F.col("_val")
     capped = F.when(F.col("_upper"), F.when(val > 0, val + F.lit(CAPS_INCREMENT))
                     .otherwise(val - F.lit(CAPS_INCREMENT))).otherwise(val)
-    context = ["_row", *keep, "_emphasis", "_tokens", "pos", "key", "_upper",
+    context = ["_row", "_post", "pos", "key", "_upper",
                "_w1", "_w2", "_w3", "_g1", "_g2", "_g3"]
-    steps = tokens.select("_row", *keep, "_emphasis", "_tokens", "pos", "key", "_upper", "_val", *roles) \
+    steps = tokens.select("_row", "_post", "pos", "key", "_upper", "_val", *roles) \
         .select(*context, capped.alias("_c0"), val.alias("_n0"))
     for k in (1, 2, 3):
         weight, negates = F.col(f"_w{k}"), F.col(f"_g{k}")
@@ -202,15 +206,13 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
                              step(F.col(f"_n{k - 1}")).alias(f"_n{k}"))
 
     per_post = steps.groupBy("_row").agg(
-        *[F.first(c).alias(c) for c in keep],
-        F.first("_emphasis").alias("_emphasis"),
-        F.max("_tokens").alias("_tokens"),
+        F.first("_post", ignorenulls=True).alias("_post"),
         F.count(F.when(F.col("_upper"), 1)).alias("_uppers"),
         F.min(F.when(F.col("key") == "but", F.col("pos"))).alias("_but"),
         F.array_sort(F.collect_list(F.when(
             F.col("_n3").isNotNull(), F.struct("pos", F.col("_c3").alias("c"), F.col("_n3").alias("n"))
         ))).alias("_hits"),
-    )
+    ).select("_post.*", "_uppers", "_but", "_hits")
     cap_diff = (F.col("_uppers") > 0) & (F.col("_uppers") < F.col("_tokens"))
     but = F.col("_but")
 

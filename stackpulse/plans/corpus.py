@@ -39,8 +39,9 @@ class Corpus:
 
     @cached_property
     def lexicon(self) -> DataFrame:
+        """The base lexicon with the overrides.  Raises if the dump has no lexicon."""
         if self.tables.lexicon is None:
-            return sentiment.default_lexicon(self.spark, self.overrides)
+            raise ValueError("sentiment needs the dump's lexicon table, which is missing")
         return sentiment.lexicon_merge(self.tables.lexicon, self.overrides)
 
     @cached_property

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stackpulse.sources.files import exists
+from stackpulse.sources.files import children, exists
 from stackpulse.sources.tables import SCHEMAS
 
 POST_TABLES = ("questions", "answers", "tags")
@@ -31,27 +31,60 @@ STACKED_COLUMNS = ("id", "owner_user_id", "creation_date", "closed_date", "paren
 EMPTY_MARK = "\ue000\ue001empty\ue001\ue000"
 
 
+# An ISO-8601 time to the second, with or without a fraction and an offset.
+ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:?\d\d)?$"
+
+
+def _plain(name: str) -> str:
+    """A column or table name without case and underscores, so OwnerUserId equals owner_user_id."""
+    return name.replace("_", "").lower()
+
+
+def find_csv_table(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The CSV file or folder of a table below ``folder``, such as Questions.csv or questions."""
+    for child in sorted(children(spark, folder)):
+        if _plain(child.removesuffix(".csv")) == _plain(name) and not child.endswith(".parquet"):
+            return os.path.join(folder, child)
+    return None
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """The field's text as its column's type; null if it isn't such a value."""
+    if isinstance(kind, T.StringType):
+        return F.when(value != EMPTY_MARK, value).when(value == EMPTY_MARK, F.lit(""))
+    if isinstance(kind, T.TimestampType):
+        zoned = F.when(value.rlike(r"(Z|[+-]\d\d:?\d\d)$"), value).otherwise(F.concat(value, F.lit("Z")))
+        return F.when(value.rlike(ISO_TIME), zoned).try_cast(kind)
+    if isinstance(kind, T.LongType):
+        return F.when(value.rlike(r"^[+-]?\d+$"), value).try_cast(kind)
+    return value.try_cast(kind)
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str, encoding: str = "UTF-8",
                    null_value: str = "") -> DataFrame:
-    """Read one header CSV folder or file with the table's fixed schema."""
-    schema = SCHEMAS[name]
-    raw = (spark.read.schema(schema)
-            .option("header", True)
-            .option("multiLine", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("encoding", encoding)
-            .option("nullValue", null_value)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("timestampFormat", TIMESTAMP_FORMAT)
-            .option("mode", "PERMISSIVE")
-            .option("emptyValue", EMPTY_MARK)
-            .csv(path))
+    """Read one header CSV folder or file with the table's fixed schema.
+
+    Columns are found by their header names in any order and spelling of the
+    case; one that the file lacks is null, and others are ignored.  Times
+    without an offset are UTC.
+    """
+    raw = (spark.read
+           .option("header", True)
+           .option("multiLine", True)
+           .option("quote", '"')
+           .option("escape", '"')
+           .option("encoding", encoding)
+           .option("nullValue", null_value)
+           .option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False)
+           .option("mode", "PERMISSIVE")
+           .option("emptyValue", EMPTY_MARK)
+           .csv(path))
+    found = {_plain(column): column for column in raw.columns}
     return raw.select(*[
-        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in schema.fields])
+        (_typed(F.col(f"`{found[_plain(f.name)]}`"), f.dataType) if _plain(f.name) in found
+         else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in SCHEMAS[name].fields])
 
 
 def stack_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -72,8 +105,11 @@ def stack_tables(tables: dict[str, DataFrame]) -> DataFrame:
 def read_csv_dump(spark: SparkSession, folder: str, encoding: str = "UTF-8",
                   null_value: str = "") -> DataFrame:
     """Read the three header CSV tables of a dump folder, stacked with table_name."""
-    return stack_tables({name: read_csv_table(spark, os.path.join(folder, name), name, encoding, null_value)
-                         for name in POST_TABLES})
+    paths = {name: find_csv_table(spark, folder, name) for name in POST_TABLES}
+    if missing := [name for name, path in paths.items() if path is None]:
+        raise FileNotFoundError(f"{folder} has no CSV table {', '.join(missing)}")
+    return stack_tables({name: read_csv_table(spark, path, name, encoding, null_value)
+                         for name, path in paths.items()})
 
 
 def read_latin1_dump(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1") -> DataFrame:

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from stackpulse.sources.files import exists, size_and_files
+
 QUESTIONS_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("owner_user_id", T.LongType()),
@@ -54,17 +56,6 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def _total_bytes(spark: SparkSession, df: DataFrame) -> int:
-    """Total size of the files behind a scan, from file-system metadata only."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
 def _bytes(text: str) -> int:
     """Parse a byte size such as '134217728', '128m' or '128MB'."""
     text = text.strip().lower().removesuffix("b")
@@ -74,7 +65,7 @@ def _bytes(text: str) -> int:
     return int(text)
 
 
-def spread_small(spark: SparkSession, df: DataFrame) -> DataFrame:
+def spread_small(df: DataFrame, path: str) -> DataFrame:
     """Spread a table that the scan would read in too few tasks.
 
     A table smaller than one scan split per core is read by a handful of
@@ -83,22 +74,35 @@ def spread_small(spark: SparkSession, df: DataFrame) -> DataFrame:
     round-robin repartition over all cores costs little.  A large table is
     already split by the scan and is left as it is.
     """
+    spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
-    if len(df.inputFiles()) < cores and _total_bytes(spark, df) < split * cores:
+    size, files = size_and_files(spark, path)
+    if files < cores and size < _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes")) * cores:
         return df.repartition(cores)
     return df
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one stored table with its fixed schema (no inference)."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    return spread_small(spark, df) if spread else df
+    """Read one stored table with its fixed schema (no inference).
+
+    The table is ``<name>.parquet``, or else a header CSV file or folder such as
+    ``Questions.csv`` (see ``sources.csv``).  Raises if the folder has neither.
+    """
+    path = table_path(folder, name)
+    if exists(spark, path):
+        df = spark.read.schema(SCHEMAS[name]).parquet(path)
+    else:
+        from stackpulse.sources.csv import find_csv_table, read_csv_table
+        path = find_csv_table(spark, folder, name)
+        if path is None:
+            raise FileNotFoundError(f"{folder} has no table {name}, as Parquet or CSV")
+        df = read_csv_table(spark, path, name, null_value="NA")
+    return spread_small(df, path) if spread else df
 
 
 @dataclass(frozen=True)
 class PostTables:
-    """The raw tables of one dump, read lazily."""
+    """The raw tables of one dump, read lazily; a word list that the dump lacks is None."""
 
     questions: DataFrame
     answers: DataFrame
@@ -107,16 +111,17 @@ class PostTables:
     stop_terms: DataFrame | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, *, text: bool = True) -> "PostTables":
+    def load(cls, spark: SparkSession, folder: str) -> "PostTables":
         """Read questions, answers and tags, plus the lexicon and stop words when present."""
-        extra = {}
-        if text:
-            for name in ("lexicon", "stop_terms"):
-                if os.path.exists(table_path(folder, name)) or "://" in folder:
-                    extra[name] = read_table(spark, folder, name)
+        words = {}
+        for name in ("lexicon", "stop_terms"):
+            try:
+                words[name] = read_table(spark, folder, name)
+            except FileNotFoundError:
+                pass
         return cls(
             questions=read_table(spark, folder, "questions", spread=True),
             answers=read_table(spark, folder, "answers", spread=True),
             tags=read_table(spark, folder, "tags"),
-            **extra,
+            **words,
         )

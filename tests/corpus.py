@@ -5,7 +5,7 @@ Every row is made up for the tests.  The lexicon is the domain overrides alone.
 
 from datetime import datetime, timezone
 
-from stackpulse.sources.tables import ANSWERS_SCHEMA, QUESTIONS_SCHEMA, TAGS_SCHEMA
+from stackpulse.sources.tables import ANSWERS_SCHEMA, LEXICON_SCHEMA, QUESTIONS_SCHEMA, TAGS_SCHEMA
 
 
 def ts(text):
@@ -41,4 +41,5 @@ def tables(spark):
         questions=spark.createDataFrame(QUESTIONS, QUESTIONS_SCHEMA),
         answers=spark.createDataFrame(ANSWERS, ANSWERS_SCHEMA),
         tags=spark.createDataFrame(TAGS, TAGS_SCHEMA),
+        lexicon=spark.createDataFrame([], LEXICON_SCHEMA),
     )
