@@ -533,6 +533,28 @@ def term_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return learn.related_terms(vectors, top)
 
 
+def answers_by_question_tone(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a question's tone affects if it is answered, and in what tone, per language."""
+    c = _corpus(spark, folder).materialize_scores()
+    return _trends.answers_by_question_tone(c.scored, c.tables.tags, c.scope)
+
+
+def language_switches(spark: SparkSession, folder: str) -> DataFrame:
+    """How many authors each language keeps, wins and loses from one year to the next."""
+    c = _corpus(spark, folder)
+    return _trends.language_switches(c.posts, c.tables.tags, c.scope)
+
+
+def author_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Each author's runs of activity, separated by half an hour of silence."""
+    from stackpulse.streaming.jobs import sessions
+    t = _tables(spark, folder)
+    part = lambda df, kind: df.where("owner_user_id is not null").select(
+        F.lit(kind).alias("kind"), "id", "owner_user_id", "creation_date")
+    posts = part(t.questions, "question").unionByName(part(t.answers, "answer")).dropDuplicates(["kind", "id"])
+    return sessions(posts.where("creation_date is not null"), gap_minutes)
+
+
 def tier_tag_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each language's questions asked by authors of each expertise tier."""
     c = _corpus(spark, folder)

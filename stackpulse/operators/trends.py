@@ -237,3 +237,43 @@ def sentiment_trend_slope(sentiment: DataFrame) -> DataFrame:
     slope = F.when((F.col("years") >= 2) & (F.col("_vx") > 0), F.col("_cxy") / F.col("_vx"))
     return stats.select("tag", "years", slope.alias("slope"),
                         (F.col("_my") - slope * F.col("_mx")).alias("intercept"))
+
+
+def answers_by_question_tone(scored: DataFrame, tags: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Per tag and tone of the question: whether it gets answers, and how positive they are.
+
+    ``scored`` has kind, post_id, question_id and sentiment.  A question is
+    positive from 0.05, negative up to -0.05, else neutral.  Answers are summed
+    per question before they meet it, so a busy thread is one row.
+    """
+    posts = scored.dropDuplicates(["kind", "post_id"])
+    tone = (F.when(F.col("sentiment") >= 0.05, "positive").when(F.col("sentiment") <= -0.05, "negative")
+            .otherwise("neutral"))
+    asked = posts.where("kind = 'question'").select("question_id", tone.alias("tone"))
+    got = posts.where("kind = 'answer'").groupBy("question_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("sentiment").alias("_sum"))
+    allowed = tag_allowlist(tags, scope.allowed).distinct().withColumnRenamed("id", "question_id")
+    return (asked.join(got, "question_id", "left").join(allowed, "question_id").groupBy("tag", "tone")
+            .agg(F.count(F.lit(1)).alias("questions"), F.count("_n").alias("answered"),
+                 F.coalesce(F.sum("_n"), F.lit(0)).alias("answers"),
+                 (F.sum("_sum") / F.sum("_n")).alias("avg_answer_sentiment")))
+
+
+def language_switches(scoped_posts: DataFrame, tags: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Authors by their main tag of one year and of the year before; null where they didn't post.
+
+    ``scoped_posts`` has kind, post_id, question_id, owner_user_id and year.  The
+    main tag is the one with most posts, ties to the smallest name.
+    """
+    allowed = tag_allowlist(tags, scope.allowed).distinct().withColumnRenamed("id", "question_id")
+    posts = (scoped_posts.where(F.col("owner_user_id").isNotNull())
+             .select("kind", "post_id", "question_id", "owner_user_id", "year").dropDuplicates(["kind", "post_id"]))
+    per_thread = posts.groupBy("question_id", "owner_user_id", "year").agg(F.count(F.lit(1)).alias("_n"))
+    main = (per_thread.join(allowed, "question_id").groupBy("owner_user_id", "year", "tag").agg(F.sum("_n").alias("_n"))
+            .groupBy("owner_user_id", "year").agg(F.min(F.struct(-F.col("_n"), "tag"))["tag"].alias("tag")))
+    before = main.select("owner_user_id", (F.col("year") + 1).alias("year"), F.col("tag").alias("from_tag"))
+    after = main.withColumnRenamed("tag", "to_tag")
+    return (before.join(after, ["owner_user_id", "year"], "full")
+            .where(F.col("year").between(scope.start + 1, scope.end))
+            .groupBy(F.col("year").cast("int").alias("year"), "from_tag", "to_tag")
+            .agg(F.count(F.lit(1)).alias("authors")))
