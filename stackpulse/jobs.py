@@ -293,10 +293,16 @@ def _grams(spark: SparkSession, folder: str):
     return terms, _checkpoint(terms.gram_counts(tokens))
 
 
+def _word_counts(spark: SparkSession, folder: str):
+    """Per-tag counts of single words, materialized once."""
+    terms, tokens = _question_tokens(spark, folder)
+    return terms, _checkpoint(terms.word_counts(tokens))
+
+
 def tag_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per allowed tag over scoped question bodies."""
-    terms, grams = _grams(spark, folder)
-    return terms.tag_terms(grams)
+    terms, counts = _word_counts(spark, folder)
+    return terms.tag_terms(counts)
 
 
 def tag_collocations(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,14 +325,14 @@ def term_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_tfidf_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Terms most characteristic of each tag by tf-idf."""
-    terms, grams = _grams(spark, folder)
-    return terms.tag_tfidf_terms(grams)
+    terms, counts = _word_counts(spark, folder)
+    return terms.tag_tfidf_terms(counts)
 
 
 def approx_heavy_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent terms per allowed tag above a support threshold."""
-    terms, grams = _grams(spark, folder)
-    return terms.heavy_terms(grams)
+    terms, counts = _word_counts(spark, folder)
+    return terms.heavy_terms(counts)
 
 
 def tag_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,6 +448,12 @@ def approx_first_answer_median(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_first_answer_median(_trends.first_answer_delays(t.questions, t.answers, t.tags))
 
 
+def answer_delay_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Wait for a first answer per language and tier of the author who gave it."""
+    c = _corpus(spark, folder)
+    return _trends.answer_delay_by_tier(c.tables.questions, c.tables.answers, c.tables.tags, c.levels, c.scope)
+
+
 # Reports ----------------------------------------------------------------------------
 
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stackpulse.functions.dates import utc_year
 from stackpulse.operators.scope import DEFAULT_SCOPE, Scope, tag_allowlist
+from stackpulse.session import checkpoint
 
 QUANTILE_ACCURACY = 10_000
 
@@ -27,11 +28,15 @@ def approx_distinct_authors(scoped_posts: DataFrame, tags: DataFrame, scope: Sco
     deduplicated.
     """
     allowed = tag_allowlist(tags, scope.allowed).distinct().withColumnRenamed("id", "question_id")
-    rows = (scoped_posts.join(allowed, "question_id")
-            .select(utc_year("creation_date").alias("year"), "tag", "owner_user_id"))
+    # As in the exact count, a busy thread meets its tags as one row per author
+    # and year; the narrow result is stored, since both counts below read it.
+    per_thread = (scoped_posts.groupBy("question_id", utc_year("creation_date").alias("year"), "owner_user_id")
+                  .agg(F.count(F.lit(1)).alias("_n")))
+    rows = checkpoint(per_thread.join(allowed, "question_id").groupBy("year", "tag", "owner_user_id")
+                      .agg(F.sum("_n").alias("_n")))
     sketch = rows.groupBy("year", "tag").agg(
         F.approx_count_distinct("owner_user_id", rsd).alias("authors_approx"),
-        F.count(F.lit(1)).alias("posts"))
+        F.sum("_n").alias("posts"))
     small = sketch.where(F.col("authors_approx") < exact_below).select("year", "tag")
     exact = (rows.join(F.broadcast(small), ["year", "tag"], "left_semi")
              .groupBy("year", "tag").agg(F.count_distinct("owner_user_id").alias("_exact")))

@@ -16,75 +16,81 @@ from stackpulse.session import checkpoint
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
+# Links of one node that are kept together; a node with more has them dealt over several tasks.
+LINKS_PER_SLICE = 100_000
 
 
 def answer_graph(scoped_posts: DataFrame, questions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes and weighted edges of who answers whose questions.
+    """Nodes and weighted edges of who is helped by whom.
 
-    Nodes: distinct non-null authors of scoped posts.  Edge (src, dst, w):
-    w distinct scoped answers by src to existing questions of dst, src != dst,
-    both nodes.
+    Edge (src, dst, w): dst wrote w distinct scoped answers to existing
+    questions of src, src != dst.  Nodes: distinct non-null authors of scoped
+    posts, and of the questions that scoped answers answer whenever those were
+    asked.
     """
-    nodes = (scoped_posts.where(F.col("owner_user_id").isNotNull())
-             .select(F.col("owner_user_id").alias("node")).distinct())
+    posts = scoped_posts.where(F.col("owner_user_id").isNotNull())
     askers = questions.where(F.col("owner_user_id").isNotNull()).select(
-        F.col("id").alias("question_id"), F.col("owner_user_id").alias("dst"))
-    answers = (scoped_posts.where((F.col("kind") == "answer") & F.col("owner_user_id").isNotNull())
-               .select(F.col("post_id").alias("answer_id"), "question_id", F.col("owner_user_id").alias("src"))
-               .distinct())
-    edges = (answers.join(askers, "question_id").where(F.col("src") != F.col("dst"))
-             .groupBy("src", "dst").agg(F.count_distinct("answer_id").alias("w")))
-    edges = (edges.join(nodes.select(F.col("node").alias("dst")), "dst", "left_semi")
-             .join(nodes.select(F.col("node").alias("src")), "src", "left_semi"))
+        F.col("id").alias("question_id"), F.col("owner_user_id").alias("src"))
+    answered = scoped_posts.where(F.col("kind") == "answer").select("question_id")
+    nodes = (posts.select(F.col("owner_user_id").alias("node"))
+             .unionByName(askers.join(answered, "question_id", "left_semi").select(F.col("src").alias("node")))
+             .distinct())
+    answers = (posts.where(F.col("kind") == "answer")
+               .select("post_id", "question_id", F.col("owner_user_id").alias("dst")).distinct())
+    # Answers are counted per question and author first, so a question with
+    # very many answers meets its asker as one row per author.
+    per_question = answers.groupBy("question_id", "dst").agg(F.count(F.lit(1)).alias("_n"))
+    edges = (per_question.join(askers, "question_id").where(F.col("src") != F.col("dst"))
+             .groupBy("src", "dst").agg(F.sum("_n").alias("w")))
     return nodes, edges
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE,
-             check_every: int = 5, max_iterations: int = 1000) -> DataFrame:
+             check_every: int = 10, max_iterations: int = 1000) -> DataFrame:
     """Weighted PageRank to a fixed point; dangling nodes spread their rank evenly.
 
+    Spreading the rank of dangling nodes evenly only scales all ranks, so it is
+    left out of the rounds and made up for by scaling the result to sum to 1.
     Runs until the L1 change between successive rank vectors falls below
-    ``tolerance``.  Returns (node, rank), ranks summing to 1.  Raises if
-    ``max_iterations`` don't do.
+    ``tolerance``.  Returns (node, rank).  Raises if ``max_iterations`` don't do.
     """
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    # The links are checkpointed (reliable copy), then held hash-partitioned
-    # by source in a persisted frame whose plan keeps that partitioning, so
-    # each iteration's join shuffles only the ranks, never the links.  A lost
-    # executor rebuilds its part of the frame from the checkpoint files.
+    # The links are checkpointed (reliable copy), then held hash-partitioned in
+    # a persisted frame whose plan keeps that partitioning, so each round's join
+    # shuffles only the ranks, never the links.  A lost executor rebuilds its
+    # share of the frame from the checkpoint files.  A node with many links has
+    # them dealt over several slices, and its rank is sent to each slice.
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    links = checkpoint(edges.join(out_weight, "src")
-                       .select("src", "dst", (F.col("w") / F.col("_out")).alias("p")))
-    links = links.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    state = checkpoint(nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce("_has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")))
+    totals = edges.groupBy("src").agg(F.sum("w").alias("_out"),
+                                      F.ceil(F.count(F.lit(1)) / F.lit(LINKS_PER_SLICE)).cast("int").alias("slices"))
+    links = checkpoint(edges.join(totals, "src").select(
+        "src", F.pmod(F.xxhash64("dst"), F.col("slices")).cast("int").alias("slice"), "dst",
+        (F.col("w") / F.col("_out")).alias("p")))
+    links = links.repartition(parts, "src", "slice").persist(StorageLevel.MEMORY_AND_DISK)
+    state = checkpoint(nodes.join(totals.select(F.col("src").alias("node"), "slices"), "node", "left").select(
+        "node", F.coalesce("slices", F.lit(0)).alias("slices"), F.lit(1.0 / n).alias("rank")))
 
     def step(ranks: DataFrame) -> DataFrame:
-        # The dangling mass is one number, read from the checkpointed ranks.
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-        flow = (ranks.select(F.col("node").alias("src"), "rank").join(links, "src")
-                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        return checkpoint(ranks.select("node", "has_out").join(flow, "node", "left").select(
-            "node", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
+        sent = ranks.where("slices > 0").select(
+            F.col("node").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+        flow = (sent.join(links, ["src", "slice"]).groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
+        return checkpoint(ranks.select("node", "slices").join(flow, "node", "left").select(
+            "node", "slices",
+            (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
 
     for iteration in range(1, max_iterations + 1):
         current = step(state)
         if iteration % check_every == 0 or iteration == max_iterations:
-            change = (current.join(state.select("node", F.col("rank").alias("_r")), "node")
-                      .agg(F.sum(F.abs(F.col("rank") - F.col("_r")))).first()[0])
-            if change is None or change < tolerance:
-                state = current
-                break
+            change, total = (current.join(state.select("node", F.col("rank").alias("_r")), "node")
+                             .agg(F.sum(F.abs(F.col("rank") - F.col("_r"))), F.sum("rank")).first())
+            if change < tolerance * total:
+                links.unpersist()
+                return current.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
         state = current
-    else:
-        raise RuntimeError(f"ranks still change after {max_iterations} rounds")
-    links.unpersist()
-    return state.select("node", "rank")
+    raise RuntimeError(f"ranks still change after {max_iterations} rounds")
 
 
 def tag_links(tags: DataFrame, min_support: int = 3) -> DataFrame:

@@ -37,12 +37,16 @@ def data_quality_report(questions: DataFrame, answers: DataFrame, tags: DataFram
     def post_checks(df):
         return [
             F.count(F.when(F.col("owner_user_id").isNull(), 1)).alias("null_owner"),
-            F.count(F.when(F.col("body").isNull(), 1)).alias("null_body"),
+            F.count(F.when(F.col("_no_body"), 1)).alias("null_body"),
             F.count(F.when(F.col("creation_date") < lo, 1)).alias("year_before_2000"),
             F.count(F.when(F.col("creation_date") >= hi, 1)).alias("year_after_2015"),
             (F.count(F.lit(1)) - F.count_distinct("id")).alias("repeated_row"),
         ]
 
+    # A body counts only as present or null, so no text goes through the join.
+    no_body = F.col("body").isNull().alias("_no_body")
+    questions = questions.select("id", "owner_user_id", "creation_date", "closed_date", no_body)
+    answers = answers.select("id", "parent_id", "owner_user_id", "creation_date", no_body)
     q = questions.agg(*post_checks(questions),
                       F.count(F.when(F.col("closed_date") < F.col("creation_date"), 1))
                       .alias("closed_before_created"))

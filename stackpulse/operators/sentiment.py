@@ -12,11 +12,12 @@ punctuation emphasis).  It runs without Python workers:
    hash join (the lexicon is a fixed reference table whose size is checked
    before broadcasting).  Modifier words that are themselves lexicon terms
    lose their modifier role, as the method prescribes.
-3. Contributions are summed per post row, in token order.  The row key is
-   assigned before the explode, so the partial aggregation gathers a post's
-   hits inside the task and only one small row per post crosses the
-   shuffle; repeated posts keep one row each, and a group never holds more
-   than one post's hits.
+3. Contributions are summed per post, in token order.  Rows are keyed by
+   hashes of their content, so a task that is run again puts every hit on the
+   same post whatever order its rows arrive in.  The partial aggregation
+   gathers a post's hits inside the task and only one small row per post
+   crosses the shuffle.  Repeated rows share a key: their hits collapse to one
+   set, and the result is given out once for each of them.
 """
 
 from __future__ import annotations
@@ -124,8 +125,9 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
 
     body = F.coalesce(F.col(text), F.lit(""))
     words = F.split(F.regexp_replace(body, EDGE_SPACE, ""), WHITE_SPACE, -1)
+    content = [*[F.col(c).isNull() for c in keep], *keep, body]
     prepared = posts.select(
-        F.monotonically_increasing_id().alias("_row"), *keep,
+        F.struct(F.xxhash64(*content).alias("a"), F.xxhash64(F.lit(1), *content).alias("b")).alias("_row"), *keep,
         _emphasis(body).alias("_emphasis"), words.alias("_w")
     ).withColumn("_tokens", F.size(F.array_remove("_w", "")))
     # What belongs to the post rides on its first token only, so a kept text
@@ -207,12 +209,13 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
 
     per_post = steps.groupBy("_row").agg(
         F.first("_post", ignorenulls=True).alias("_post"),
+        F.count(F.when(F.col("pos") == 1, 1)).alias("_copies"),
         F.count(F.when(F.col("_upper"), 1)).alias("_uppers"),
         F.min(F.when(F.col("key") == "but", F.col("pos"))).alias("_but"),
-        F.array_sort(F.collect_list(F.when(
+        F.array_sort(F.collect_set(F.when(
             F.col("_n3").isNotNull(), F.struct("pos", F.col("_c3").alias("c"), F.col("_n3").alias("n"))
         ))).alias("_hits"),
-    ).select("_post.*", "_uppers", "_but", "_hits")
+    ).select("_post.*", "_copies", (F.col("_uppers") / F.col("_copies")).alias("_uppers"), "_but", "_hits")
     cap_diff = (F.col("_uppers") > 0) & (F.col("_uppers") < F.col("_tokens"))
     but = F.col("_but")
 
@@ -235,14 +238,15 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
 
     total = F.aggregate("_hits", F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("c")), add,
                         lambda acc: acc["s"] + acc["c"])
-    summed = per_post.select(*keep, "_emphasis", total.alias("_s"))
+    summed = per_post.select(*keep, "_copies", "_emphasis", total.alias("_s"))
     s = F.col("_s")
     emphasised = (F.when(s > 0, s + F.col("_emphasis"))
                   .when(s < 0, s - F.col("_emphasis"))
                   .otherwise(s))
     compound = emphasised / F.sqrt(emphasised * emphasised + F.lit(NORMALIZE_ALPHA))
     compound = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), compound))
-    return summed.select(*keep, F.round(compound, 4).cast("double").alias(output))
+    scored = summed.select(*keep, "_copies", F.round(compound, 4).cast("double").alias(output))
+    return scored.select(*keep, output, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).drop("col")
 
 
 def post_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -75,6 +75,11 @@ def gram_counts(tokens: DataFrame) -> DataFrame:
                    "term", "nxt")
 
 
+def word_counts(tokens: DataFrame) -> DataFrame:
+    """The single-word rows of ``gram_counts``, for statistics that need no pairs."""
+    return _by_tag(tokens.where("term_ok"), "term").select("tag", "term", F.lit(None).cast("string").alias("nxt"), "n")
+
+
 def raw_term_counts(grams: DataFrame) -> DataFrame:
     """(tag, term, n) before plural folding, from ``gram_counts``."""
     return grams.where(F.col("nxt").isNull()).select("tag", "term", "n")

@@ -7,12 +7,13 @@ numbering its rows) handles a few hundred rows whatever the size of the dump.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackpulse.functions.dates import in_year_range, utc_year
 from stackpulse.operators.scope import DEFAULT_SCOPE, Scope, question_tags, tag_allowlist
 from stackpulse.operators.stats import exact_median, mean_of_partials, partial_sums, pearson
+from stackpulse.session import checkpoint
 
 
 def tag_popularity(questions: DataFrame, tags: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -169,12 +170,10 @@ def closed_share(questions: DataFrame, tags: DataFrame, scope: Scope = DEFAULT_S
             .withColumn("closed_share", (F.col("closed") / F.col("questions")).cast("double")))
 
 
-def first_answer_delays(questions: DataFrame, answers: DataFrame, tags: DataFrame,
-                        scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Hours from each scoped question to its first answer not dated before it.
+def _first_answers(questions: DataFrame, answers: DataFrame, tags: DataFrame, scope: Scope) -> DataFrame:
+    """Scoped questions with their first answer not dated before them: id, _asked, _first.
 
-    One row per (question, distinct allowed tag): id, year, tag, hours.  Each
-    question's earliest answer is found first with a grouped minimum, reduced
+    Each question's earliest answer is found first with a grouped minimum, reduced
     inside every task, so a question that drew a large share of all answers
     is one row when it meets its question.  Only questions whose earliest
     answer predates them go back to their answers row by row, to find the
@@ -190,23 +189,55 @@ def first_answer_delays(questions: DataFrame, answers: DataFrame, tags: DataFram
     early = paired.where(F.col("_min") < F.col("_asked")).select("id", "_asked")
     rechecked = (dated.join(early, "id").where(F.col("_at") >= F.col("_asked"))
                  .groupBy("id", "_asked").agg(F.min("_at").alias("_first")))
-    first = settled.unionByName(rechecked)
-    hours = (F.unix_micros("_first") - F.unix_micros("_asked")) / F.lit(3_600_000_000.0)
-    allowed = tag_allowlist(tags, scope.allowed).distinct()
-    return (first.join(allowed, "id")
-            .select("id", utc_year("_asked").alias("year"), "tag", hours.alias("hours")))
+    return settled.unionByName(rechecked)
+
+
+def _wait_hours() -> Column:
+    return (F.unix_micros("_first") - F.unix_micros("_asked")) / F.lit(3_600_000_000.0)
+
+
+def first_answer_delays(questions: DataFrame, answers: DataFrame, tags: DataFrame,
+                        scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Hours from each scoped question to its first answer not dated before it.
+
+    One row per (question, distinct allowed tag): id, year, tag, hours.
+    """
+    first = _first_answers(questions, answers, tags, scope)
+    return (first.join(tag_allowlist(tags, scope.allowed).distinct(), "id")
+            .select("id", utc_year("_asked").alias("year"), "tag", _wait_hours().alias("hours")))
+
+
+def _wait_statistics(delays: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows, mean and exact median of hours per ``keys``; the delays are worked out once and stored."""
+    delays = checkpoint(delays.select(*keys, "hours"))
+    means = delays.groupBy(*keys).agg(F.count(F.lit(1)).alias("answered"), F.avg("hours").alias("mean_hours"))
+    medians = exact_median(delays, keys, "hours").select(*keys, F.col("median").alias("median_hours"))
+    return means.join(medians, keys).select(*keys, "answered", "mean_hours", "median_hours")
+
+
+def answer_delay_by_tier(questions: DataFrame, answers: DataFrame, tags: DataFrame, levels: DataFrame,
+                         scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Per tier of the first answer's author and tag: questions, mean and exact median wait in hours.
+
+    Of answers given at the same instant the one with the smallest id is the
+    first.  A question is left out if that answer has no author, or one who is
+    not in ``levels`` (owner_user_id, expertise_level).
+    """
+    first = _first_answers(questions, answers, tags, scope)
+    given = answers.select(F.col("parent_id").alias("id"), F.col("creation_date").alias("_first"),
+                           F.col("id").alias("_answer"), "owner_user_id")
+    by_author = (first.join(given, ["id", "_first"]).groupBy("id", "_asked", "_first")
+                 .agg(F.min_by("owner_user_id", "_answer").alias("owner_user_id")))
+    tiers = levels.where(F.col("owner_user_id").isNotNull()).select("owner_user_id", "expertise_level")
+    delays = (by_author.join(tiers, "owner_user_id").join(tag_allowlist(tags, scope.allowed).distinct(), "id")
+              .select("expertise_level", "tag", _wait_hours().alias("hours")))
+    return _wait_statistics(delays, ["expertise_level", "tag"])
 
 
 def first_answer_delay(questions: DataFrame, answers: DataFrame, tags: DataFrame,
                        scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Per year and tag: answered questions, mean and exact median wait in hours."""
-    delays = first_answer_delays(questions, answers, tags, scope)
-    means = delays.groupBy("year", "tag").agg(F.count(F.lit(1)).alias("answered"),
-                                              F.avg("hours").alias("mean_hours"))
-    medians = exact_median(delays, ["year", "tag"], "hours").select(
-        "year", "tag", F.col("median").alias("median_hours"))
-    return means.join(medians, ["year", "tag"]).select(
-        "year", "tag", "answered", "mean_hours", "median_hours")
+    return _wait_statistics(first_answer_delays(questions, answers, tags, scope), ["year", "tag"])
 
 
 def distinct_authors(scoped_posts: DataFrame, tags: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
