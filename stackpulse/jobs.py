@@ -478,6 +478,13 @@ def full_report(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     from stackpulse.session import new_output_dir
     return _full_report(_corpus(spark, folder), out or new_output_dir(spark, "report"))
 
+def report_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run and save every analysis, and return the main results in one table."""
+    from stackpulse.plans.report import full_report as _full_report, summary
+    from stackpulse.session import new_output_dir
+    out = out or new_output_dir(spark, "report")
+    _full_report(_corpus(spark, folder), out)
+    return summary(spark, out)
 
 
 # Graphs -------------------------------------------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,3 +88,28 @@ def full_report(corpus: Corpus, out: str) -> DataFrame:
         df.write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "table_name string, rows long")
+
+
+# Saved tables that the summary holds, as: its name there, and the column that is the value.
+SUMMARY = {
+    "tag_popularity": ("popularity", "question_count"),
+    "tag_sentiment": ("sentiment", "avg_sentiment"),
+    "popularity_sentiment_corr": ("correlation", "correlation"),
+    "expertise_sentiment": ("expertise", "avg_sentiment"),
+    "tag_top_terms": ("terms", "n"),
+}
+
+
+def summary(spark, out: str) -> DataFrame:
+    """The main results of a report saved below ``out`` in one table, one value a row.
+
+    Columns: analysis, year, tag, expertise_level, term, value; null where an
+    analysis has no such column.
+    """
+    kinds = {"year": "int", "tag": "string", "expertise_level": "string", "term": "string"}
+    parts = []
+    for table, (analysis, value) in SUMMARY.items():
+        df = spark.read.parquet(os.path.join(out, table))
+        keys = [(F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()]
+        parts.append(df.select(F.lit(analysis).alias("analysis"), *keys, F.col(value).cast("double").alias("value")))
+    return reduce(DataFrame.unionByName, parts)

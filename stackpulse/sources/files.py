@@ -27,3 +27,9 @@ def size_and_files(spark: SparkSession, path: str) -> tuple[int, int]:
     fs, jpath = _fs_path(spark, path)
     summary = fs.getContentSummary(jpath)
     return summary.getLength(), summary.getFileCount()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the calling code made itself."""
+    fs, jpath = _fs_path(spark, path)
+    fs.delete(jpath, True)

@@ -96,7 +96,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
         path = find_csv_table(spark, folder, name)
         if path is None:
             raise FileNotFoundError(f"{folder} has no table {name}, as Parquet or CSV")
-        df = read_csv_table(spark, path, name, null_value="NA")
+        df = read_csv_table(spark, path, name)
     return spread_small(df, path) if spread else df
 
 

@@ -1,7 +1,7 @@
 """Streaming versions of the ingest and trend jobs.
 
-Every job reads arriving Parquet files in file order (one file per
-micro-batch by default), keeps its progress and state in a checkpoint
+Every job reads arriving Parquet files in file order (up to 1000
+files per micro-batch), keeps its progress and state in a checkpoint
 folder, and can be stopped and restarted: a restart resumes from the last
 committed batch, and a batch that is re-run rewrites the same output.  No
 watermark is set, because every row counts however late it arrives; the
@@ -29,19 +29,20 @@ from stackpulse.operators.scope import DEFAULT_SCOPE, Scope, tag_allowlist
 from stackpulse.operators.sentiment import lexicon_merge, score_text
 from stackpulse.session import checkpoint
 from stackpulse.sources.tables import ANSWERS_SCHEMA, QUESTIONS_SCHEMA
-from stackpulse.streaming.upserts import batch_writer, latest, summed
+from stackpulse.sources.versions import read_newest
+from stackpulse.streaming.upserts import adding_writer, upsert_writer
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1000) -> DataFrame:
     """Arriving Parquet files of one table, oldest first."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(path))
 
 
-def _start(df: DataFrame, out: str, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint) \
-        .foreachBatch(batch_writer(out))
+def _start(df: DataFrame, out: str, keys: list[str], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+        .foreachBatch(upsert_writer(out, keys))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -83,11 +84,11 @@ def start_tag_popularity(spark: SparkSession, source: str, tags: DataFrame, out:
     counts = (questions.join(tag_allowlist(tags, scope.allowed), "id")
               .groupBy(utc_year("creation_date").alias("year"), "tag")
               .agg(F.count(F.lit(1)).alias("question_count")))
-    return _start(counts, out, checkpoint, "update", available_now)
+    return _start(counts, out, ["year", "tag"], checkpoint, available_now)
 
 
 def read_tag_popularity(spark: SparkSession, out: str) -> DataFrame:
-    return latest(spark, out, ["year", "tag"], POPULARITY_SCHEMA)
+    return read_newest(spark, out, POPULARITY_SCHEMA)
 
 
 # Activity per hour -------------------------------------------------------------------
@@ -111,11 +112,11 @@ def start_hourly_activity(spark: SparkSession, questions: str, answers: str, out
               .agg(F.count(F.when(F.col("kind") == "question", 1)).alias("questions"),
                    F.count(F.when(F.col("kind") == "answer", 1)).alias("answers"))
               .select(F.col("w.start").alias("window_start"), "questions", "answers"))
-    return _start(counts, out, checkpoint, "update", available_now)
+    return _start(counts, out, ["window_start"], checkpoint, available_now)
 
 
 def read_hourly_activity(spark: SparkSession, out: str) -> DataFrame:
-    return latest(spark, out, ["window_start"], HOURLY_SCHEMA)
+    return read_newest(spark, out, HOURLY_SCHEMA)
 
 
 # Per-question answer statistics ------------------------------------------------------
@@ -133,11 +134,11 @@ def start_question_stats(spark: SparkSession, answers: str, out: str, checkpoint
     stats = (unique.groupBy(F.col("parent_id").alias("question_id"))
              .agg(F.count(F.lit(1)).alias("answers"), F.min("creation_date").alias("first_answer"),
                   F.max("creation_date").alias("last_answer"), F.max("score").alias("best_score")))
-    return _start(stats, out, checkpoint, "update", available_now)
+    return _start(stats, out, ["question_id"], checkpoint, available_now)
 
 
 def read_question_stats(spark: SparkSession, out: str) -> DataFrame:
-    return latest(spark, out, ["question_id"], QUESTION_STATS_SCHEMA)
+    return read_newest(spark, out, QUESTION_STATS_SCHEMA)
 
 
 # Author totals ------------------------------------------------------------------------
@@ -157,19 +158,19 @@ def start_user_scores(spark: SparkSession, questions: str, answers: str, tags: D
     posts = q.unionByName(a).where(in_year_range("creation_date", scope.start, scope.end)) \
         .join(allowed, "question_id", "left_semi")
     totals = posts.groupBy("owner_user_id").agg(F.sum("score").alias("total_score"))
-    return _start(totals, out, checkpoint, "update", available_now)
+    return _start(totals, out, ["owner_user_id"], checkpoint, available_now)
 
 
 def read_user_scores(spark: SparkSession, out: str) -> DataFrame:
-    totals = latest(spark, out, ["owner_user_id"], USER_SCORES_SCHEMA)
+    totals = read_newest(spark, out, USER_SCORES_SCHEMA)
     return totals.select("owner_user_id", "total_score", expertise_level("total_score").alias("expertise_level"))
 
 
 # Sentiment -------------------------------------------------------------------------------
 
-SENTIMENT_SCHEMA = T.StructType([
+SENTIMENT_SUMS_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType()), T.StructField("tag", T.StringType()),
-    T.StructField("posts", T.LongType()), T.StructField("avg_sentiment", T.DoubleType())])
+    T.StructField("posts", T.LongType()), T.StructField("sentiment_sum", T.DecimalType(28, 4))])
 
 
 def start_tag_sentiment(spark: SparkSession, questions: str, answers: str, tags: DataFrame,
@@ -178,8 +179,8 @@ def start_tag_sentiment(spark: SparkSession, questions: str, answers: str, tags:
     """Mean sentiment per year and tag, kept current as question and answer files arrive.
 
     Each micro-batch is cleaned and scored with the batch scoring job, and
-    its per-cell sums (exact decimals) and counts are written as that
-    batch's partial; the current means add the partials up.
+    its per-cell sums (exact decimals) and counts are added to the stored
+    ones, from which the current means are read.
     """
     merged = lexicon_merge(lexicon, overrides)
     allowed = tag_allowlist(tags, scope.allowed).withColumnRenamed("id", "question_id")
@@ -191,27 +192,24 @@ def start_tag_sentiment(spark: SparkSession, questions: str, answers: str, tags:
         "creation_date", "body")
     posts = q.unionByName(a).where(in_year_range("creation_date", scope.start, scope.end))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def partial(batch: DataFrame) -> DataFrame:
         scoped = batch.join(allowed.select("question_id").distinct(), "question_id", "left_semi")
         clean = scoped.select("question_id", utc_year("creation_date").alias("year"),
                               html_to_text("body").alias("clean_body"))
         scored = score_text(clean, merged, keep=("question_id", "year"))
-        partial = (scored.join(allowed, "question_id").groupBy("year", "tag")
-                   .agg(F.count(F.lit(1)).alias("posts"),
-                        F.sum(F.col("sentiment").cast("decimal(18,4)")).alias("sentiment_sum")))
-        partial.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+        return (scored.join(allowed, "question_id").groupBy("year", "tag")
+                .agg(F.count(F.lit(1)).alias("posts"),
+                     F.sum(F.col("sentiment").cast("decimal(18,4)")).alias("sentiment_sum")))
 
-    writer = posts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = posts.writeStream.option("checkpointLocation", checkpoint) \
+        .foreachBatch(adding_writer(out, ["year", "tag"], partial))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_tag_sentiment(spark: SparkSession, out: str) -> DataFrame:
-    totals = summed(spark, out, ["year", "tag"], SENTIMENT_SCHEMA)
-    if "sentiment_sum" not in totals.columns:
-        return totals
-    return totals.select("year", "tag", F.col("posts").cast("long").alias("posts"),
-                         (F.col("sentiment_sum").cast("double") / F.col("posts")).alias("avg_sentiment"))
+    return read_newest(spark, out, SENTIMENT_SUMS_SCHEMA).select(
+        "year", "tag", "posts", (F.col("sentiment_sum").cast("double") / F.col("posts")).alias("avg_sentiment"))
 
 
 # Sessions ------------------------------------------------------------------------------------

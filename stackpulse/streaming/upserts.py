@@ -1,43 +1,48 @@
-"""Keyed results kept current from a stream, with idempotent micro-batch writes.
+"""Stored tables kept current from a stream: one row per key.
 
-A streaming aggregation in update mode emits, per micro-batch, the new value
-of every key it changed.  Each batch's rows are written to their own
-partition (``batch=<id>``), replacing that partition if the batch is run
-again after a restart, so the writes are idempotent.  The current table is
-the latest value of each key across partitions.
+A streaming aggregation in update mode emits, per micro-batch, the new value of
+every key it changed.  Each batch merges them into the stored table, as a new
+state numbered by the batch.  A batch that is run again after a restart starts
+from the state before it, so it never counts twice.  A batch rewrites the table,
+whose size is that of the result (cells, authors or questions), not of the posts.
 """
 
 from __future__ import annotations
 
-import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stackpulse.sources.versions import Writer, read_newest
+
+
+def _same_key(left: DataFrame, right: DataFrame, keys: list[str]):
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"_{k}"]) for k in keys])
+
+
+def upsert_writer(table: str, keys: list[str]):
+    """A foreachBatch function that replaces the rows of ``table`` whose keys a batch holds."""
+    writer = Writer(table)
 
-def batch_writer(path: str):
-    """A foreachBatch function writing each batch into its own partition of ``path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+        batch = batch.persist()
+        stored = read_newest(batch.sparkSession, table, batch.schema, before=batch_id)
+        changed = batch.select(*[F.col(k).alias(f"_{k}") for k in keys])
+        kept = stored.join(changed, _same_key(stored, changed, keys), "left_anti")
+        writer.write(kept.unionByName(batch), batch_id)
+        batch.unpersist()
     return write
 
 
-def latest(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
-    """The latest row of every key across the batch partitions of ``path``."""
-    from stackpulse.sources.files import exists
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(path)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*schema.fieldNames())
-
-
-def summed(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
-    """Sum of per-batch partial rows of ``path`` per key (for additive partials)."""
-    from stackpulse.sources.files import exists
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(path)
-    values = [c for c in rows.columns if c not in keys and c != "batch"]
-    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+def adding_writer(table: str, keys: list[str], partial):
+    """A foreachBatch function that adds the sums ``partial(batch)`` returns per key to ``table``."""
+    writer = Writer(table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = partial(batch)
+        values = [c for c in new.columns if c not in keys]
+        stored = read_newest(batch.sparkSession, table, new.schema, before=batch_id)
+        total = stored.unionByName(new).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+        writer.write(total.select(*keys, *[F.col(c).cast(new.schema[c].dataType).alias(c) for c in values]), batch_id)
+    return write
