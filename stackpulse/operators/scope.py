@@ -148,11 +148,7 @@ def thread_tag_counts(tags: DataFrame, allowed=ALLOWED_TAGS) -> DataFrame:
     """
     allowed = list(allowed)
     rows = tag_allowlist(tags, allowed)
-    if len(allowed) <= 64:
-        counts = rows.groupBy("id").agg(*[
-            F.count(F.when(F.col("tag") == t, 1)).alias(f"_n{i}") for i, t in enumerate(allowed)])
-        entries = F.array(*[F.struct(F.lit(t).alias("tag"), F.col(f"_n{i}").alias("n"))
-                            for i, t in enumerate(allowed)])
-        return counts.select("id", F.filter(entries, lambda e: e["n"] > 0).alias("tag_counts"))
-    pairs = rows.groupBy("id", "tag").agg(F.count(F.lit(1)).alias("n"))
-    return pairs.groupBy("id").agg(F.collect_list(F.struct("tag", "n")).alias("tag_counts"))
+    counts = rows.groupBy("id").agg(*[
+        F.count(F.when(F.col("tag") == t, 1)).alias(f"_n{i}") for i, t in enumerate(allowed)])
+    entries = F.array(*[F.struct(F.lit(t).alias("tag"), F.col(f"_n{i}").alias("n")) for i, t in enumerate(allowed)])
+    return counts.select("id", F.filter(entries, lambda e: e["n"] > 0).alias("tag_counts"))
