@@ -533,13 +533,15 @@ def post_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Topic mixture of each (year, tag) cell over scoped question and answer text."""
+    """Topic mixture of each (year, tag) cell over scoped post text, with each topic's ten top terms."""
     from stackpulse.operators import learn
     c = _corpus(spark, folder)
     allowed = _scope.tag_allowlist(c.tables.tags, c.scope.allowed).withColumnRenamed("id", "question_id")
     posts = c.clean.select("question_id", "year", F.col("clean_body").alias("text")).join(allowed, "question_id")
-    mixtures, _ = learn.topic_model(posts, c.tables.stop_terms)
-    return mixtures
+    mixtures, topics = learn.topic_model(posts, c.tables.stop_terms)
+    names = topics.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_t")) \
+        .select("topic", F.array_join("_t.term", " ").alias("terms"))
+    return mixtures.join(names, "topic").select("year", "tag", "topic", "weight", "terms")
 
 
 def term_embeddings(spark: SparkSession, folder: str) -> DataFrame:
