@@ -19,6 +19,8 @@ WEIGHTS = (3, 1, 2)
 SHARE_PERCENT = 150
 MAX_RATE = 2
 SEED = 20240601
+# Columns that the mix adds to its input.
+ADDED = ("size", "source_size", "target", "copies")
 
 
 def n_words(text: str) -> Column:
@@ -53,6 +55,21 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, share
         F.col("limit").cast("double"), F.lit(level) * F.col("weight")).alias("target"))
 
 
+def _with_copies(docs: DataFrame, seed: int, text_col: str, source_col: str) -> DataFrame:
+    """The rows with their columns numbered c0, c1, ..., so that no name clashes, and ``ADDED`` after them."""
+    rows, column = tables.numbered(docs)
+    source = column[source_col]
+    ids = [c for c, kind in rows.dtypes if kind in ("bigint", "int", "string")]
+    rows = rows.withColumn("size", n_words(column[text_col]))
+    sizes = tables.stored(rows.groupBy(F.col(source).alias("source")).agg(F.sum("size").alias("source_size")),
+                          "source-sizes")
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ids), 11) / F.lit(float(1 << 53))
+    joined = rows.join(broadcast_if_small(source_targets(sizes)), F.col(source).eqNullSafe(F.col("source")))
+    return joined.drop("source").withColumn(
+        "copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int"))
+
+
 def mix(docs: DataFrame, seed: int = SEED, text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Every document with its number of copies in the mix.
 
@@ -62,22 +79,15 @@ def mix(docs: DataFrame, seed: int = SEED, text_col: str = "text", source_col: s
     rate; rows that repeat are drawn alike.  Sources without words have target
     0 and rate 0.
     """
-    added = ("size", "source_size", "target", "copies")
-    docs = docs.select(*(docs[f"`{c}`"] for c in docs.columns if c not in added)).withColumn("size", n_words(text_col))
-    sizes = tables.stored(docs.groupBy(F.col(source_col).alias("source")).agg(F.sum("size").alias("source_size")),
-                          "source-sizes")
-    targets = source_targets(sizes).withColumnRenamed("source", "_source")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    ids = [F.col(f"`{c}`") for c, kind in docs.dtypes if kind in ("bigint", "int", "string") and c != "size"]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ids), 11) / F.lit(float(1 << 53))
-    joined = docs.join(broadcast_if_small(targets), F.col(source_col).eqNullSafe(F.col("_source"))).drop("_source")
-    return joined.withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int"))
+    kept = [F.col(f"c{k}").alias(name) for k, name in enumerate(docs.columns) if name not in ADDED]
+    return _with_copies(docs, seed, text_col, source_col).select(*kept, *ADDED)
 
 
-def mixed(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """The mix itself: each document as often as it is taken, with the input's columns."""
-    rows = mix(docs, seed).where("copies > 0").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-    return rows.select(*(F.col(f"`{c}`") for c in docs.columns))
+def mixed(docs: DataFrame, seed: int = SEED, text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mix itself: each document as often as it is taken, with the input's columns as they were."""
+    rows = _with_copies(docs, seed, text_col, source_col).where("copies > 0")
+    rows = rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return rows.select(*(f"c{k}" for k in range(len(docs.columns)))).toDF(*docs.columns)
 
 
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -251,12 +251,12 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     both the id and the text of the one that is kept, one stays.
     """
     found = near_duplicates(docs, id_col, text_col).where("kept")
-    keep = found.groupBy("row_key").agg(F.count(F.lit(1)).alias("_copies"), F.max("n_shingles").alias("_size"))
-    rows = (docs.withColumn("_row_key", row_key(id_col, text_col))
-            .join(keep.withColumnRenamed("row_key", "_row_key"), "_row_key"))
-    repeated = (F.col("_copies") > 1) & (F.col("_size") > 0)
-    return (rows.where(~repeated).unionByName(rows.where(repeated).dropDuplicates(["_row_key"]))
-            .select(*(F.col(f"`{c}`") for c in docs.columns)))
+    keep = found.groupBy("row_key").agg(F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("n_shingles"))
+    rows, column = tables.numbered(docs)
+    rows = rows.withColumn("row_key", row_key(column[id_col], column[text_col])).join(keep, "row_key")
+    repeated = (F.col("copies") > 1) & (F.col("n_shingles") > 0)
+    return (rows.where(~repeated).unionByName(rows.where(repeated).dropDuplicates(["row_key"]))
+            .select(*column.values()).toDF(*docs.columns))
 
 
 def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

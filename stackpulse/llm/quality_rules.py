@@ -140,7 +140,7 @@ def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
             if kept:
                 yield batch.filter(pa.array(np.concatenate(kept)))
 
-    return docs.mapInArrow(passing, docs.schema)
+    return tables.map_batches(docs, passing)
 
 
 def corpus_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,7 +169,7 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
                                          pa.compute.replace_with_mask(texts, pa.array(mask), new))
             yield batch
 
-    return docs.mapInArrow(redacted, docs.schema)
+    return tables.map_batches(docs, redacted)
 
 
 def _written(spans: str | Column) -> Column:

@@ -120,7 +120,7 @@ def encode_texts(docs: DataFrame, model_path: str, text_col: str = "text",
     model = load_model(model_path)
     docs = docs.select(*(docs[f"`{c}`"] for c in docs.columns if c not in (ids_col, decoded_col)))
     position = docs.columns.index(text_col)
-    names = [*docs.columns, ids_col, decoded_col]
+    names = [f"c{k}" for k in range(len(docs.columns) + 2)]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = _Segmenter(model)
@@ -131,9 +131,8 @@ def encode_texts(docs: DataFrame, model_path: str, text_col: str = "text",
                 rows = batch.slice(blocks[0].first, len(ids))
                 yield pa.RecordBatch.from_arrays([*rows.columns, ids, decoded], names)
 
-    schema = T.StructType([*docs.schema, T.StructField(ids_col, T.ArrayType(T.IntegerType())),
-                           T.StructField(decoded_col, T.StringType())])
-    return docs.mapInArrow(encoded, schema)
+    return tables.map_batches(docs, encoded, (T.StructField(ids_col, T.ArrayType(T.IntegerType())),
+                                              T.StructField(decoded_col, T.StringType())))
 
 
 def decode_ids(df: DataFrame, model_path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -141,7 +140,7 @@ def decode_ids(df: DataFrame, model_path: str, ids_col: str = "ids", text_col: s
     model = load_model(model_path)
     df = df.select(*(df[f"`{c}`"] for c in df.columns if c != text_col))
     position = df.columns.index(ids_col)
-    names = [*df.columns, text_col]
+    names = [f"c{k}" for k in range(len(df.columns) + 1)]
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -150,7 +149,7 @@ def decode_ids(df: DataFrame, model_path: str, ids_col: str = "ids", text_col: s
                      for ids in batch.column(position).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names)
 
-    return df.mapInArrow(decoded, T.StructType([*df.schema, T.StructField(text_col, T.StringType())]))
+    return tables.map_batches(df, decoded, (T.StructField(text_col, T.StringType()),))
 
 
 def default_model() -> str:

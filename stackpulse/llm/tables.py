@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from stackpulse.session import new_output_dir
 
@@ -23,3 +26,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with its columns named c0, c1, ..., which clash with nothing, and the new name of each."""
+    column = {name: f"c{k}" for k, name in enumerate(df.columns)}
+    return df.toDF(*column.values()), column
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                added: tuple[T.StructField, ...] = ()) -> DataFrame:
+    """``mapInArrow`` for functions that keep all columns, whatever their names, and add some at the end.
+
+    The batches name their columns c0, c1, ... in the order of ``df`` and ``added``.
+    """
+    fields = [*df.schema, *added]
+    schema = T.StructType([T.StructField(f"c{k}", f.dataType) for k, f in enumerate(fields)])
+    return numbered(df)[0].mapInArrow(function, schema).toDF(*(f.name for f in fields))
