@@ -36,15 +36,14 @@ def ingest_tables(tables: dict[str, DataFrame], out: str) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     results = []
     for name, df in tables.items():
-        unique = df.dropDuplicates()
-        reason = _reason(REQUIRED[name])
-        flagged = unique.withColumn("_reason", reason)
+        flagged = df.withColumn("_reason", _reason(REQUIRED[name]))
         clean_path = os.path.join(out, name)
         bad_path = os.path.join(out, "quarantine", name)
-        flagged.where(F.col("_reason").isNull()).drop("_reason") \
+        # Copies share their reason, so each part is freed of its own repeats.
+        flagged.where(F.col("_reason").isNull()).drop("_reason").dropDuplicates() \
             .write.mode("overwrite").parquet(clean_path)
         flagged.where(F.col("_reason").isNotNull()) \
-            .select(F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), *df.columns) \
+            .select(F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), *df.columns).dropDuplicates() \
             .write.mode("overwrite").parquet(bad_path)
         read = df.count()
         kept = spark.read.parquet(clean_path).count()

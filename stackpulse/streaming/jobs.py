@@ -14,8 +14,6 @@ current result table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +27,7 @@ from stackpulse.operators.scope import DEFAULT_SCOPE, Scope, tag_allowlist
 from stackpulse.operators.sentiment import lexicon_merge, score_text
 from stackpulse.session import checkpoint
 from stackpulse.sources.tables import ANSWERS_SCHEMA, QUESTIONS_SCHEMA
-from stackpulse.sources.versions import read_newest
+from stackpulse.sources.versions import Writer, read_newest
 from stackpulse.streaming.upserts import adding_writer, upsert_writer
 
 
@@ -222,51 +220,52 @@ SESSION_SCHEMA = T.StructType([
 def sessions(posts: DataFrame, gap_minutes: int = 30, ranges: int | None = None) -> DataFrame:
     """Activity sessions of each author: maximal runs of posts less than ``gap`` apart.
 
+    Returns owner_user_id, session_start, session_end (last post plus gap), posts.
+    """
+    single = posts.select("owner_user_id", F.col("creation_date").alias("session_start"),
+                          (F.col("creation_date") + _minutes(gap_minutes)).alias("session_end"),
+                          F.lit(1).cast("long").alias("posts"))
+    return merge_sessions(single, ranges)
+
+
+def _minutes(n: int):
+    return F.expr(f"INTERVAL {n} MINUTES")
+
+
+def merge_sessions(parts: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Join sessions of an author that overlap: one that starts before another's end belongs to it.
+
     One author can hold a large share of all posts, so the timeline is not
-    gathered per author.  Posts are range-partitioned by (author, time); a
-    session break is found inside each range by comparing a post with its
-    predecessor, and only the first post of an author in each range needs
-    the author's last post of the previous range.  Those boundary values and
-    the per-range session counts are small summaries (one row per range and
-    author) that are stitched per author to number the sessions globally.
-    Returns owner_user_id, session_start, session_end (last post plus gap),
-    posts.
+    gathered per author.  Sessions are range-partitioned by (author, start),
+    and each range needs two values of each author's earlier ranges: the latest
+    end, to tell which starts open a new session, and the number of those, to
+    count on from it.  Both come from summaries of one row per range and author.
     """
     from pyspark.sql import Window
-    spark = posts.sparkSession
+    spark = parts.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    gap_us = gap_minutes * 60 * 1_000_000
+    order = ["session_start", "session_end", "posts"]
     # The range bounds come from a sample, so the assignment is stored once
     # and every branch below reads the same one.
-    keyed = checkpoint(posts.select("owner_user_id", "kind", "id", "creation_date",
-                                    F.unix_micros("creation_date").alias("_t"))
-                       .repartitionByRange(ranges, "owner_user_id", "_t", "kind", "id")
+    keyed = checkpoint(parts.select(*SESSION_SCHEMA.fieldNames())
+                       .repartitionByRange(ranges, "owner_user_id", *order)
                        .withColumn("_range", F.spark_partition_id()))
-    local = Window.partitionBy("_range", "owner_user_id").orderBy("_t", "kind", "id")
-    marked = keyed.withColumn("_prev", F.lag("_t").over(local))
-    # Per range and author: first and last post time, and breaks inside the range.
-    inner_break = F.when(F.col("_prev").isNotNull() & (F.col("_t") - F.col("_prev") >= gap_us), 1).otherwise(0)
-    marked = marked.withColumn("_inner", inner_break)
-    summary = marked.groupBy("_range", "owner_user_id").agg(
-        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("_inner").alias("_breaks"))
-    by_author = Window.partitionBy("owner_user_id").orderBy("_range")
-    stitched = (summary
-                .withColumn("_before", F.lag("_last").over(by_author))
-                .withColumn("_opens", F.when(F.col("_before").isNull()
-                                             | (F.col("_first") - F.col("_before") >= gap_us), 1).otherwise(0))
-                .withColumn("_offset", F.sum(F.col("_opens") + F.col("_breaks")).over(
-                    by_author.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-                    - F.col("_breaks") - F.col("_opens"))
-                .select("_range", "owner_user_id", "_opens", "_offset"))
-    numbered = (marked.join(stitched, ["_range", "owner_user_id"])
-                .withColumn("_local", F.sum("_inner").over(
-                    local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-                .withColumn("_session", F.col("_offset") + F.col("_opens") + F.col("_local")))
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    return (numbered.groupBy("owner_user_id", "_session")
-            .agg(F.min("creation_date").alias("session_start"),
-                 (F.max("creation_date") + gap).alias("session_end"),
-                 F.count(F.lit(1)).alias("posts"))
+    group = ["_range", "owner_user_id"]
+    local = Window.partitionBy(*group).orderBy(*order)
+    before = Window.partitionBy("owner_user_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+
+    ends = (keyed.groupBy(*group).agg(F.max("session_end").alias("_end"))
+            .select(*group, F.max("_end").over(before).alias("_reached")))
+    reached = F.greatest("_reached", F.max("session_end").over(local.rowsBetween(Window.unboundedPreceding, -1)))
+    marked = keyed.join(ends, group).withColumn(
+        "_opens", F.coalesce((F.col("session_start") >= reached).cast("int"), F.lit(1)))
+    counts = (marked.groupBy(*group).agg(F.sum("_opens").alias("_n"))
+              .select(*group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    numbered = marked.withColumn("_local", F.sum("_opens").over(
+        local.rowsBetween(Window.unboundedPreceding, Window.currentRow))).join(counts, group)
+    return (numbered.groupBy("owner_user_id", (F.col("_offset") + F.col("_local")).alias("_session"))
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("posts").alias("posts"))
             .select(*SESSION_SCHEMA.fieldNames()))
 
 
@@ -274,37 +273,28 @@ def start_author_sessions(spark: SparkSession, questions: str, answers: str, out
                           gap_minutes: int = 30, available_now: bool = True) -> StreamingQuery:
     """Author sessions kept current as posts arrive.
 
-    Distinct posts are appended to ``out/posts`` (deduplicated by the
-    stream's state); after each batch the sessions of the authors it touched
-    are recomputed from all their stored posts and written as that batch's
-    partition, so a late post that bridges two sessions merges them.
+    Each batch is cut into sessions of its own, which are merged with the
+    stored sessions of its authors, so no post is read twice and a late post
+    that bridges two sessions joins them.  Repeated deliveries of a post are
+    dropped by the stream's state.
     """
     posts = _posts_stream(spark, questions, answers, "id", "owner_user_id", "creation_date") \
         .where(F.col("owner_user_id").isNotNull() & F.col("creation_date").isNotNull()) \
         .dropDuplicates(["kind", "id"])
-    store = os.path.join(out, "posts")
-    session_path = os.path.join(out, "sessions")
+    writer = Writer(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id}"))
-        touched = batch.select("owner_user_id").distinct()
-        history = spark.read.parquet(store).where(F.col("batch") <= batch_id).drop("batch") \
-            .dropDuplicates(["kind", "id"])
-        mine = history.join(touched, "owner_user_id", "left_semi")
-        sessions(mine, gap_minutes).write.mode("overwrite").parquet(
-            os.path.join(session_path, f"batch={batch_id}"))
-
-    writer = posts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+        new = sessions(batch, gap_minutes)
+        stored = read_newest(batch.sparkSession, out, SESSION_SCHEMA, before=batch_id)
+        touched = new.select("owner_user_id").distinct()
+        merged = merge_sessions(stored.join(touched, "owner_user_id", "left_semi").unionByName(new))
+        writer.write(stored.join(touched, "owner_user_id", "left_anti").unionByName(merged), batch_id)
+
+    query = posts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="10 seconds")
+    return query.start()
 
 
 def read_author_sessions(spark: SparkSession, out: str) -> DataFrame:
-    """The sessions of every author from the latest batch that touched the author."""
-    from stackpulse.sources.files import exists
-    path = os.path.join(out, "sessions")
-    if not exists(spark, path):
-        return spark.createDataFrame([], SESSION_SCHEMA)
-    rows = spark.read.parquet(path)
-    last = rows.groupBy("owner_user_id").agg(F.max("batch").alias("batch"))
-    return rows.join(last, ["owner_user_id", "batch"]).select(*SESSION_SCHEMA.fieldNames())
+    """The current sessions of every author."""
+    return read_newest(spark, out, SESSION_SCHEMA)

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -51,6 +52,52 @@ def test_sessions_match_batch(spark):
     assert got == [(5, 1), (5, 3), (6, 1)]
 
 
+def test_merged_sessions_equal_a_direct_merge(spark):
+    # Made-up intervals in minutes; one author holds most, and long ones span several ranges.
+    random = np.random.default_rng(4)
+    rows = [(1 if random.random() < 0.7 else int(random.integers(2, 6)), int(start), int(start + length), 1)
+            for start, length in zip(random.integers(0, 9000, 400), random.choice([1, 5, 30, 900], 400, p=[.4, .4, .19, .01]))]
+    expected = []
+    for author in {r[0] for r in rows}:
+        for _, start, end, _ in sorted(r for r in rows if r[0] == author):
+            if expected and expected[-1][0] == author and start < expected[-1][2]:
+                expected[-1][2:] = [max(expected[-1][2], end), expected[-1][3] + 1]
+            else:
+                expected.append([author, start, end, 1])
+    at = lambda c: F.timestamp_seconds(F.col(c) * 60).alias(c)
+    parts = spark.createDataFrame(rows, "owner_user_id long, session_start long, session_end long, posts long") \
+        .select("owner_user_id", at("session_start"), at("session_end"), "posts")
+    got = streaming.merge_sessions(parts, ranges=9).select(
+        "owner_user_id", F.unix_seconds("session_start") / 60, F.unix_seconds("session_end") / 60, "posts")
+    assert sorted(map(list, got.collect())) == sorted(expected)
+
+
+def test_sessions_and_hours_survive_restart_and_repeated_deliveries(spark, sf001):
+    root = tempfile.mkdtemp(prefix="stream-")
+    q_dir, q_chunks = _land_in_halves(spark, sf001, "questions", root)
+    a_dir, a_chunks = _land_in_halves(spark, sf001, "answers", root)
+    ses_out, ses_ck = os.path.join(root, "ses"), os.path.join(root, "ses-ck")
+    hour_out, hour_ck = os.path.join(root, "hour"), os.path.join(root, "hour-ck")
+    for lo, hi in ((0, 2), (2, 4)):
+        for i in range(lo, hi):
+            q_chunks[i].write.mode("append").parquet(q_dir)
+            a_chunks[i].write.mode("append").parquet(a_dir)
+        streaming.start_hourly_activity(spark, q_dir, a_dir, hour_out, hour_ck).awaitTermination()
+        streaming.start_author_sessions(spark, q_dir, a_dir, ses_out, ses_ck).awaitTermination()
+    hours = Counter()
+    for kind in ("questions", "answers"):
+        for r in read_table(spark, sf001, kind).select(F.date_trunc("hour", "creation_date").alias("h")).collect():
+            hours[r.h, kind] += 1
+    got = {(r.window_start, k): r[k] for r in streaming.read_hourly_activity(spark, hour_out).collect()
+           for k in ("questions", "answers") if r[k]}
+    assert got == dict(hours)
+    # Answers that are delivered again change no session.
+    a_chunks[0].write.mode("append").parquet(a_dir)
+    streaming.start_author_sessions(spark, q_dir, a_dir, ses_out, ses_ck).awaitTermination()
+    got = sorted(map(tuple, streaming.read_author_sessions(spark, ses_out).collect()))
+    assert got == sorted(map(tuple, jobs.author_sessions(spark, sf001).collect()))
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = [(1, 2, 3), (2, 3, 1), (3, 1, 1), (1, 3, 1), (4, 1, 2)]
     nodes = spark.createDataFrame([(i,) for i in range(1, 6)], "node long")
