@@ -18,7 +18,7 @@ from stackpulse.operators import sentiment as _sent
 from stackpulse.operators import trends as _trends
 from stackpulse.plans.corpus import Corpus
 from stackpulse.session import checkpoint as _checkpoint
-from stackpulse.sources.tables import PostTables
+from stackpulse.sources.tables import PostTables, read_table
 
 
 def _tables(spark: SparkSession, folder: str) -> PostTables:
@@ -546,12 +546,26 @@ def topic_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def term_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Related terms of each language's most frequent terms, from word vectors of all post text."""
-    from stackpulse.operators import learn
+    from stackpulse.operators import embeddings
+    terms, counts = _word_counts(spark, folder)
     c = _corpus(spark, folder)
-    vectors = learn.term_embeddings(c.clean.select(F.col("clean_body").alias("text")), c.tables.stop_terms)
-    terms, grams = _grams(spark, folder)
-    top = terms.tag_top_terms(grams, k=20).where(~F.col("term").contains(" ")).select("tag", "term")
-    return learn.related_terms(vectors, top)
+    vectors = _checkpoint(embeddings.term_vectors(
+        c.clean.select(F.col("clean_body").alias("text")), c.tables.stop_terms))
+    top = _checkpoint(terms.most_frequent(counts))
+    return top.join(embeddings.nearest_terms(vectors, top), "term").select(
+        "tag", "term", "related_term", "similarity", "rank")
+
+
+def tag_related_terms(spark: SparkSession, folder: str, k: int = 20, neighbours: int = 10) -> DataFrame:
+    """For each language's most frequent terms, the terms used most like them in the ``posts`` table."""
+    from stackpulse.operators import embeddings, terms
+    posts, stop = read_table(spark, folder, "posts", spread=True), read_table(spark, folder, "stop_terms")
+    texts = posts.select("id", F.lit(None).cast("int").alias("year"), _html_to_text("body").alias("clean_body"))
+    tokens = terms.question_tokens(texts, _scope.listed_tag_counts(posts), stop)
+    top = _checkpoint(terms.most_frequent(terms.word_counts(tokens), k))
+    vectors = _checkpoint(embeddings.term_vectors(texts.select(F.col("clean_body").alias("text")), stop))
+    return top.join(embeddings.nearest_terms(vectors, top, neighbours), "term").select(
+        "tag", "term", "n", "rank", "related_term", "similarity")
 
 
 def answers_by_question_tone(spark: SparkSession, folder: str) -> DataFrame:

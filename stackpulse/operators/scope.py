@@ -152,3 +152,16 @@ def thread_tag_counts(tags: DataFrame, allowed=ALLOWED_TAGS) -> DataFrame:
         F.count(F.when(F.col("tag") == t, 1)).alias(f"_n{i}") for i, t in enumerate(allowed)])
     entries = F.array(*[F.struct(F.lit(t).alias("tag"), F.col(f"_n{i}").alias("n")) for i, t in enumerate(allowed)])
     return counts.select("id", F.filter(entries, lambda e: e["n"] > 0).alias("tag_counts"))
+
+
+def listed_tag_counts(posts: DataFrame, allowed=ALLOWED_TAGS) -> DataFrame:
+    """Allowed tags of each post in a table that keeps a question's tags as a list: id, tag_counts.
+
+    An answer has the tags of its question.  A tag counts once however often it is listed.
+    """
+    listed = F.array_intersect(F.coalesce("tags", F.array().cast("array<string>")), F.array(*map(F.lit, allowed)))
+    questions = posts.where("parent_id is null").select("id", listed.alias("_t")).where(F.size("_t") > 0)
+    answers = posts.select(F.col("id").alias("_a"), "parent_id").join(
+        questions.withColumnRenamed("id", "parent_id"), "parent_id").select(F.col("_a").alias("id"), "_t")
+    return questions.unionByName(answers).select("id", F.transform(
+        "_t", lambda t: F.struct(t.alias("tag"), F.lit(1).cast("long").alias("n"))).alias("tag_counts"))

@@ -218,3 +218,10 @@ def tag_corpus(question_tag_texts: DataFrame, shard_width: int = SHARD_WIDTH) ->
                     F.array_sort(F.collect_list(F.struct("id", "clean_body"))).alias("_rows")))
     return grouped.select("tag", "shard", "posts",
                           F.array_join(F.transform("_rows", lambda r: r["clean_body"]), " ").alias("text"))
+
+
+def most_frequent(grams: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent words of each tag, as written: tag, term, n; ties to the smaller term."""
+    order = Window.partitionBy("tag").orderBy(F.desc("n"), "term")
+    return (raw_term_counts(grams).withColumn("_rank", F.row_number().over(order))
+            .where(F.col("_rank") <= k).select("tag", "term", F.col("n").cast("long").alias("n")))

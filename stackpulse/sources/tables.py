@@ -34,6 +34,18 @@ TAGS_SCHEMA = T.StructType([
     T.StructField("tag", T.StringType()),
 ])
 
+# Questions and answers in one table; a question has no parent_id, an answer no tags.
+POSTS_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("parent_id", T.LongType()),
+    T.StructField("owner_user_id", T.LongType()),
+    T.StructField("creation_date", T.TimestampType()),
+    T.StructField("score", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("body", T.StringType()),
+    T.StructField("tags", T.ArrayType(T.StringType())),
+])
+
 LEXICON_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()),
     T.StructField("valence", T.DoubleType()),
@@ -47,6 +59,7 @@ SCHEMAS = {
     "questions": QUESTIONS_SCHEMA,
     "answers": ANSWERS_SCHEMA,
     "tags": TAGS_SCHEMA,
+    "posts": POSTS_SCHEMA,
     "lexicon": LEXICON_SCHEMA,
     "stop_terms": STOP_TERMS_SCHEMA,
 }

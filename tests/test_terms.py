@@ -127,3 +127,22 @@ def test_unicode_words_are_whole(grams):
     toks, _ = grams
     words = {r.term for r in toks.collect()}
     assert {"café", "naïve", "ｆｕｌｌ", "résumé", "x_y"} <= words
+
+
+def test_characteristic_terms_match_direct_count(grams):
+    _, g = grams
+    counts, _ = direct_counts()
+    total, spread = Counter(), Counter(term for _, term in counts)
+    for (tag, _), n in counts.items():
+        total[tag] += n
+    for r in terms.tag_tfidf_terms(g, k=1000).collect():
+        n = counts.pop((r.tag, r.term))
+        assert r.n == n and r.tfidf == pytest.approx(n / total[r.tag] * math.log(len(total) / spread[r.term]))
+    assert not counts
+
+
+def test_corpus_shards_join_texts_in_order(spark):
+    rows = [(12, "c", "last"), (3, "c", "one"), (9, "c", "two"), (3, "c", "one"), (10, "java", ""), (11, "java", "x")]
+    got = terms.tag_corpus(spark.createDataFrame(rows, "id long, tag string, clean_body string"), shard_width=10)
+    assert sorted(map(tuple, got.collect())) == [
+        ("c", 0, 3, "one one two"), ("c", 1, 1, "last"), ("java", 1, 2, " x")]
