@@ -55,7 +55,8 @@ Span = tuple[str, int, int]
 
 
 def random_windows(run: str) -> Iterator[tuple[int, int]]:
-    """Stretches of a run whose windows of 20 characters reach the limit of their class."""
+    """Stretches of a run whose windows of 20 characters reach the limit of any class, joined where they meet."""
+    spans: list[list[int]] = []
     for kind, limit in CLASSES:
         found: list[list[int]] = []
         for part in kind.finditer(run):
@@ -75,9 +76,14 @@ def random_windows(run: str) -> Iterator[tuple[int, int]]:
                         weight -= _WEIGHT[counts[char]]
                         counts[char] += step
                         weight += _WEIGHT[counts[char]]
-        if found:
-            yield from map(tuple, found)
-            return
+        spans += found
+    joined: list[list[int]] = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end])
+    yield from map(tuple, joined)
 
 
 def find_secrets(text: str) -> list[Span]:
