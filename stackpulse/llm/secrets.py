@@ -1,8 +1,8 @@
 """Secrets in texts: known forms, and strings that look random.
 
 Known forms are values assigned to names such as ``password`` (kind assign),
-access key ids (access) and long hexadecimal numbers (hex).  Any other run of
-key characters is searched with a sliding window: if the Shannon entropy of the
+access key ids (access) and long hexadecimal numbers (hex).  Any run of key
+characters outside them is searched with a sliding window: if the Shannon entropy of the
 characters in a window reaches the limit of its character class, the window is
 part of a secret (kind entropy).  Moving the window by one character changes
 two counts, so a run is scanned in time linear in its length.  Strings that the
@@ -91,14 +91,18 @@ def find_secrets(text: str) -> list[Span]:
     spans = [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[1]) >= MIN_ASSIGNED]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     spans += [("hex", *m.span()) for m in HEX.finditer(text) if len(m[0]) >= MIN_HEX]
-    known = list(spans)
-    for run in KEY_RUN.finditer(text):
+    # What stands beside a known form is judged without it.
+    parts, at = [], 0
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if end > at:
+            parts += [text[at:start], " " * (end - max(start, at))]
+            at = end
+    rest = "".join([*parts, text[at:]])
+    for run in KEY_RUN.finditer(rest):
         if ALLOWED.fullmatch(run[0]):
             continue
         for start, end in random_windows(run[0]):
-            start, end = start + run.start(), end + run.start()
-            if not any(a < end and start < b for _, a, b in known):
-                spans.append(("entropy", start, end))
+            spans.append(("entropy", start + run.start(), end + run.start()))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
