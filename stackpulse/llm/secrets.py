@@ -5,8 +5,9 @@ access key ids (access) and long hexadecimal numbers (hex).  Any run of key
 characters outside them is searched with a sliding window: if the Shannon entropy of the
 characters in a window reaches the limit of its character class, the window is
 part of a secret (kind entropy).  Moving the window by one character changes
-two counts, so a run is scanned in time linear in its length.  Strings that the
-allow-list matches are no secrets; it doesn't apply to the known forms.
+two counts, so a run is scanned in time linear in its length.  Parts of a
+run that the allow-list matches are no secrets, but what stands beside them may
+be; the list doesn't apply to the known forms.
 """
 
 from __future__ import annotations
@@ -41,10 +42,15 @@ CLASSES = (
     (re.compile(r"(?=[a-f]*[0-9])[0-9a-f]+|(?=[A-F]*[0-9])[0-9A-F]+"), 3.0),
     (re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_=-]+"), 3.8),
 )
-# Harmless strings: UUIDs, file digests with their algorithm's name, and
+# Harmless parts of a run: UUIDs, file digests with their algorithm's name (in
+# base 64 a digest may hold slashes, so its length tells where it ends), and
 # placeholders that say so.
-ALLOWED = re.compile(
-    r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?:sha(?:1|256|384|512)|md5)[-=_].*|.*example.*")
+ALLOWED = re.compile(r"""(?xi) (?<![a-z0-9+]) (?:
+    [0-9a-f]{8} (?:-[0-9a-f]{4}){3} -[0-9a-f]{12} (?![a-z0-9+])
+    | (?: md5[-=_][a-z0-9+/]{22}== | sha1[-=_][a-z0-9+/]{27}= | sha256[-=_][a-z0-9+/]{43}=
+        | sha384[-=_][a-z0-9+/]{64} | sha512[-=_][a-z0-9+/]{86}== ) (?![a-z0-9+])
+    | (?:sha(?:1|256|384|512)|md5) [-=_] [a-z0-9+]+
+    | [a-z0-9+]*example[a-z0-9+]* )""")
 REDACTED = "[REDACTED]"
 
 _KEY_CHAR = np.zeros(256, bool)
@@ -97,10 +103,8 @@ def find_secrets(text: str) -> list[Span]:
         if end > at:
             parts += [text[at:start], " " * (end - max(start, at))]
             at = end
-    rest = "".join([*parts, text[at:]])
+    rest = ALLOWED.sub(lambda m: " " * len(m[0]), "".join([*parts, text[at:]]))
     for run in KEY_RUN.finditer(rest):
-        if ALLOWED.fullmatch(run[0]):
-            continue
         for start, end in random_windows(run[0]):
             spans.append(("entropy", start + run.start(), end + run.start()))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
