@@ -37,10 +37,12 @@ WINDOW = 20
 KEY_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Character classes from narrow to wide, with the bits per character that a
 # window of theirs must reach.  A random window of 20 has about 3.4 bits in
-# hexadecimal digits and 4.1 in letters and digits; words have under 3.7.
+# hexadecimal digits and 4.1 in letters and digits; words have under 3.7.  Names
+# of joined words have up to 4, but seldom a small letter alone between capitals.
 CLASSES = (
     (re.compile(r"(?=[a-f]*[0-9])[0-9a-f]+|(?=[A-F]*[0-9])[0-9A-F]+"), 3.0),
     (re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_=-]+"), 3.8),
+    (re.compile(r"(?<![A-Za-z])(?=[A-Za-z]*[A-Z][a-z][A-Z])[A-Za-z]+"), 3.8),
 )
 # Harmless parts of a run: UUIDs, file digests with their algorithm's name (in
 # base 64 a digest may hold slashes, so its length tells where it ends), and
