@@ -29,9 +29,11 @@ from stackpulse.llm.words import find_words, mix, text_blocks
 BEGIN, END = np.uint64(0x1B873593CC9E2D51), np.uint64(0xE6546B6485EBCA77)
 # Tokens that a task adds up, or scores, at a time.
 STRETCH_TOKENS = 1 << 20
-PAIR_COLUMNS = (("key", "<u8"), ("count", "<u4"))
+# One stretch can't count to 2 ** 32, but the whole corpus can.
+PART_COLUMNS = (("key", "<u8"), ("count", "<u4"))
+PAIR_COLUMNS = (("key", "<u8"), ("count", "<i8"))
 STATS = ("count", "before", "after", "once", "twice", "more")
-WORD_COLUMNS = (("key", "<u8"), *((name, "<u4") for name in STATS))
+WORD_COLUMNS = (("key", "<u8"), *((name, "<i8") for name in STATS))
 _HALF = np.uint64(32)
 
 
@@ -97,8 +99,8 @@ def _added(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    sums = [np.add.reduceat(v[order].astype(np.int64), starts) if len(keys) else v for v in values]
-    return [keys[starts], *(np.minimum(s, 0xFFFFFFFF).astype("<u4") for s in sums)]
+    return [keys[starts], *(np.add.reduceat(v[order].astype("<i8"), starts) if len(keys) else v.astype("<i8")
+                            for v in values)]
 
 
 def _count(kind: str, shards: int) -> Callable:
@@ -108,12 +110,12 @@ def _count(kind: str, shards: int) -> Callable:
             for _, tokens, before, _ in _tokens(batch.column("text")):
                 keys = tokens if kind == "word" else _pair_keys(before, tokens)
                 distinct, counts = np.unique(keys, return_counts=True)
-                yield _sliced(kind, [distinct, counts.astype("<u4")], shards)
+                yield _sliced(kind, [distinct, counts.astype("<i8" if kind == "word" else "<u4")], shards)
     return counted
 
 
 def _merge_pairs(table: pa.Table) -> pa.Table:
-    parts = [_unpacked(x, PAIR_COLUMNS) for x in table.column("data").to_pylist()]
+    parts = [_unpacked(x, PART_COLUMNS) for x in table.column("data").to_pylist()]
     merged = _added(*map(np.concatenate, zip(*parts)))
     return pa.table({"shard": table.column("shard")[:1].cast(pa.int32()),
                      "data": pa.array([b"".join(c.tobytes() for c in merged)], pa.binary())})
@@ -141,7 +143,7 @@ def _merge_words(table: pa.Table) -> pa.Table:
     rows = {kind: [] for kind in ("word", "first", "second")}
     for kind, data in zip(table.column("kind").to_pylist(), table.column("data").to_pylist()):
         width = 4 if kind == "first" else 1
-        rows[kind].append(_unpacked(data, (("key", "<u8"), *(("", "<u4") for _ in range(width)))))
+        rows[kind].append(_unpacked(data, (("key", "<u8"), *(("", "<i8") for _ in range(width)))))
     none = np.zeros(0, np.uint64)
     gather = lambda kind, width: _added(*map(np.concatenate, zip(*rows[kind]))) if rows[kind] else [none] * (width + 1)
     keys, counts = gather("word", 1)
@@ -150,8 +152,8 @@ def _merge_words(table: pa.Table) -> pa.Table:
     missing = np.setdiff1d(np.union1d(first, second), keys >> _HALF << _HALF)
     order = np.argsort(np.concatenate([keys, missing]), kind="stable")
     keys = np.concatenate([keys, missing])[order]
-    columns = {name: np.zeros(len(keys), "<u4") for name in STATS}
-    columns["count"] = np.concatenate([counts, np.zeros(len(missing), "<u4")]).astype("<u4")[order]
+    columns = {name: np.zeros(len(keys), "<i8") for name in STATS}
+    columns["count"] = np.concatenate([counts, np.zeros(len(missing), "<i8")]).astype("<i8")[order]
     heads = keys >> _HALF << _HALF
     columns["before"][np.searchsorted(heads, second)] = before
     for name, values in (("after", after), ("once", once), ("twice", twice), ("more", more)):
