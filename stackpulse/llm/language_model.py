@@ -7,9 +7,9 @@ into shards by the leading bits of the hash.  Workers map them into memory and
 look up the distinct pairs of a stretch of text in ascending order, so pages
 are read in sequence and never copied to a heap.
 
-A pair's key is a one-to-one scramble of the leading 32 bits of both words'
-hashes.  Keys are therefore spread evenly over shards however frequent a word
-is, and the words can be recovered from them.
+A pair's key is a hash of both words' hashes.  Keys are therefore spread evenly
+over shards however frequent a word is.  The first word's hash is kept beside
+the key; the second one's can be recovered from the two.
 """
 
 from __future__ import annotations
@@ -30,11 +30,11 @@ BEGIN, END = np.uint64(0x1B873593CC9E2D51), np.uint64(0xE6546B6485EBCA77)
 # Tokens that a task adds up, or scores, at a time.
 STRETCH_TOKENS = 1 << 20
 # One stretch can't count to 2 ** 32, but the whole corpus can.
-PART_COLUMNS = (("key", "<u8"), ("count", "<u4"))
-PAIR_COLUMNS = (("key", "<u8"), ("count", "<i8"))
+PART_COLUMNS = (("key", "<u8"), ("first", "<u8"), ("count", "<u4"))
+PAIR_COLUMNS = (("key", "<u8"), ("first", "<u8"), ("count", "<i8"))
 STATS = ("count", "before", "after", "once", "twice", "more")
 WORD_COLUMNS = (("key", "<u8"), *((name, "<i8") for name in STATS))
-_HALF = np.uint64(32)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _unmix(x: np.ndarray) -> np.ndarray:
@@ -46,7 +46,12 @@ def _unmix(x: np.ndarray) -> np.ndarray:
 
 
 def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix((before >> _HALF << _HALF) | (word >> _HALF))
+    return mix(before * _SPREAD ^ word)
+
+
+def _second_words(keys: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The words that _pair_keys made the keys from."""
+    return _unmix(keys) ^ before * _SPREAD
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -108,15 +113,21 @@ def _count(kind: str, shards: int) -> Callable:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, tokens, before, _ in _tokens(batch.column("text")):
-                keys = tokens if kind == "word" else _pair_keys(before, tokens)
-                distinct, counts = np.unique(keys, return_counts=True)
-                yield _sliced(kind, [distinct, counts.astype("<i8" if kind == "word" else "<u4")], shards)
+                if kind == "word":
+                    yield _sliced(kind, list(np.unique(tokens, return_counts=True)), shards)
+                else:
+                    keys, at, counts = np.unique(_pair_keys(before, tokens), return_index=True, return_counts=True)
+                    yield _sliced(kind, [keys, before[at], counts.astype("<u4")], shards)
     return counted
 
 
 def _merge_pairs(table: pa.Table) -> pa.Table:
     parts = [_unpacked(x, PART_COLUMNS) for x in table.column("data").to_pylist()]
-    merged = _added(*map(np.concatenate, zip(*parts)))
+    keys, first, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    merged = keys[starts], first[order[starts]], np.add.reduceat(counts[order], starts, dtype="<i8")
     return pa.table({"shard": table.column("shard")[:1].cast(pa.int32()),
                      "data": pa.array([b"".join(c.tobytes() for c in merged)], pa.binary())})
 
@@ -127,19 +138,15 @@ def _word_parts(pairs: Shards, shards: int) -> Callable:
         for batch in batches:
             for shard in batch.column(0).to_pylist():
                 found = pairs.open(shard)
-                words, count = _unmix(np.array(found["key"])), found["count"]
-                first, second = words >> _HALF << _HALF, words << _HALF
+                first, count = found["first"], found["count"]
+                second = _second_words(found["key"], first)
                 yield _sliced("second", _added(second, np.ones(len(second), np.uint32)), shards)
                 yield _sliced("first", _added(first, count, count == 1, count == 2, count > 2), shards)
     return summed
 
 
 def _merge_words(table: pa.Table) -> pa.Table:
-    """One shard of the word table.
-
-    Pairs know only the leading half of a word's hash; what they say goes to
-    the first word with that half.  The begin of texts gets a row without count.
-    """
+    """One shard of the word table; the begin of texts gets a row without count."""
     rows = {kind: [] for kind in ("word", "first", "second")}
     for kind, data in zip(table.column("kind").to_pylist(), table.column("data").to_pylist()):
         width = 4 if kind == "first" else 1
@@ -149,15 +156,14 @@ def _merge_words(table: pa.Table) -> pa.Table:
     keys, counts = gather("word", 1)
     second, before = gather("second", 1)
     first, after, once, twice, more = gather("first", 4)
-    missing = np.setdiff1d(np.union1d(first, second), keys >> _HALF << _HALF)
+    missing = np.setdiff1d(first, keys)
     order = np.argsort(np.concatenate([keys, missing]), kind="stable")
     keys = np.concatenate([keys, missing])[order]
     columns = {name: np.zeros(len(keys), "<i8") for name in STATS}
     columns["count"] = np.concatenate([counts, np.zeros(len(missing), "<i8")]).astype("<i8")[order]
-    heads = keys >> _HALF << _HALF
-    columns["before"][np.searchsorted(heads, second)] = before
+    columns["before"][np.searchsorted(keys, second)] = before
     for name, values in (("after", after), ("once", once), ("twice", twice), ("more", more)):
-        columns[name][np.searchsorted(heads, first)] = values
+        columns[name][np.searchsorted(keys, first)] = values
     data = b"".join([keys.tobytes(), *(columns[name].tobytes() for name in STATS)])
     return pa.table({"shard": table.column("shard")[:1].cast(pa.int32()), "data": pa.array([data], pa.binary())})
 
@@ -188,7 +194,7 @@ class LanguageModel:
     word_discounts: tuple[float, float, float]
     word_rest: float
 
-    def _find(self, files: list[dict], keys: np.ndarray, names: tuple[str, ...], heads: bool = False) -> list[np.ndarray]:
+    def _find(self, files: list[dict], keys: np.ndarray, names: tuple[str, ...]) -> list[np.ndarray]:
         """Values of ascending distinct keys, 0 where there are none."""
         starts, found = _shard_starts(keys, self.shards), [np.zeros(len(keys), np.float64) for _ in names]
         for shard, file in enumerate(files):
@@ -196,8 +202,7 @@ class LanguageModel:
             if part.start == part.stop or not len(file["key"]):
                 continue
             at = np.minimum(np.searchsorted(file["key"], keys[part]), len(file["key"]) - 1)
-            stored = file["key"][at]
-            same = (stored >> _HALF << _HALF) == keys[part] if heads else stored == keys[part]
+            same = file["key"][at] == keys[part]
             for values, name in zip(found, names):
                 values[part] = np.where(same, file[name][at], 0)
         return found
@@ -209,11 +214,8 @@ class LanguageModel:
         d_pair, d_word = (np.array([0.0, *d, d[-1]]) for d in (self.pair_discounts, self.word_discounts))
 
         def score(tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            distinct, at = np.unique(tokens, return_inverse=True)
-            (count,) = self._find(words, distinct, ("count",))
-            heads, head_at = np.unique(np.concatenate([distinct, [BEGIN]]) >> _HALF << _HALF, return_inverse=True)
-            came, after, once, twice, more = self._find(
-                words, heads, ("before", "after", "once", "twice", "more"), heads=True)
+            distinct, at = np.unique(np.concatenate([[BEGIN], tokens]), return_inverse=True)
+            count, came, after, once, twice, more = self._find(words, distinct, STATS)
             base = ((came - d_word[np.minimum(came, 3).astype(int)]) / max(self.pair_kinds, 1)
                     + self.word_rest / (self.distinct + 1))
             left = np.where(after > 0, (d_pair[1] * once + d_pair[2] * twice + d_pair[3] * more)
@@ -221,10 +223,8 @@ class LanguageModel:
             keys, pair_at = np.unique(_pair_keys(before, tokens), return_inverse=True)
             (seen,) = self._find(pairs, keys, ("count",))
             seen = (seen - d_pair[np.minimum(seen, 3).astype(int)])[pair_at]
-            previous = np.concatenate([[0], at[:-1]])
-            previous[before == BEGIN] = len(distinct)
-            context = head_at[previous]
-            return count[at], np.log10(seen / np.maximum(after[context], 1) + left[context] * base[head_at[at]])
+            context, at = np.where(before == BEGIN, at[0], at[:-1]), at[1:]
+            return count[at], np.log10(seen / np.maximum(after[context], 1) + left[context] * base[at])
         return score
 
 
