@@ -1,16 +1,15 @@
 """Words of whole Arrow text columns as 64-bit hashes, found by numpy.
 
-A word is a run of bytes other than space, tab and the line breaks
-``\\x0A-\\x0D``; no word crosses from one text to the next.  The hash of every
-word in a block comes from one running sum: with ``C`` the prefix sums of
-``byte * R**position`` modulo 2**64, the bytes of a span weigh
-``(C[end] - C[start]) * R**-start`` wherever the span lies.  So a task reads
-its texts a few hundred kilobytes at a time and never builds a Python string
-for each word.
+By default a word is a run of bytes other than space, tab and the line breaks
+``\\x0A-\\x0D``; no word crosses from one text to the next.  Words are hashed
+eight bytes at a time, all words of a block at once, and scrambled after each
+step, so that no pattern of letters cancels out.  A task reads its texts a few
+hundred kilobytes at a time and never builds a Python string for each word.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,14 +19,15 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 18
 
-_R = 0x9E3779B97F4A7C15
-_R_INVERSE = pow(_R, -1, 1 << 64)
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_AS_IS = np.arange(1, 257, dtype=np.uint64)
-_LOWERED = _AS_IS.copy()
-_LOWERED[65:91] += np.uint64(32)
-_powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+# Words of more bytes than this are hashed one by one.
+LONG_WORD = 64
+
+NOT_SPACE = np.ones(256, bool)
+NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
+_LOWERED = np.arange(256, dtype=np.uint8)
+_LOWERED[65:91] += np.uint8(32)
+# The first n bytes of a 64-bit integer in memory.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -40,19 +40,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """R**i and R**-i for i < n, kept between calls."""
-    global _powers
-    if len(_powers[0]) < n:
-        tables = []
-        for base in (_R, _R_INVERSE):
-            table = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
-            table[0] = 1
-            tables.append(np.multiply.accumulate(table))
-        _powers = (tables[0], tables[1])
-    return _powers
-
-
 @dataclass(frozen=True)
 class TextBlock:
     """Some consecutive rows of a text column: their UTF-8 bytes end to end."""
@@ -89,12 +76,25 @@ class Spans:
     """Hashes of any byte spans of one block."""
 
     def __init__(self, data: np.ndarray, lower: bool):
-        up, self._down = _power_tables(len(data) + 1)
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((_LOWERED if lower else _AS_IS)[data] * up[:len(data)], out=self._sums[1:])
+        self._bytes = np.zeros(len(data) + 8, np.uint8)
+        self._bytes[:len(data)] = _LOWERED[data] if lower else data
+        # The eight bytes that start at each place.
+        self._eight = np.ndarray(len(data) + 1, "<u8", self._bytes, strides=(1,))
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
+        left = ends - starts
+        found = mix(left.astype(np.uint64))
+        live = slice(None)
+        for at in range(0, LONG_WORD, 8):
+            piece = self._eight[starts[live] + at] & _FIRST_BYTES[np.minimum(left[live] - at, 8)]
+            found[live] = mix(found[live] ^ piece)
+            live = np.flatnonzero(left > at + 8)
+            if not len(live):
+                return found
+        for k in live:
+            digest = hashlib.blake2b(self._bytes[starts[k]:ends[k]].tobytes(), digest_size=8).digest()
+            found[k] = int.from_bytes(digest, "little")
+        return found
 
 
 @dataclass(frozen=True)
@@ -121,9 +121,12 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts())
 
 
-def find_words(block: TextBlock, lower: bool) -> Words:
-    """Words of a block; ``lower`` makes their hashes ignore the case of A-Z."""
-    inside = ~_SPACE[block.data]
+def find_words(block: TextBlock, lower: bool, members: np.ndarray = NOT_SPACE) -> Words:
+    """Words of a block; ``lower`` makes their hashes ignore the case of A-Z.
+
+    ``members`` tells for each byte whether words hold it.
+    """
+    inside = members[block.data]
     cut = np.zeros(len(inside) + 1, bool)
     cut[block.offsets] = True
     before = np.zeros(len(inside), bool)
