@@ -10,26 +10,37 @@ Everything runs inside the JVM as built-in string and higher-order functions.
 Splitting, rather than matching a repeated group of tags, keeps the regular
 expression's stack depth constant, so a body of 20,000 consecutive tags is
 as safe as a short one.
+
+No part of the scan looks in vain for an end that isn't there, so its time
+grows with the length of the body: comments, scripts and styles are opened only
+where one of their ends still follows, and what comes after the last '>' of the
+body is text.  Such openings are marked with U+FFFF, a code point that is never
+a character and that Unicode leaves to programs for uses like this one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Comments, script and style elements with their content, then a tag: '<'
-# and a letter, '/', '!' or '?', up to the next '>' outside quotes.  The last
-# alternative takes a tag with an unbalanced quote up to its first '>'.
+MARK = "\uffff"
+# What opens a region without tags, after its '<', and how the region ends.
+REGIONS = (("!--", "-->"), (r"script\b", r"</script\s*+>"), (r"style\b", r"</style\s*+>"))
+
+# A marked region up to its end, then a tag: '<' and a letter, '/', '!' or '?',
+# up to the next '>' outside quotes.  The last alternative takes a tag with an
+# unbalanced quote up to its first '>'.
 MARKUP = (
-    r"(?is)<!--.*?-->"
-    r"|<script\b.*?</script\s*>"
-    r"|<style\b.*?</style\s*>"
-    r"""|<[a-z!/?](?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
-    r"|<[a-z!/?][^>]*>"
+    "(?is)" + "|".join(f"<{MARK}{opens}.*?{ends}" for opens, ends in REGIONS)
+    + r"""|<[a-z!/?](?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+    + r"|<[a-z!/?][^>]*>"
 )
 
-# White space at either end of a piece, Unicode spaces included.
-EDGE_SPACE = r"^[\s\p{Z}\x0B\x1C-\x1F\x85]+|[\s\p{Z}\x0B\x1C-\x1F\x85]+\z"
+# White space that is trimmed from the ends of a piece: controls and Unicode spaces.
+EDGE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
+              "\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 # Named references that are decoded, with their characters.
 NAMED_ENTITIES = {
@@ -86,9 +97,32 @@ def decode_entities(text: Column) -> Column:
     )
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _mark_openings(body: Column, opens: str, ends: str) -> Column:
+    """Mark each opening of one kind that one of its ends follows."""
+    return _with(body, lambda b: _with(F.regexp_extract(b, f"(?is)^(.*){ends}", 1), lambda head: F.concat(
+        F.regexp_replace(head, f"(?i)<(?={opens})", f"<{MARK}"), F.substring(b, F.length(head) + 1, F.length(b)))))
+
+
 def html_to_text(body: Column | str) -> Column:
     """Visible text of an HTML body; null gives ''."""
-    body = F.col(body) if isinstance(body, str) else body
-    pieces = F.split(F.coalesce(body, F.lit("")), MARKUP, -1)
-    cleaned = F.transform(pieces, lambda p: F.regexp_replace(decode_entities(p), EDGE_SPACE, ""))
+    body = F.coalesce(F.col(body) if isinstance(body, str) else body, F.lit(""))
+    marked = body
+    for opens, ends in REGIONS:
+        marked = _mark_openings(marked, opens, ends)
+    marked = F.when(body.rlike("<(?:!--|[sS][cCtT])"), marked).otherwise(body)
+
+    def split_head(text: Column) -> Column:
+        tail = F.substring_index(text, ">", -1)
+        head = F.left(text, F.length(text) - F.length(tail))
+        return _with(F.split(head, MARKUP, -1), lambda found: F.concat(
+            F.slice(found, 1, F.size(found) - 1), F.array(F.concat(F.element_at(found, -1), tail))))
+
+    pieces = _with(marked, lambda text: F.when(F.substring_index(text, ">", -1).contains("<"), split_head(text))
+                   .otherwise(F.split(text, MARKUP, -1)))
+    cleaned = F.transform(pieces, lambda p: F.btrim(decode_entities(p), F.lit(EDGE_SPACE)))
     return F.array_join(F.filter(cleaned, lambda p: p != ""), " ")

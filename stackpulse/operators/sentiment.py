@@ -33,13 +33,12 @@ from stackpulse.constants import (
     DISTANCE_SCALES, EXCLAMATION_INCREMENT, EXCLAMATION_MAX, LEXICON_OVERRIDES, NEGATE_WORDS,
     NEGATION_SCALAR, NORMALIZE_ALPHA, QUESTION_INCREMENT, QUESTION_MANY,
 )
+from stackpulse.functions.html import EDGE_SPACE
 from stackpulse.session import BROADCAST_ROW_LIMIT
 from stackpulse.sources.tables import LEXICON_SCHEMA
 
 # Characters Python's str.split() treats as white space.
 WHITE_SPACE = r"[\s\p{Z}\x1C-\x1F\x85]+"
-# White space at either end of a text.
-EDGE_SPACE = r"^[\s\p{Z}\x1C-\x1F\x85]+|[\s\p{Z}\x1C-\x1F\x85]+\z"
 
 
 def lexicon_merge(lexicon: DataFrame, overrides: Mapping[str, float] = LEXICON_OVERRIDES) -> DataFrame:
@@ -124,7 +123,7 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
         lexical_modifiers = F.broadcast(lexical_modifiers)
 
     body = F.coalesce(F.col(text), F.lit(""))
-    words = F.split(F.regexp_replace(body, EDGE_SPACE, ""), WHITE_SPACE, -1)
+    words = F.split(F.btrim(body, F.lit(EDGE_SPACE)), WHITE_SPACE, -1)
     content = [*[F.col(c).isNull() for c in keep], *keep, body]
     prepared = posts.select(
         F.struct(F.xxhash64(*content).alias("a"), F.xxhash64(F.lit(1), *content).alias("b")).alias("_row"), *keep,

@@ -2,6 +2,7 @@
 
 import math
 import string
+import time
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -36,6 +37,56 @@ def test_html_cases(spark):
     assert [got[i] for i in range(len(HTML_CASES))] == [e for _, e in HTML_CASES]
 
 
+MILLION = 1_000_000
+# Bodies whose openings never end, or whose spaces and ends mislead a scan that looks ahead.
+LONG_BODIES = [
+    ("<p" * (MILLION // 2), "<p" * (MILLION // 2)),
+    ("<!--" * (MILLION // 4), "<!--" * (MILLION // 4)),
+    ("<!-- x>" * (MILLION // 7), ""),
+    ("<script>a" * (MILLION // 9), " ".join("a" * (MILLION // 9))),
+    ("<style " * (MILLION // 7) + ">b", "b"),
+    ("a" + " " * MILLION + "b", "a" + " " * MILLION + "b"),
+    ("</script " * (MILLION // 9) + "<script>", ""),
+    ("&" * MILLION, "&" * MILLION),
+    ("x<!--" + "y" * MILLION + "--><!-- z", "x <!-- z"),
+]
+
+
+def test_long_bodies_take_time_by_their_length(spark):
+    spark.createDataFrame([("<p>a</p>",)], "body string").select(html_to_text("body")).collect()
+    for body, text in LONG_BODIES:
+        df = spark.createDataFrame([(body,)], "body string").select(html_to_text("body").alias("t"))
+        start = time.monotonic()
+        assert df.first().t == text, body[:20]
+        assert time.monotonic() - start < 5, body[:20]
+
+
+def test_long_runs_of_spaces_are_scored_in_time_by_their_length(spark):
+    df = spark.createDataFrame([("fast" + " " * MILLION + "fast",)], "clean_body string")
+    scored = score_text(df, default_lexicon(spark))
+    start = time.monotonic()
+    assert scored.first().sentiment > 0.3
+    assert time.monotonic() - start < 10
+
+
+REGIONS = [
+    ("a<!-- b <!--> c --> d", "a c --> d"),
+    ("a<!-- b <!--> c <!--> d", "a c d"),
+    ("a<script>if (x < '<!--') y</script >b<!-- c -->d", "a b d"),
+    ("a<SCRIPT>b</Script>c<script>d", "a c d"),
+    ("a<scripts>b</scripts>c</script>", "a b c"),
+    ("<style>p > a</style><style>b", "b"),
+    ('<a title="<!-- x">y</a><!-- z -->w', "y w"),
+    ("a > b <i", "a > b <i"),
+]
+
+
+def test_comments_and_scripts_end_where_they_should(spark):
+    df = spark.createDataFrame(list(enumerate(b for b, _ in REGIONS)), "i int, body string")
+    got = {r.i: r.t for r in df.select("i", html_to_text("body").alias("t")).collect()}
+    assert [got[i] for i in range(len(REGIONS))] == [t for _, t in REGIONS]
+
+
 PHRASES = [
     ("plain words", 0.0), ("bug", -0.4588), ("fast", 0.3612), ("powerful", 0.5423), ("bug error", -0.6705),
     ("efficient powerful", 0.7579), ("not fast", -0.2755), ("very fast", 0.4201), ("fast!", 0.4199),
