@@ -3,9 +3,8 @@
 CSV is the exchange format of the raw dumps.  Readers never infer types: each
 table has a fixed schema, and a value that does not parse for its column
 becomes null (only that field).  Quoted fields may hold commas, doubled
-quotes and newlines, so files are read in multi-line mode; such a file
-cannot be split, so each file is read by one task, and a large dump should
-be delivered as many files (the writer produces one per partition).
+quotes and newlines; a large file is still read by many tasks (see
+``records``).
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stackpulse.sources.files import children, exists
+from stackpulse.sources.records import read_records
 from stackpulse.sources.tables import SCHEMAS
 
 POST_TABLES = ("questions", "answers", "tags")
@@ -66,20 +66,18 @@ def read_csv_table(spark: SparkSession, path: str, name: str, encoding: str = "U
 
     Columns are found by their header names in any order and spelling of the
     case; one that the file lacks is null, and others are ignored.  Times
-    without an offset are UTC.
+    without an offset are UTC.  Files in an encoding that doesn't write line
+    breaks and quotes as ASCII does, such as UTF-16, are read by one task each.
     """
-    raw = (spark.read
-           .option("header", True)
-           .option("multiLine", True)
-           .option("quote", '"')
-           .option("escape", '"')
-           .option("encoding", encoding)
-           .option("nullValue", null_value)
-           .option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False)
-           .option("mode", "PERMISSIVE")
-           .option("emptyValue", EMPTY_MARK)
-           .csv(path))
+    options = {"quote": '"', "escape": '"', "encoding": encoding, "nullValue": null_value, "emptyValue": EMPTY_MARK,
+               "multiLine": "true", "mode": "PERMISSIVE",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    raw = spark.read.options(header="true", **options).csv(path)
+    if '"\n'.encode(encoding) == b'"\n' and raw.columns:
+        record = F.col("record").cast("string") if encoding.upper() in ("UTF-8", "UTF8") else F.decode("record", encoding)
+        fields = ", ".join(f"c{k} string" for k in range(len(raw.columns)))
+        parsed = read_records(spark, path).select(F.from_csv(record, fields, options).alias("fields"))
+        raw = parsed.select("fields.*").toDF(*raw.columns)
     found = {_plain(column): column for column in raw.columns}
     return raw.select(*[
         (_typed(F.col(f"`{found[_plain(f.name)]}`"), f.dataType) if _plain(f.name) in found
