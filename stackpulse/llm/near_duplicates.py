@@ -198,17 +198,17 @@ def _links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
              .where("low < high").select("band"))
     rest = (labelled.join(mixed, "band", "left_semi")
             .join(nodes.select("node", "n_shingles", "bands", "sketch"), "node").join(sets, "node"))
-    columns = ("node", "part", "n_shingles", "bands", "sketch")
-    a = rest.select("band", *(F.col(c).alias(f"{c}_a") for c in columns), F.col("shingles").alias("set_a"))
-    b = rest.select(F.col("band").alias("band_b"), *(F.col(c).alias(f"{c}_b") for c in columns),
-                    F.col("shingles").alias("set_b"))
+    # Both sides are made the same way, so Spark shuffles them once.
+    columns = {"band": "band", "node": "node", "part": "part", "n_shingles": "n_shingles", "bands": "bands",
+               "sketch": "sketch", "shingles": "set"}
+    a, b = (rest.select(*(F.col(c).alias(f"{name}_{side}") for c, name in columns.items())) for side in "ab")
     # The cheap tests come first; only pairs that pass them are compared in
     # full, once each, and only links leave the join.
-    more = a.join(b, (F.col("band") == F.col("band_b")) & (F.col("node_a") < F.col("node_b"))
+    more = a.join(b, (F.col("band_a") == F.col("band_b")) & (F.col("node_a") < F.col("node_b"))
                   & (F.col("part_a") != F.col("part_b"))
                   & (100 * F.least("n_shingles_a", "n_shingles_b") >= PERCENT * F.greatest("n_shingles_a", "n_shingles_b"))
                   & (_sketches_differ("sketch_a", "sketch_b") <= SKETCH_DIFFERENCES)
-                  & (F.array_intersect("bands_a", "bands_b")[0] == F.col("band")) & _similar())
+                  & (F.array_intersect("bands_a", "bands_b")[0] == F.col("band_a")) & _similar())
     return links.unionByName(more.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
 
 
@@ -250,13 +250,17 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Blank texts are no copies of one another and all stay.  Of rows that repeat
     both the id and the text of the one that is kept, one stays.
     """
-    found = near_duplicates(docs, id_col, text_col).where("kept")
-    keep = found.groupBy("row_key").agg(F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("n_shingles"))
+    with tables.temporary(docs.sparkSession):
+        found = near_duplicates(docs, id_col, text_col).where("kept")
+        keep = tables.stored(found.groupBy("row_key").agg(
+            ((F.count(F.lit(1)) > 1) & (F.max("n_shingles") > 0)).alias("repeated")), "near-kept", lasting=True)
     rows, column = tables.numbered(docs)
-    rows = rows.withColumn("row_key", row_key(column[id_col], column[text_col])).join(keep, "row_key")
-    repeated = (F.col("copies") > 1) & (F.col("n_shingles") > 0)
-    return (rows.where(~repeated).unionByName(rows.where(repeated).dropDuplicates(["row_key"]))
-            .select(*column.values()).toDF(*docs.columns))
+    rows = rows.withColumn("row_key", row_key(column[id_col], column[text_col]))
+    once = rows.join(keep.where("not repeated"), "row_key", "left_semi")
+    repeated = keep.where("repeated")
+    if not repeated.isEmpty():
+        once = once.unionByName(rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return once.select(*column.values()).toDF(*docs.columns)
 
 
 def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

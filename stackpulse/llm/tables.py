@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stackpulse.session import new_output_dir
+from stackpulse.sources.files import delete
+
+# Folders written by ``stored`` inside each open block of ``temporary``.
+_temporary: list[list[str]] = []
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,13 +22,28 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that are stored inside this block, except lasting ones, when it ends."""
+    paths: list[str] = []
+    _temporary.append(paths)
+    try:
+        yield
+    finally:
+        _temporary.remove(paths)
+        for path in paths:
+            delete(spark, path)
+
+
+def stored(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` to a new folder of the shared storage and read it back.
 
     This cuts the lineage: what reads the table later doesn't repeat the work
     behind it, and a lost executor loses none of it.
     """
     path = new_output_dir(df.sparkSession, name)
+    if _temporary and not lasting:
+        _temporary[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
