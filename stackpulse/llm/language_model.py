@@ -1,15 +1,15 @@
 """An interpolated modified Kneser-Ney model of word pairs, and texts scored by it.
 
 Tokens are the words of a text with A-Z in lower case, then one end.  Spark
-counts all pairs of neighbours; tasks add up what they hold before anything is
-shuffled.  The model is a set of sorted hash arrays in the shared folder, cut
-into shards by the leading bits of the hash.  Workers map them into memory and
-look up the distinct pairs of a stretch of text in ascending order, so pages
-are read in sequence and never copied to a heap.
-
-A pair's key is a hash of both words' hashes.  Keys are therefore spread evenly
-over shards however frequent a word is.  The first word's hash is kept beside
-the key; the second one's can be recovered from the two.
+counts them first, then all pairs of neighbours; tasks add up what they hold
+before anything is shuffled.  The model is a set of sorted hash arrays in the
+shared folder, cut into shards by the leading bits of the hash.  Workers map
+them into memory and look up the distinct words and pairs of a stretch of text
+in ascending order, so pages are read in sequence and never copied to a heap.
+
+A word's rank is its place in the word table.  A pair's key holds both ranks,
+scrambled one to one: keys are spread evenly over shards however frequent a
+word is, no two pairs share one, and both words can be read from it.
 """
 
 from __future__ import annotations
@@ -30,11 +30,10 @@ BEGIN, END = np.uint64(0x1B873593CC9E2D51), np.uint64(0xE6546B6485EBCA77)
 # Tokens that a task adds up, or scores, at a time.
 STRETCH_TOKENS = 1 << 20
 # One stretch can't count to 2 ** 32, but the whole corpus can.
-PART_COLUMNS = (("key", "<u8"), ("first", "<u8"), ("count", "<u4"))
-PAIR_COLUMNS = (("key", "<u8"), ("first", "<u8"), ("count", "<i8"))
-STATS = ("count", "before", "after", "once", "twice", "more")
-WORD_COLUMNS = (("key", "<u8"), *((name, "<i8") for name in STATS))
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+PART_COLUMNS = (("key", "<u8"), ("count", "<u4"))
+COUNT_COLUMNS = (("key", "<u8"), ("count", "<i8"))
+STATS = ("before", "after", "once", "twice", "more")
+STAT_COLUMNS = tuple((name, "<i8") for name in STATS)
 
 
 def _unmix(x: np.ndarray) -> np.ndarray:
@@ -46,12 +45,8 @@ def _unmix(x: np.ndarray) -> np.ndarray:
 
 
 def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(before * _SPREAD ^ word)
-
-
-def _second_words(keys: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """The words that _pair_keys made the keys from."""
-    return _unmix(keys) ^ before * _SPREAD
+    """Keys of pairs of ranks."""
+    return mix(before << np.uint64(32) | word)
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -81,9 +76,8 @@ def _shard_starts(keys: np.ndarray, shards: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, edges), len(keys))
 
 
-def _sliced(kind: str, columns: list[np.ndarray], shards: int) -> pa.RecordBatch:
-    """One row for each shard that has some of the ascending keys in the first column."""
-    starts = _shard_starts(columns[0], shards)
+def _sliced(kind: str, columns: list[np.ndarray], starts: np.ndarray) -> pa.RecordBatch:
+    """One row for each shard that has some of the rows; ``starts`` are where the shards begin."""
     used = np.flatnonzero(np.diff(starts))
     rows = [b"".join(c[starts[s]:starts[s + 1]].tobytes() for c in columns) for s in used]
     return pa.RecordBatch.from_arrays([pa.array([kind] * len(used), pa.string()), pa.array(used.astype(np.int32)),
@@ -108,64 +102,103 @@ def _added(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
                             for v in values)]
 
 
-def _count(kind: str, shards: int) -> Callable:
-    """(text) to the counts of words or of pairs, by shard."""
+@dataclass(frozen=True)
+class WordTable:
+    """Every counted token by its hash; shard s holds the ranks from offsets[s] to offsets[s + 1]."""
+
+    files: Shards
+    offsets: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return int(self.offsets[-1])
+
+    def opened(self) -> Callable:
+        """A function from ascending distinct hashes to ranks and counts; size + 1 and 0 for unknown tokens.
+
+        The rank ``size`` stands for the begin of texts.
+        """
+        shards = len(self.offsets) - 1
+        files = [self.files.open(s) for s in range(shards)]
+
+        def find(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            starts = _shard_starts(keys, shards)
+            ranks, counts = np.full(len(keys), self.size + 1, np.uint64), np.zeros(len(keys), np.int64)
+            for shard, file in enumerate(files):
+                part = slice(starts[shard], starts[shard + 1])
+                if part.start < part.stop and len(file["key"]):
+                    at = np.minimum(np.searchsorted(file["key"], keys[part]), len(file["key"]) - 1)
+                    same = file["key"][at] == keys[part]
+                    ranks[part] = np.where(same, at + self.offsets[shard], self.size + 1)
+                    counts[part] = np.where(same, file["count"][at], 0)
+            return ranks, counts
+        return find
+
+
+def _count_words(shards: int) -> Callable:
+    """(text) to the counts of its tokens, by shard."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, tokens, _, _ in _tokens(batch.column("text")):
+                keys, counts = np.unique(tokens, return_counts=True)
+                yield _sliced("word", [keys, counts.astype("<u4")], _shard_starts(keys, shards))
+    return counted
+
+
+def _ranked(find: Callable, size: int, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Ranks of tokens and of the tokens before them, and the tokens' counts."""
+    distinct, at = np.unique(tokens, return_inverse=True)
+    ranks, counts = find(distinct)
+    ranks = ranks[at]
+    return ranks, np.where(before == BEGIN, np.uint64(size), np.roll(ranks, 1)), counts[at]
+
+
+def _count_pairs(words: WordTable, shards: int) -> Callable:
+    """(text) to the counts of its pairs of neighbours, by shard."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = words.opened()
         for batch in batches:
             for _, tokens, before, _ in _tokens(batch.column("text")):
-                if kind == "word":
-                    yield _sliced(kind, list(np.unique(tokens, return_counts=True)), shards)
-                else:
-                    keys, at, counts = np.unique(_pair_keys(before, tokens), return_index=True, return_counts=True)
-                    yield _sliced(kind, [keys, before[at], counts.astype("<u4")], shards)
+                ranks, context, _ = _ranked(find, words.size, tokens, before)
+                keys, counts = np.unique(_pair_keys(context, ranks), return_counts=True)
+                yield _sliced("pair", [keys, counts.astype("<u4")], _shard_starts(keys, shards))
     return counted
 
 
-def _merge_pairs(table: pa.Table) -> pa.Table:
-    parts = [_unpacked(x, PART_COLUMNS) for x in table.column("data").to_pylist()]
-    keys, first, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    merged = keys[starts], first[order[starts]], np.add.reduceat(counts[order], starts, dtype="<i8")
+def _merge_counts(table: pa.Table) -> pa.Table:
+    """The counts of one shard from all tasks, added up."""
+    merged = _added(*map(np.concatenate, zip(*(_unpacked(x, PART_COLUMNS) for x in table.column("data").to_pylist()))))
     return pa.table({"shard": table.column("shard")[:1].cast(pa.int32()),
                      "data": pa.array([b"".join(c.tobytes() for c in merged)], pa.binary())})
 
 
-def _word_parts(pairs: Shards, shards: int) -> Callable:
+def _context_parts(pairs: Shards, edges: np.ndarray) -> Callable:
     """(shard) of the pairs to what each word adds up to as the first and as the second of a pair."""
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.column(0).to_pylist():
                 found = pairs.open(shard)
-                first, count = found["first"], found["count"]
-                second = _second_words(found["key"], first)
-                yield _sliced("second", _added(second, np.ones(len(second), np.uint32)), shards)
-                yield _sliced("first", _added(first, count, count == 1, count == 2, count > 2), shards)
+                ranks, count = _unmix(found["key"]), found["count"]
+                for kind, words, values in (
+                        ("second", ranks & np.uint64(0xFFFFFFFF), [np.ones(len(ranks), np.int64)]),
+                        ("first", ranks >> np.uint64(32), [count, count == 1, count == 2, count > 2])):
+                    columns = _added(words, *values)
+                    yield _sliced(kind, columns, np.searchsorted(columns[0], edges))
     return summed
 
 
-def _merge_words(table: pa.Table) -> pa.Table:
-    """One shard of the word table; the begin of texts gets a row without count."""
-    rows = {kind: [] for kind in ("word", "first", "second")}
-    for kind, data in zip(table.column("kind").to_pylist(), table.column("data").to_pylist()):
-        width = 4 if kind == "first" else 1
-        rows[kind].append(_unpacked(data, (("key", "<u8"), *(("", "<i8") for _ in range(width)))))
-    none = np.zeros(0, np.uint64)
-    gather = lambda kind, width: _added(*map(np.concatenate, zip(*rows[kind]))) if rows[kind] else [none] * (width + 1)
-    keys, counts = gather("word", 1)
-    second, before = gather("second", 1)
-    first, after, once, twice, more = gather("first", 4)
-    missing = np.setdiff1d(first, keys)
-    order = np.argsort(np.concatenate([keys, missing]), kind="stable")
-    keys = np.concatenate([keys, missing])[order]
-    columns = {name: np.zeros(len(keys), "<i8") for name in STATS}
-    columns["count"] = np.concatenate([counts, np.zeros(len(missing), "<i8")]).astype("<i8")[order]
-    columns["before"][np.searchsorted(keys, second)] = before
-    for name, values in (("after", after), ("once", once), ("twice", twice), ("more", more)):
-        columns[name][np.searchsorted(keys, first)] = values
-    data = b"".join([keys.tobytes(), *(columns[name].tobytes() for name in STATS)])
-    return pa.table({"shard": table.column("shard")[:1].cast(pa.int32()), "data": pa.array([data], pa.binary())})
+def _merge_contexts(edges: np.ndarray) -> Callable:
+    def merged(table: pa.Table) -> pa.Table:
+        """The sums of one shard of the word table, in its order."""
+        shard = table.column("shard")[0].as_py()
+        low, high = int(edges[shard]), int(edges[shard + 1])
+        sums = np.zeros((len(STATS), high - low), "<i8")
+        for kind, data in zip(table.column("kind").to_pylist(), table.column("data").to_pylist()):
+            rows = slice(0, 1) if kind == "second" else slice(1, len(STATS))
+            ranks, *values = _unpacked(data, (("rank", "<u8"), *STAT_COLUMNS[rows]))
+            sums[rows, ranks.astype(np.int64) - low] += np.stack(values)
+        return pa.table({"shard": pa.array([shard], pa.int32()), "data": pa.array([sums.tobytes()], pa.binary())})
+    return merged
 
 
 def _discounts(n: list[int]) -> tuple[float, float, float]:
@@ -184,47 +217,60 @@ def _discounts(n: list[int]) -> tuple[float, float, float]:
 class LanguageModel:
     """Where the arrays are, and the numbers that hold for the whole corpus."""
 
+    words: WordTable
+    contexts: Shards
     pairs: Shards
-    words: Shards
-    shards: int
+    edges: np.ndarray
     tokens: int
-    distinct: int
     pair_kinds: int
     pair_discounts: tuple[float, float, float]
     word_discounts: tuple[float, float, float]
     word_rest: float
 
-    def _find(self, files: list[dict], keys: np.ndarray, names: tuple[str, ...]) -> list[np.ndarray]:
-        """Values of ascending distinct keys, 0 where there are none."""
-        starts, found = _shard_starts(keys, self.shards), [np.zeros(len(keys), np.float64) for _ in names]
-        for shard, file in enumerate(files):
-            part = slice(starts[shard], starts[shard + 1])
-            if part.start == part.stop or not len(file["key"]):
-                continue
-            at = np.minimum(np.searchsorted(file["key"], keys[part]), len(file["key"]) - 1)
-            same = file["key"][at] == keys[part]
-            for values, name in zip(found, names):
-                values[part] = np.where(same, file[name][at], 0)
-        return found
+    @property
+    def distinct(self) -> int:
+        return self.words.size
 
     def scorer(self) -> Callable:
         """A function from tokens and the tokens before them to (counts, log10 probabilities)."""
-        pairs = [self.pairs.open(s) for s in range(self.shards)]
-        words = [self.words.open(s) for s in range(self.shards)]
+        shards = len(self.edges) - 1
+        find = self.words.opened()
+        contexts, pairs = ([files.open(s) for s in range(shards)] for files in (self.contexts, self.pairs))
         d_pair, d_word = (np.array([0.0, *d, d[-1]]) for d in (self.pair_discounts, self.word_discounts))
 
+        def stats(ranks: np.ndarray) -> list[np.ndarray]:
+            """The sums of ascending ranks; 0 for unknown tokens."""
+            starts, found = np.searchsorted(ranks, self.edges), [np.zeros(len(ranks)) for _ in STATS]
+            for shard, file in enumerate(contexts):
+                part = slice(starts[shard], starts[shard + 1])
+                if part.start < part.stop:
+                    for values, name in zip(found, STATS):
+                        values[part] = file[name][(ranks[part] - self.edges[shard]).astype(np.int64)]
+            return found
+
+        def counts_of(keys: np.ndarray) -> np.ndarray:
+            """The counts of ascending distinct pairs."""
+            starts, found = _shard_starts(keys, shards), np.zeros(len(keys))
+            for shard, file in enumerate(pairs):
+                part = slice(starts[shard], starts[shard + 1])
+                if part.start < part.stop and len(file["key"]):
+                    at = np.minimum(np.searchsorted(file["key"], keys[part]), len(file["key"]) - 1)
+                    found[part] = np.where(file["key"][at] == keys[part], file["count"][at], 0)
+            return found
+
         def score(tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            distinct, at = np.unique(np.concatenate([[BEGIN], tokens]), return_inverse=True)
-            count, came, after, once, twice, more = self._find(words, distinct, STATS)
+            ranks, context, count = _ranked(find, self.words.size, tokens, before)
+            distinct, at = np.unique(np.concatenate([ranks, context]), return_inverse=True)
+            came, after, once, twice, more = stats(distinct)
             base = ((came - d_word[np.minimum(came, 3).astype(int)]) / max(self.pair_kinds, 1)
                     + self.word_rest / (self.distinct + 1))
             left = np.where(after > 0, (d_pair[1] * once + d_pair[2] * twice + d_pair[3] * more)
                             / np.maximum(after, 1), 1.0)
-            keys, pair_at = np.unique(_pair_keys(before, tokens), return_inverse=True)
-            (seen,) = self._find(pairs, keys, ("count",))
+            keys, pair_at = np.unique(_pair_keys(context, ranks), return_inverse=True)
+            seen = counts_of(keys)
             seen = (seen - d_pair[np.minimum(seen, 3).astype(int)])[pair_at]
-            context, at = np.where(before == BEGIN, at[0], at[:-1]), at[1:]
-            return count[at], np.log10(seen / np.maximum(after[context], 1) + left[context] * base[at])
+            word, context = at[:len(ranks)], at[len(ranks):]
+            return count, np.log10(seen / np.maximum(after[context], 1) + left[context] * base[word])
         return score
 
 
@@ -232,34 +278,52 @@ def learn(docs: DataFrame, text_col: str = "text") -> LanguageModel:
     """Count all texts and write the model to the shared folder.
 
     A null text counts as empty and consists of its end.  An empty table gives
-    a model that knows no token.
+    a model that knows no token.  There are at least as many shards as parts
+    that the texts are read in, so shards don't grow with the corpus.  Raises
+    ValueError beyond 4 billion distinct tokens, whose ranks need more bits.
     """
     spark = docs.sparkSession
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    parts = "kind string, shard int, data binary"
     texts = docs.select(docs[text_col].alias("text"))
-    pairs = write_shards(texts.mapInArrow(_count("pair", shards), parts).groupBy("shard").applyInArrow(
-        _merge_pairs, "shard int, data binary"), "pair-model", PAIR_COLUMNS)
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), texts.rdd.getNumPartitions(), 1)
+    parts, merged = "kind string, shard int, data binary", "shard int, data binary"
     every = spark.range(0, shards, 1, shards)
-    words = write_shards(
-        texts.mapInArrow(_count("word", shards), parts).unionByName(every.mapInArrow(_word_parts(pairs, shards), parts))
-        .groupBy("shard").applyInArrow(_merge_words, "shard int, data binary"), "word-model", WORD_COLUMNS)
+
+    counted = write_shards(texts.mapInArrow(_count_words(shards), parts).groupBy("shard").applyInArrow(_merge_counts, merged),
+                           "word-model", COUNT_COLUMNS)
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [counted.open(s)["count"] for s in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(c) for c in found], pa.int64()),
+                                              pa.array([int(c.sum()) for c in found], pa.int64())], ["shard", "n", "tokens"])
+
+    held = sorted(every.mapInArrow(sizes, "shard long, n long, tokens long").collect())
+    words = WordTable(counted, np.cumsum([0, *(row.n for row in held)]))
+    if words.size + 2 > 1 << 32:
+        raise ValueError(f"{words.size} distinct tokens are more than ranks of 32 bits can tell apart")
+    # The begin of texts comes after the last word.
+    edges = words.offsets.astype(np.uint64)
+    edges[-1] += np.uint64(1)
+
+    pairs = write_shards(texts.mapInArrow(_count_pairs(words, shards), parts).groupBy("shard")
+                         .applyInArrow(_merge_counts, merged), "pair-model", COUNT_COLUMNS)
+    contexts = write_shards(every.mapInArrow(_context_parts(pairs, edges), parts).groupBy("shard")
+                            .applyInArrow(_merge_contexts(edges), merged), "context-model", STAT_COLUMNS)
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.column(0).to_pylist():
-                count, before = (words.open(shard)[name] for name in ("count", "before"))
-                pair = pairs.open(shard)["count"]
-                found = [count.sum(dtype=np.int64), np.count_nonzero(count), len(pair), np.count_nonzero(before > 2),
+                before, pair = contexts.open(shard)["before"], pairs.open(shard)["count"]
+                found = [len(pair), np.count_nonzero(before > 2),
                          *(np.count_nonzero(x == k) for x in (pair, before) for k in (1, 2, 3, 4))]
-                yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in found], [f"n{i}" for i in range(12)])
+                yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in found], names)
 
-    names = [f"n{i}" for i in range(12)]
+    names = [f"n{i}" for i in range(10)]
     n = [int(x or 0) for x in every.mapInArrow(totals, ", ".join(f"{x} long" for x in names))
          .agg(*(F.sum(x) for x in names)).first()]
-    d_word = _discounts(n[8:])
-    rest = (d_word[0] * n[8] + d_word[1] * n[9] + d_word[2] * n[3]) / n[2] if n[2] else 1.0
-    return LanguageModel(pairs, words, shards, n[0], n[1], n[2], _discounts(n[4:8]), d_word, rest)
+    d_word = _discounts(n[6:])
+    rest = (d_word[0] * n[6] + d_word[1] * n[7] + d_word[2] * n[1]) / n[0] if n[0] else 1.0
+    return LanguageModel(words, contexts, pairs, edges, sum(row.tokens for row in held), n[0], _discounts(n[2:6]), d_word, rest)
 
 
 def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
