@@ -603,3 +603,14 @@ def sentiment_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [name for name, value in list(globals().items())
            if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")]
+
+
+def expertise_at_post(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scoped post with its author's expertise tier just before it."""
+    return _exp.expertise_at_post(_corpus(spark, folder).posts)
+
+
+def author_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long authors stay with each language, counting fairly those who are still active."""
+    c = _corpus(spark, folder)
+    return _exp.author_survival(c.posts, c.tables.tags)

@@ -18,6 +18,7 @@ from stackpulse.functions.dates import utc_year
 from stackpulse.functions.tiers import expertise_level, tier_rank
 from stackpulse.operators.scope import DEFAULT_SCOPE, Scope, tag_allowlist
 from stackpulse.operators.stats import mean_of_partials, partial_sums
+from stackpulse.session import checkpoint
 
 
 def user_scores(activity: DataFrame) -> DataFrame:
@@ -116,3 +117,55 @@ def tier_tag_mix(question_tiers: DataFrame, tiers=TIERS) -> DataFrame:
     return counts.join(totals, "tag").select(
         "tag", "expertise_level", tier_rank("expertise_level", tiers).alias("tier_rank"), "questions",
         (F.col("questions") / F.col("_total")).cast("double").alias("share"))
+
+
+def expertise_at_post(scoped_posts: DataFrame, tiers=TIERS) -> DataFrame:
+    """Each post with what its author's earlier posts scored together, and the tier of that score.
+
+    Posts of an author at the same instant don't count for each other; repeated
+    rows are one post, and posts without author are left out.  Posts are dealt
+    out by ranges of author and time, so a prolific author's posts lie in many
+    ranges.  Each range adds up its own, and one number for each author and
+    range carries over what came before.
+    """
+    posts = (scoped_posts.where(F.col("owner_user_id").isNotNull()).dropDuplicates(["kind", "post_id"])
+             .select("kind", "post_id", "owner_user_id", F.unix_micros("creation_date").alias("_at"),
+                     F.coalesce("score", F.lit(0)).alias("score")))
+    placed = checkpoint(posts.repartitionByRange("owner_user_id", "_at").withColumn("_range", F.spark_partition_id()))
+    earlier_ranges = Window.partitionBy("owner_user_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (placed.groupBy("owner_user_id", "_range").agg(F.sum("score").alias("_sum"))
+               .select("owner_user_id", "_range", F.coalesce(F.sum("_sum").over(earlier_ranges), F.lit(0)).alias("_carried")))
+    earlier = Window.partitionBy("owner_user_id", "_range").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("score").over(earlier), F.lit(0))
+    return (placed.withColumn("_before", before).join(carried, ["owner_user_id", "_range"])
+            .withColumn("score_before", F.col("_before") + F.col("_carried"))
+            .select("kind", "post_id", "owner_user_id", "score_before",
+                    expertise_level("score_before", tiers).alias("expertise_level")))
+
+
+def author_survival(scoped_posts: DataFrame, tags: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """How long authors stay with each language, by a Kaplan-Meier estimate.
+
+    A stay is the years from an author's first to last post in a language's
+    threads.  Authors who still post in the last year of the scope haven't
+    left: they count among those at risk for as long as they were seen.
+    Returns tag, years, at_risk, departed and survival, the estimated share who
+    stay longer than ``years``.
+    """
+    year = utc_year("creation_date")
+    # One row for each author of a thread reaches the tag join, and one for each author and tag the counts.
+    spans = (scoped_posts.where(F.col("owner_user_id").isNotNull()).groupBy("question_id", "owner_user_id")
+             .agg(F.min(year).alias("_first"), F.max(year).alias("_last")))
+    allowed = tag_allowlist(tags, scope.allowed).select(F.col("id").alias("question_id"), "tag").distinct()
+    stays = (spans.join(allowed, "question_id").groupBy("tag", "owner_user_id")
+             .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+             .groupBy("tag", (F.col("_last") - F.col("_first")).alias("years"))
+             .agg(F.count(F.lit(1)).alias("_stays"), F.count(F.when(F.col("_last") < scope.end, 1)).alias("_departed")))
+    every = (stays.groupBy("tag").agg(F.max("years").alias("_longest"))
+             .select("tag", F.explode(F.sequence(F.lit(0), F.col("_longest"))).alias("years")))
+    table = every.join(stays, ["tag", "years"], "left").na.fill(0, ["_stays", "_departed"])
+    by_years = Window.partitionBy("tag").orderBy("years")
+    table = table.withColumn("at_risk", F.sum("_stays").over(by_years.rowsBetween(0, Window.unboundedFollowing)))
+    return table.select("tag", F.col("years").cast("int").alias("years"), "at_risk", F.col("_departed").alias("departed"),
+                        F.product(1 - F.col("_departed") / F.col("at_risk")).over(
+                            by_years.rowsBetween(Window.unboundedPreceding, 0)).alias("survival"))

@@ -69,3 +69,48 @@ def test_answers_by_question_tone(spark, odd):
         r = found[key]
         assert (r.questions, r.answered, r.answers) == (questions, answered, len(tones))
         assert r.avg_answer_sentiment == (pytest.approx(sum(tones) / len(tones)) if tones else None)
+
+
+def scoped_rows(spark, folder):
+    """Scoped posts of known authors, each once, as plain rows."""
+    posts = jobs._corpus(spark, folder).posts.select("kind", "post_id", "question_id", "owner_user_id", "creation_date",
+                                                     "year", "score")
+    return list({(r.kind, r.post_id): r for r in posts.collect() if r.owner_user_id is not None}.values())
+
+
+def test_expertise_at_post_equals_a_loop_over_each_author(spark, odd):
+    authors = defaultdict(list)
+    for r in scoped_rows(spark, odd):
+        authors[r.owner_user_id].append(r)
+    assert max(map(len, authors.values())) > 0.05 * sum(map(len, authors.values()))
+    want = {(r.kind, r.post_id): sum(o.score or 0 for o in own if o.creation_date < r.creation_date)
+            for own in authors.values() for r in own}
+    # Without merging small ranges, the most active author's posts lie in more than one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = jobs.expertise_at_post(spark, odd).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(found) == len(want) and {(r.kind, r.post_id): r.score_before for r in found} == want
+    assert {r.expertise_level for r in found if r.score_before == 0} == {"Novice"}
+
+
+def test_author_survival_equals_a_direct_computation(spark, odd):
+    c = jobs._corpus(spark, odd)
+    tags = defaultdict(set)
+    for r in c.tables.tags.where(c.tables.tags.tag.isin(*c.scope.allowed)).collect():
+        tags[r.id].add(r.tag)
+    years = defaultdict(set)
+    for r in scoped_rows(spark, odd):
+        for tag in tags[r.question_id]:
+            years[tag, r.owner_user_id].add(r.year)
+    found = {(r.tag, r.years): (r.at_risk, r.departed, r.survival) for r in jobs.author_survival(spark, odd).collect()}
+    want = {}
+    for tag in {t for t, _ in years}:
+        stays = [(max(y) - min(y), max(y) < 2015) for (t, _), y in years.items() if t == tag]
+        share = 1.0
+        for k in range(max(s for s, _ in stays) + 1):
+            at_risk, departed = sum(s >= k for s, _ in stays), sum(s == k and over for s, over in stays)
+            share *= 1 - departed / at_risk
+            want[tag, k] = (at_risk, departed, pytest.approx(share))
+    assert found == want
