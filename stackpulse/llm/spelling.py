@@ -40,6 +40,8 @@ FILTER_BLOCKS = 1 << 23
 BITS_PER_WORD = 24
 # Edits that are looked up at a time.
 EDITS = 1 << 20
+# Words whose edits one task looks up: they are few bytes but much work.
+TASK_WORDS = 1 << 16
 
 _LETTERS = np.array([*range(0x61, 0x7B), *range(0xC0, 0x100)], np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -185,7 +187,8 @@ def near_words(words: DataFrame) -> DataFrame:
                         ["word", "n", "near"])
 
     other = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return (words.select("word", "n").mapInArrow(proposed, "word string, n long, near string").join(other, "near")
+    dealt = words.select("word", "n").repartition(words.count() // TASK_WORDS + 1)
+    return (dealt.mapInArrow(proposed, "word string, n long, near string").join(other, "near")
             .select("word", "n", "near", "near_n"))
 
 
