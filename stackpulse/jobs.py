@@ -614,3 +614,15 @@ def author_survival(spark: SparkSession, folder: str) -> DataFrame:
     """How long authors stay with each language, counting fairly those who are still active."""
     c = _corpus(spark, folder)
     return _exp.author_survival(c.posts, c.tables.tags)
+
+
+SEARCHES = ("memory leak in server process", "slow database query", "Unicode encoding ERROR")
+
+
+def question_search(spark: SparkSession, folder: str, searches: tuple[str, ...] = SEARCHES, k: int = 10) -> DataFrame:
+    """The scoped questions that match each search best, by title and text."""
+    from stackpulse.operators import search
+    t = _tables(spark, folder)
+    questions = _scope.scoped_questions(t.questions, t.tags).dropDuplicates(["id"])
+    texts = questions.select("id", F.concat_ws(" ", F.coalesce("title", F.lit("")), _html_to_text("body")).alias("text"))
+    return search.search(search.build_index(texts, t.stop_terms), searches, k)
