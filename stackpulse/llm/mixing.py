@@ -3,7 +3,9 @@
 Each source gets a target size, and its documents are repeated at the rate
 target / size: the whole part of the rate as plain copies, and the fraction as
 the probability of one more.  That draw is a hash of the row and a seed, so a
-rerun takes the same documents on any cluster.
+rerun takes the same documents on any cluster.  In a source of few or very
+uneven documents a single draw can miss the target by far, so each source uses
+the one of several seeds that comes closest.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ WEIGHTS = (3, 1, 2)
 SHARE_PERCENT = 150
 MAX_RATE = 2
 SEED = 20240601
+SEEDS = 32
 # Columns that the mix adds to its input.
 ADDED = ("size", "source_size", "target", "copies")
 
@@ -55,19 +58,36 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, share
         F.col("limit").cast("double"), F.lit(level) * F.col("weight")).alias("target"))
 
 
+def _copies(row_hash: str, seed: Column) -> Column:
+    """Copies of a row: the whole part of its source's rate, and one more with the fraction as its probability."""
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    draw = F.shiftrightunsigned(F.xxhash64(seed, row_hash), 11) / F.lit(float(1 << 53))
+    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
+
+
+def _closest_seeds(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """``targets`` with the seed, of ``SEEDS`` in a row, whose draws take the words nearest to each target."""
+    same = sizes["source"].eqNullSafe(targets["source"])
+    rows = sizes.join(broadcast_if_small(targets), same).select(targets["*"], "size", "row_hash")
+    seeds = range(seed, seed + SEEDS)
+    taken = rows.groupBy(*targets.columns).agg(
+        *(F.sum(F.col("size") * _copies("row_hash", F.lit(s))).alias(f"taken{s}") for s in seeds))
+    misses = F.array_min(F.array(*(F.struct(F.abs(F.col(f"taken{s}") - F.col("target")), F.lit(s).alias("seed"))
+                                   for s in seeds)))
+    return taken.select(*targets.columns, misses["seed"].alias("seed"))
+
+
 def _with_copies(docs: DataFrame, seed: int, text_col: str, source_col: str) -> DataFrame:
     """The rows with their columns numbered c0, c1, ..., so that no name clashes, and ``ADDED`` after them."""
     rows, column = tables.numbered(docs)
     source = column[source_col]
     ids = [c for c, kind in rows.dtypes if kind in ("bigint", "int", "string")]
-    rows = rows.withColumn("size", n_words(column[text_col]))
-    sizes = tables.stored(rows.groupBy(F.col(source).alias("source")).agg(F.sum("size").alias("source_size")),
-                          "source-sizes")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ids), 11) / F.lit(float(1 << 53))
-    joined = rows.join(broadcast_if_small(source_targets(sizes)), F.col(source).eqNullSafe(F.col("source")))
-    return joined.drop("source").withColumn(
-        "copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int"))
+    rows = rows.withColumn("size", n_words(column[text_col])).withColumn("row_hash", F.xxhash64(*ids))
+    sizes = tables.stored(rows.select(F.col(source).alias("source"), "size", "row_hash"), "document-sizes")
+    targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+    seeds = tables.stored(_closest_seeds(sizes, targets, seed), "source-seeds")
+    joined = rows.join(broadcast_if_small(seeds), F.col(source).eqNullSafe(F.col("source")))
+    return joined.withColumn("copies", _copies("row_hash", F.col("seed"))).drop("source", "seed", "row_hash")
 
 
 def mix(docs: DataFrame, seed: int = SEED, text_col: str = "text", source_col: str = "source") -> DataFrame:

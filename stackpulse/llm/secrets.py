@@ -35,24 +35,26 @@ MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 6, 20, 24
 
 WINDOW = 20
 KEY_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Character classes from narrow to wide, with the bits per character that a
-# window of theirs must reach.  A random window of 20 has about 3.4 bits in
-# hexadecimal digits and 4.1 in letters and digits; words have under 3.7.  Names
-# of joined words have up to 4, but seldom a small letter alone between capitals.
+# Character classes from narrow to wide: a run of theirs, what it must hold, and
+# the bits per character that a window of it must reach.  A random window of 20
+# has about 3.4 bits in hexadecimal digits and 4.1 in letters and digits; words
+# have under 3.7.  Names of joined words have up to 4, but seldom a small letter
+# alone between capitals.
 CLASSES = (
-    (re.compile(r"(?=[a-f]*[0-9])[0-9a-f]+|(?=[A-F]*[0-9])[0-9A-F]+"), 3.0),
-    (re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_=-]+"), 3.8),
-    (re.compile(r"(?<![A-Za-z])(?=[A-Za-z]*[A-Z][a-z][A-Z])[A-Za-z]+"), 3.8),
+    (re.compile(r"[0-9a-f]+|[0-9A-F]+"), (re.compile("[0-9]"),), 3.0),
+    (re.compile(r"[A-Za-z0-9+/_=-]+"), (re.compile("[0-9]"), re.compile("[A-Za-z]")), 3.8),
+    (re.compile(r"[A-Za-z]+"), (re.compile("[A-Z][a-z][A-Z]"),), 3.8),
 )
-# Harmless parts of a run: UUIDs, file digests with their algorithm's name (in
-# base 64 a digest may hold slashes, so its length tells where it ends), and
-# placeholders that say so.
+# Harmless parts of a run: UUIDs, digests of the length that their algorithm's
+# name asks for, in base 64 or hexadecimal digits, and the word 'example'.
 ALLOWED = re.compile(r"""(?xi) (?<![a-z0-9+]) (?:
-    [0-9a-f]{8} (?:-[0-9a-f]{4}){3} -[0-9a-f]{12} (?![a-z0-9+])
-    | (?: md5[-=_][a-z0-9+/]{22}== | sha1[-=_][a-z0-9+/]{27}= | sha256[-=_][a-z0-9+/]{43}=
-        | sha384[-=_][a-z0-9+/]{64} | sha512[-=_][a-z0-9+/]{86}== ) (?![a-z0-9+])
-    | (?:sha(?:1|256|384|512)|md5) [-=_] [a-z0-9+]+
-    | [a-z0-9+]*example[a-z0-9+]* )""")
+    [0-9a-f]{8} (?:-[0-9a-f]{4}){3} -[0-9a-f]{12}
+    | md5    [-=_] (?: [0-9a-f]{32}  | [a-z0-9+/]{22}== )
+    | sha1   [-=_] (?: [0-9a-f]{40}  | [a-z0-9+/]{27}= )
+    | sha256 [-=_] (?: [0-9a-f]{64}  | [a-z0-9+/]{43}= )
+    | sha384 [-=_] (?: [0-9a-f]{96}  | [a-z0-9+/]{64} )
+    | sha512 [-=_] (?: [0-9a-f]{128} | [a-z0-9+/]{86}== )
+    | example ) (?![a-z0-9+])""")
 REDACTED = "[REDACTED]"
 
 _KEY_CHAR = np.zeros(256, bool)
@@ -65,11 +67,11 @@ Span = tuple[str, int, int]
 def random_windows(run: str) -> Iterator[tuple[int, int]]:
     """Stretches of a run whose windows of 20 characters reach the limit of any class, joined where they meet."""
     spans: list[list[int]] = []
-    for kind, limit in CLASSES:
+    for kind, needed, limit in CLASSES:
         found: list[list[int]] = []
         for part in kind.finditer(run):
             text, at = part[0], part.start()
-            if len(text) < WINDOW:
+            if len(text) < WINDOW or not all(char.search(text) for char in needed):
                 continue
             counts = Counter(text[:WINDOW])
             weight = sum(_WEIGHT[c] for c in counts.values())

@@ -16,16 +16,21 @@ import html
 import re
 import uuid
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>")
-BREAKS = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|main|pre|"
-                    r"blockquote|title|head|body|dd|dt|figure|form|hr)\b[^>]*>")
-TAG = re.compile(r"""<[A-Za-z/!?](?:"[^"]*"|'[^']*'|[^'">])*>""")
-TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title")
+OPENING = re.compile(r"<(?:!--|/?([A-Za-z][A-Za-z0-9]*)|[!/?])")
+TAG_REST = re.compile(r"""(?:[^'">]++|"[^"]*+"|'[^']*+')*+>""")
+TAG_SIGN = re.compile(r"""['">]""")
+# Elements whose content isn't shown, with their ends, and elements that start a new line.
+HIDDEN = {name: re.compile(rf"(?i)</{name}\s*>") for name in ("script", "style", "noscript", "template")}
+BREAKS = frozenset("""p div br li ul ol tr table h1 h2 h3 h4 h5 h6 section article header footer nav main pre
+                      blockquote title head body dd dt figure form hr""".split())
+TITLE, TITLE_END = re.compile(r"(?i)<title\b[^<>]*>"), re.compile(r"(?i)</title")
+CHUNK = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 CHARSET = re.compile(r"""(?i)charset\s*=\s*["']?([\w.:-]+)""")
 KEPT_FIELDS = ("WARC-Target-URI", "WARC-Date")
 
@@ -43,15 +48,91 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, _, value in pairs], body
 
 
+def _tag_ends(page: str) -> tuple[list[int], list[int | None]]:
+    """The places of all quotes and '>', and where a tag ends that is open before each, if it does."""
+    signs = [m.start() for m in TAG_SIGN.finditer(page)]
+    ends: list[int | None] = [None] * (len(signs) + 1)
+    closing: dict[str, int] = {}
+    for k in range(len(signs) - 1, -1, -1):
+        sign = page[signs[k]]
+        if sign == ">":
+            ends[k] = signs[k] + 1
+        else:
+            # A quote leads past the next one of its kind, if there is one.
+            ends[k] = ends[closing[sign] + 1] if sign in closing else None
+            closing[sign] = k
+    return signs, ends
+
+
+def _shown(page: str) -> Iterator[str]:
+    """The pieces of a page outside its markup, with line breaks where blocks start and end.
+
+    A comment or hidden element without an end counts as a tag, and a tag without
+    an end as text.  Each kind of end is searched in
+    vain once at most, so the time grows with the length of the page.
+    """
+    at, start, absent, known = 0, 0, set(), None
+    while opening := OPENING.search(page, at):
+        name, end, shown = (opening[1] or "").lower(), None, ""
+        hidden = "!--" if opening[0] == "<!--" else name if name in HIDDEN and opening[0][1] != "/" else None
+        if hidden and hidden not in absent:
+            if hidden == "!--":
+                end = page.find("-->", opening.end()) + 3
+                end = end if end > 2 else None
+            elif closing := HIDDEN[hidden].search(page, opening.end()):
+                end = closing.end()
+            if end is None:
+                absent.add(hidden)
+            shown = " "
+        if end is None:
+            shown = "\n" if name in BREAKS else ""
+            if known:
+                end = known[1][bisect_left(known[0], opening.end())]
+            elif rest := TAG_REST.match(page, opening.end()):
+                end = rest.end()
+            else:
+                known = _tag_ends(page)
+        if end is None:
+            at = opening.end()
+        else:
+            yield page[start:opening.start()]
+            yield shown
+            at = start = end
+    yield page[start:]
+
+
 def page_text(page: str) -> str:
     """The visible text of a page, one line for each block of it."""
-    text = html.unescape(TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page))))
-    lines = (" ".join(line.split()) for line in text.split("\n"))
+    lines = (" ".join(line.split()) for line in html.unescape("".join(_shown(page))).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def page_title(page: str) -> str:
+    """The text of a page's first title element; '' if it has none or doesn't close it."""
+    opening = TITLE.search(page)
+    closing = opening and TITLE_END.search(page, opening.end())
+    return page_text(page[opening.end():closing.start()]).replace("\n", " ") if closing else ""
+
+
+def joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body, as far as it goes; a body that isn't in chunks stays as it is."""
+    parts, at = [], 0
+    while at < len(body):
+        size = CHUNK.match(body, at)
+        if not size:
+            return body
+        length = int(size[1], 16)
+        if not length:
+            break
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts)
+
+
 def _decoded(body: bytes, headers: dict[str, str]) -> str:
     """The body as text; what can't be unpacked or decoded is read as it is."""
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        body = joined_chunks(body)
     try:
         if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip"):
             body = gzip.decompress(body)
@@ -84,11 +165,10 @@ def derive(source: dict[str, str], block: bytes) -> tuple[tuple, tuple]:
     """The metadata and the conversion record of one response."""
     status, headers, body = split_response(block)
     page = _decoded(body, {name.lower(): value for name, value in headers})
-    title = TITLE.search(page)
     lines = [("source-status", status), *((f"source-header-{name.lower()}", value) for name, value in headers),
              ("source-block-digest", source.get("WARC-Block-Digest") or digest(block)),
              ("source-payload-digest", source.get("WARC-Payload-Digest") or digest(body)),
-             ("title", page_text(title[1]).replace("\n", " ") if title else "")]
+             ("title", page_title(page))]
     about = "".join(f"{name}: {value}\r\n" for name, value in lines)
     return (_record("metadata", "application/warc-fields", source, about.encode()),
             _record("conversion", "text/plain; charset=utf-8", source, page_text(page).encode()))
