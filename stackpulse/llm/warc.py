@@ -68,8 +68,8 @@ def _shown(page: str) -> Iterator[str]:
     """The pieces of a page outside its markup, with line breaks where blocks start and end.
 
     A comment or hidden element without an end counts as a tag, and a tag without
-    an end as text.  Each kind of end is searched in
-    vain once at most, so the time grows with the length of the page.
+    an end as text.  Each kind of end is searched in vain once at most, so the
+    time grows with the length of the page.
     """
     at, start, absent, known = 0, 0, set(), None
     while opening := OPENING.search(page, at):
