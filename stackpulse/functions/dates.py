@@ -10,15 +10,23 @@ from pyspark.sql import functions as F
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def utc_year(ts: Column | str) -> Column:
-    """UTC calendar year of a timestamp, whatever the session time zone.
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone.
 
-    The instant is turned into a day number since the epoch, which has no
-    zone, and the year is read from that date.
+    The instant is turned into a day number since the epoch, which has no zone.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    day = F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int")
-    return F.year(F.date_from_unix_date(day)).cast("int")
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def utc_year(ts: Column | str) -> Column:
+    """UTC calendar year of a timestamp, whatever the session time zone."""
+    return F.year(utc_date(ts)).cast("int")
+
+
+def utc_month(ts: Column | str) -> Column:
+    """First day of a timestamp's UTC calendar month."""
+    return F.trunc(utc_date(ts), "month")
 
 
 def utc_year_start(year: int) -> datetime:

@@ -626,3 +626,31 @@ def question_search(spark: SparkSession, folder: str, searches: tuple[str, ...]
     questions = _scope.scoped_questions(t.questions, t.tags).dropDuplicates(["id"])
     texts = questions.select("id", F.concat_ws(" ", F.coalesce("title", F.lit("")), _html_to_text("body")).alias("text"))
     return search.search(search.build_index(texts, t.stop_terms), searches, k)
+
+
+def activity_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and distinct authors by year, language and tier, with every subtotal."""
+    from stackpulse.operators import approx
+    c = _corpus(spark, folder)
+    return approx.activity_subtotals(c.posts, c.tables.tags, c.levels)
+
+
+def lexicon_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Valences for words the lexicon lacks, from the words beside them in scoped posts."""
+    from stackpulse.operators import suggestions
+    c = _corpus(spark, folder)
+    texts = c.posts.dropDuplicates(["kind", "post_id"]).select(_html_to_text("body").alias("clean_body"))
+    return suggestions.lexicon_suggestions(texts, c.lexicon, read_table(spark, folder, "stop_terms"))
+
+
+def sentiment_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean sentiment per year and language with a 95 % confidence interval."""
+    from stackpulse.operators import intervals
+    c = _corpus(spark, folder)
+    return intervals.sentiment_intervals(c.scored, c.tables.tags)
+
+
+def popularity_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of steady trend in each language's monthly questions."""
+    from stackpulse.operators import breaks
+    return breaks.popularity_breaks(_corpus(spark, folder).question_tags)
