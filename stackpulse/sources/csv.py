@@ -145,7 +145,14 @@ def write_csv_dump(tables: dict[str, DataFrame], folder: str, encoding: str = "U
     return True
 
 
+def _text_digests(df: DataFrame) -> DataFrame:
+    """``df`` with each text replaced by its SHA-256 digest, so that comparing rows moves no long texts."""
+    return df.select(*[(F.unhex(F.sha2(f.name, 256)) if isinstance(f.dataType, T.StringType) else F.col(f.name))
+                       .alias(f.name) for f in df.schema.fields])
+
+
 def _multiset_equal(left: DataFrame, right: DataFrame) -> bool:
+    left, right = _text_digests(left), _text_digests(right)
     return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
 
 

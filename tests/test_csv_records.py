@@ -50,3 +50,13 @@ def test_a_record_may_fill_several_ranges(spark, small_ranges, tmp_path):
     (tmp_path / "t.csv").write_text(f'"id of\nrow{"x" * 900}",tag\n1,"{body}"\n\n2,b\n3,"never closed\nto the end')
     records = sorted(bytes(r.record).decode() for r in read_records(spark, str(tmp_path)).collect())
     assert records == [f'1,"{body}"', "2,b", '3,"never closed\nto the end']
+
+
+def test_dumps_are_compared_by_short_digests(spark):
+    from stackpulse.sources import csv
+    rows = lambda *bodies: spark.createDataFrame([(1, b) for b in bodies], "id long, body string")
+    long = "word " * 1000
+    assert {len(r.body) for r in csv._text_digests(rows(long, "")).collect()} == {32}
+    assert csv._multiset_equal(rows(long, None, ""), rows("", long, None))
+    for other in (rows(long, None), rows(long, long, None), rows(long + " ", None, None)):
+        assert not csv._multiset_equal(rows(long, None, None), other)
