@@ -12,6 +12,7 @@ from stackpulse.functions.tiers import tier_rank
 from stackpulse.operators import expertise, scope as scoping, terms, trends
 from stackpulse.plans.corpus import POST_KEYS, Corpus
 from stackpulse.operators.sentiment import score_text
+from stackpulse.session import checkpoint
 
 STORE_COLUMNS = ("kind", "post_id", "question_id", "owner_user_id", "year", "score", "clean_body", "sentiment")
 
@@ -64,29 +65,29 @@ def full_report(corpus: Corpus, out: str) -> DataFrame:
     stored = store_scored_posts(corpus, os.path.join(out, "scored_posts"))
     c = Corpus(corpus.tables, corpus.scope, corpus.overrides, scored=stored)
     t = corpus.tables
-    popularity = trends.tag_popularity(t.questions, t.tags, corpus.scope)
-    sentiment = trends.tag_sentiment(stored, t.tags, corpus.scope)
-    cells = trends.popularity_vs_sentiment(popularity, sentiment)
+    counts = [("scored_posts", stored.count())]
+
+    def save(name: str, df: DataFrame) -> DataFrame:
+        """Save a result; later analyses read the table instead of working it out again."""
+        path = os.path.join(out, name)
+        df.write.mode("overwrite").parquet(path)
+        saved = spark.read.schema(df.schema).parquet(path)
+        counts.append((name, saved.count()))
+        return saved
+
+    popularity = save("tag_popularity", trends.tag_popularity(t.questions, t.tags, corpus.scope))
+    sentiment = save("tag_sentiment", trends.tag_sentiment(stored, t.tags, corpus.scope))
+    cells = save("popularity_vs_sentiment", trends.popularity_vs_sentiment(popularity, sentiment))
+    save("popularity_sentiment_corr", trends.popularity_sentiment_corr(cells))
     levels = expertise.expertise_tiers(expertise.user_scores(stored.select("owner_user_id", "score")))
-    expertise_cells = expertise.expertise_sentiment(c.scored_question_tags, levels)
+    expertise_cells = save("expertise_sentiment", expertise.expertise_sentiment(c.scored_question_tags, levels))
     questions = stored.where(F.col("kind") == "question").select(
         F.col("post_id").alias("id"), "year", "clean_body")
     tag_counts = scoping.thread_tag_counts(t.tags, corpus.scope.allowed)
-    grams = terms.gram_counts(terms.question_tokens(questions, tag_counts, t.stop_terms))
-    results = {
-        "tag_popularity": popularity,
-        "tag_sentiment": sentiment,
-        "popularity_vs_sentiment": cells,
-        "popularity_sentiment_corr": trends.popularity_sentiment_corr(cells),
-        "expertise_sentiment": expertise_cells,
-        "tag_top_terms": terms.tag_top_terms(grams),
-        "chart_series": chart_series(popularity, sentiment, expertise_cells),
-    }
-    counts = [("scored_posts", stored.count())]
-    for name, df in results.items():
-        path = os.path.join(out, name)
-        df.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+    # The top terms read the counts in many places; the texts are cut into words once.
+    grams = checkpoint(terms.gram_counts(terms.question_tokens(questions, tag_counts, t.stop_terms)))
+    save("tag_top_terms", terms.tag_top_terms(grams))
+    save("chart_series", chart_series(popularity, sentiment, expertise_cells))
     return spark.createDataFrame(counts, "table_name string, rows long")
 
 
