@@ -39,6 +39,8 @@ from stackpulse.sources.tables import LEXICON_SCHEMA
 
 # Characters Python's str.split() treats as white space.
 WHITE_SPACE = r"[\s\p{Z}\x1C-\x1F\x85]+"
+# Those that ASCII text can hold, as a list of single characters, which is matched much faster.
+ASCII_SPACE = "[ \t\n\x0b\f\r\x1c\x1d\x1e\x1f]+"
 
 
 def lexicon_merge(lexicon: DataFrame, overrides: Mapping[str, float] = LEXICON_OVERRIDES) -> DataFrame:
@@ -123,7 +125,9 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
         lexical_modifiers = F.broadcast(lexical_modifiers)
 
     body = F.coalesce(F.col(text), F.lit(""))
-    words = F.split(F.btrim(body, F.lit(EDGE_SPACE)), WHITE_SPACE, -1)
+    trimmed = F.btrim(body, F.lit(EDGE_SPACE))
+    words = F.when(F.octet_length(body) == F.length(body), F.split(trimmed, ASCII_SPACE, -1)).otherwise(
+        F.split(trimmed, WHITE_SPACE, -1))
     content = [*[F.col(c).isNull() for c in keep], *keep, body]
     prepared = posts.select(
         F.struct(F.xxhash64(*content).alias("a"), F.xxhash64(F.lit(1), *content).alias("b")).alias("_row"), *keep,
@@ -135,10 +139,11 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
     # Each token travels with its three predecessors and its successor, so the
     # context rules need no window over the exploded tokens.  Nothing else in
     # this projection reads the token array, so it is not copied into every
-    # exploded row.
+    # exploded row.  There is always a first token; the outer form spares the
+    # planner's filter for empty arrays, which would split every text again.
     exploded = prepared.select(
         "_row",
-        F.posexplode(F.arrays_zip(
+        F.posexplode_outer(F.arrays_zip(
             F.array(post).alias("_post"),
             F.col("_w").alias("tok"),
             _shifted(F.col("_w"), 1).alias("p1"),
