@@ -21,6 +21,8 @@ from stackpulse.session import broadcast_if_small, new_output_dir
 
 # Ids of one block; no list of texts is longer.
 BLOCK_IDS = 128
+# Texts that one task cuts into terms, about; its memory doesn't grow with the corpus.
+TASK_TEXTS = 5000
 DECIMALS = 6
 
 
@@ -41,19 +43,24 @@ def _terms(texts: DataFrame, stop_terms: DataFrame) -> DataFrame:
             .where(~is_number(F.col("term"))).join(stop, "term", "left_anti"))
 
 
+def term_counts(texts: DataFrame, stop_terms: DataFrame, held: int) -> DataFrame:
+    """How often each of ``held`` texts has each of its terms, and its number of terms: id, term, n, length."""
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, -(-held // TASK_TEXTS))
+    counts = _terms(texts.repartition(tasks, "id"), stop_terms).groupBy("id", "term").agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("length", F.sum("n").over(Window.partitionBy("id")))
+
+
 def build_index(texts: DataFrame, stop_terms: DataFrame) -> TextIndex:
     """Write the index of (id, text) rows with distinct ids to the shared folder."""
     spark = texts.sparkSession
-    counts = _terms(texts, stop_terms).groupBy("id", "term").agg(F.count(F.lit(1)).alias("n"))
-    lengths = counts.groupBy("id").agg(F.sum("n").alias("length"))
-    postings = (counts.join(lengths, "id").groupBy("term", F.floor(F.col("id") / BLOCK_IDS).alias("block"))
+    held = texts.count()
+    postings = (term_counts(texts, stop_terms, held).groupBy("term", F.floor(F.col("id") / BLOCK_IDS).alias("block"))
                 .agg(F.max("n").alias("most"), F.min("length").alias("shortest"),
                      F.collect_list(F.struct("id", "n", "length")).alias("texts")))
     path = new_output_dir(spark, "text-index")
     postings.repartitionByRange("term", "block").sortWithinPartitions("term", "block").write.parquet(path)
     stored = spark.read.schema(postings.schema).parquet(path)
     words_held = stored.select(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda a, t: a + t["n"]))).first()[0]
-    held = texts.count()
     return TextIndex(stored, stop_terms, held, (words_held or 0) / max(held, 1))
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from stackpulse import jobs
 from stackpulse.functions.html import html_to_text
@@ -52,3 +53,12 @@ def test_small_and_empty_indexes(spark):
     assert rows_of(search.search(index, ["the blue sky"], 5)) == expected(texts, {"the"}, ["the blue sky"], 5)
     none = search.build_index(spark.createDataFrame([], "id long, text string"), stop)
     assert rows_of(search.search(none, ["blue"])) == rows_of(search.search(index, ["the"])) == {}
+
+
+def test_a_task_indexes_a_bounded_number_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(search, "TASK_TEXTS", 50)
+    texts = spark.range(4000).selectExpr("id", "'slow slow query' as text")
+    counts = search.term_counts(texts, spark.createDataFrame([("the",)], "term string"), 4000)
+    tasks = counts.groupBy(F.spark_partition_id()).agg(F.countDistinct("id").alias("texts")).collect()
+    assert max(row.texts for row in tasks) < 150 and sum(row.texts for row in tasks) == 4000
+    assert {(r.term, r.n, r.length) for r in counts.collect()} == {("slow", 2, 3), ("query", 1, 3)}
