@@ -11,10 +11,12 @@ gathered anywhere.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,22 +26,45 @@ from stackpulse.session import checkpoint
 
 DIMENSIONS = 512
 WINDOW = 10
+# Tokens whose neighbours are counted at a time, which bounds a task's memory however long a text is.
+BLOCK = 200_000
+
+
+def count_pairs(window: int, block: int = BLOCK) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Token lists to the pairs within ``window`` places, each once with its count for every ``block`` tokens."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(0)
+            tokens = lists.flatten().dictionary_encode()
+            codes, terms = tokens.indices.to_numpy().astype(np.int64), tokens.dictionary
+            text = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+            for start in range(0, len(codes), block):
+                found = []
+                for k in range(1, window + 1):
+                    right = codes[start + k:start + k + block]
+                    left = codes[start:start + len(right)]
+                    near = (text[start:start + len(right)] == text[start + k:start + k + len(right)]) & (left != right)
+                    found.append((np.minimum(left, right) * len(terms) + np.maximum(left, right))[near])
+                pairs, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [terms.take(pa.array(pairs // len(terms))), terms.take(pa.array(pairs % len(terms))),
+                     pa.array(n, pa.int64())], ["a", "b", "n"])
+    return count
 
 
 def neighbour_counts(texts: DataFrame, stop_terms: DataFrame, window: int = WINDOW) -> DataFrame:
     """How often two different terms stand within ``window`` places: a, b, n, in both orders.
 
     ``texts`` has text.  Stop words (a fixed list of a few hundred) and numbers
-    are left out before places are counted.
+    are left out before places are counted.  Each task adds up the pairs of many
+    texts before they are grouped, so far fewer rows than pairs are handled.
     """
     stop = [row[0] for row in stop_terms.where("term is not null").select("term").collect()]
     tokens = texts.select(F.transform(words("text"), normalize_word).alias("_all"))
     tokens = StopWordsRemover(inputCol="_all", outputCol="_kept", stopWords=stop).transform(tokens) \
         .select(F.filter("_kept", lambda w: ~is_number(w)).alias("_w"))
-    following = F.transform("_w", lambda w, i: F.struct(w.alias("a"), F.slice("_w", i + 2, window).alias("next")))
-    pairs = (tokens.select(F.explode(following).alias("_p"))
-             .select(F.col("_p.a").alias("a"), F.explode("_p.next").alias("b")).where("a != b")
-             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("n")))
+    pairs = (tokens.mapInArrow(count_pairs(window), "a string, b string, n long")
+             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("n").alias("n")))
     both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
     return checkpoint(pairs).select(both.alias("_p"), "n").select("_p.a", "_p.b", "n")
 

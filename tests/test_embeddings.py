@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,18 @@ def test_neighbours_are_counted_within_the_window(spark):
                    ("two", "three"): 2, ("three", "two"): 2}
 
 
+@pytest.mark.parametrize("block", [1, 3, 100])
+def test_pairs_are_added_up_before_they_are_grouped(block):
+    texts = [["a", "b", "a", "b", "c"], [], ["c"], ["b", "a"]]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.list_(pa.string()))], ["_w"])
+    rows = [r for b in embeddings.count_pairs(2, block)(iter([batch])) for r in b.to_pylist()]
+    total = Counter()
+    for r in rows:
+        total["".join(sorted(r["a"] + r["b"]))] += r["n"]
+    assert total == {"ab": 4, "ac": 1, "bc": 1}
+    assert block < 100 or len(rows) == 3
+
+
 def test_terms_used_alike_are_nearest(spark):
     # Cats and dogs share their neighbours and never meet; so do the two gems.
     rows = [(f"{pet} {verb} {food} today",) for pet in ("cat", "dog") for verb in ("eats", "likes") for food in ("meat", "fish")]
