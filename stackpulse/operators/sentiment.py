@@ -6,18 +6,18 @@ punctuation emphasis).  It runs without Python workers:
 
 1. Each post's text is split on white space into an array of tokens; edge
    punctuation is stripped unless two or fewer characters would remain.
-   Each token is packed with its three predecessors, so the context rules
-   need no window over the exploded tokens.
+   Context words are read from the array, so the rules need no window over
+   the exploded tokens.
 2. The tokens are exploded and looked up in the lexicon with a broadcast
    hash join (the lexicon is a fixed reference table whose size is checked
    before broadcasting).  Modifier words that are themselves lexicon terms
    lose their modifier role, as the method prescribes.
-3. Contributions are summed per post, in token order.  Rows are keyed by
-   hashes of their content, so a task that is run again puts every hit on the
-   same post whatever order its rows arrive in.  The partial aggregation
-   gathers a post's hits inside the task and only one small row per post
-   crosses the shuffle.  Repeated rows share a key: their hits collapse to one
-   set, and the result is given out once for each of them.
+3. Contributions are summed per post, exactly.  Rows are keyed by hashes of
+   their content, so a task that is run again puts every hit on the same post
+   whatever order its rows arrive in.  The partial aggregation adds up a post's
+   hits inside the task and only one small row per post crosses the shuffle.
+   Repeated rows share a key: their sum is divided by their number, and the
+   result is given out once for each of them.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ from stackpulse.sources.tables import LEXICON_SCHEMA
 WHITE_SPACE = r"[\s\p{Z}\x1C-\x1F\x85]+"
 # Those that ASCII text can hold, as a list of single characters, which is matched much faster.
 ASCII_SPACE = "[ \t\n\x0b\f\r\x1c\x1d\x1e\x1f]+"
+# Parts of one that sums of valences are counted in, and parts of these for what is left.
+COARSE, FINE = 2.0 ** 30, 2.0 ** 30
 
 
 def lexicon_merge(lexicon: DataFrame, overrides: Mapping[str, float] = LEXICON_OVERRIDES) -> DataFrame:
@@ -88,16 +90,9 @@ def _emphasis(text: Column) -> Column:
 def _lookup_key(token: Column) -> Column:
     """Lower-cased token with edge punctuation stripped, unless two or fewer characters would remain."""
     stripped = F.btrim(token, F.lit(string.punctuation))
-    return F.lower(F.when(F.length(stripped) <= 2, token).otherwise(stripped))
-
-
-def _shifted(words: Column, by: int) -> Column:
-    """``words`` moved ``by`` places right (null-padded) or left, same length."""
-    if by > 0:
-        padded = F.concat(F.array(*[F.lit(None).cast("string")] * by), words)
-        return F.slice(padded, 1, F.size(words))
-    padded = F.concat(words, F.array(*[F.lit(None).cast("string")] * -by))
-    return F.slice(padded, 1 - by, F.size(words))
+    # Trimming takes longer than all the rest, and most tokens have nothing to trim.
+    edged = F.left(token, F.lit(1)).isin(*string.punctuation) | F.right(token, F.lit(1)).isin(*string.punctuation)
+    return F.lower(F.when(edged & (F.length(stripped) > 2), stripped).otherwise(token))
 
 
 def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
@@ -129,42 +124,36 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
     words = F.when(F.octet_length(body) == F.length(body), F.split(trimmed, ASCII_SPACE, -1)).otherwise(
         F.split(trimmed, WHITE_SPACE, -1))
     content = [*[F.col(c).isNull() for c in keep], *keep, body]
+    is_but = F.transform("_w", lambda w: F.lower(w).contains("but") & (_lookup_key(w) == "but"))
     prepared = posts.select(
-        F.struct(F.xxhash64(*content).alias("a"), F.xxhash64(F.lit(1), *content).alias("b")).alias("_row"), *keep,
-        _emphasis(body).alias("_emphasis"), words.alias("_w")
-    ).withColumn("_tokens", F.size(F.array_remove("_w", "")))
+        F.xxhash64(*content).alias("_a"), F.xxhash64(F.lit(1), *content).alias("_b"), *keep,
+        _emphasis(body).alias("_emphasis"), F.lower(body).contains("but").alias("_buts"), words.alias("_w")
+    ).select(
+        "_a", "_b", F.struct(*keep, "_emphasis").alias("_kept"), "_w",
+        # The capitals rule holds in posts that mix upper-case tokens with others.
+        (F.exists("_w", _is_upper) & F.exists("_w", lambda w: (w != "") & ~_is_upper(w))).alias("_mixed"),
+        F.when(F.col("_buts"), F.nullif(F.array_position(is_but, True), F.lit(0).cast("long"))).alias("_but"))
+    # There is always a first token; the outer form spares the planner's filter
+    # for empty arrays, which would split every text again.
+    exploded = prepared.select("*", F.posexplode_outer("_w").alias("_at", "tok"))
     # What belongs to the post rides on its first token only, so a kept text
-    # isn't copied for each of its words.
-    post = F.struct(*keep, "_emphasis", "_tokens")
-    # Each token travels with its three predecessors and its successor, so the
-    # context rules need no window over the exploded tokens.  Nothing else in
-    # this projection reads the token array, so it is not copied into every
-    # exploded row.  There is always a first token; the outer form spares the
-    # planner's filter for empty arrays, which would split every text again.
-    exploded = prepared.select(
-        "_row",
-        F.posexplode_outer(F.arrays_zip(
-            F.array(post).alias("_post"),
-            F.col("_w").alias("tok"),
-            _shifted(F.col("_w"), 1).alias("p1"),
-            _shifted(F.col("_w"), 2).alias("p2"),
-            _shifted(F.col("_w"), 3).alias("p3"),
-            _shifted(F.col("_w"), -1).alias("nx"))).alias("pos", "t"),
-    ).select("_row", (F.col("pos") + 1).alias("pos"), "t.*")
-    keyed = exploded.select("*", _lookup_key(F.col("tok")).alias("key"))
+    # isn't copied for each of its words.  The context rules read a token's three
+    # predecessors and its successor.
+    keyed = exploded.select(
+        "_a", "_b", "_mixed", "_but", (F.col("_at") + 1).alias("pos"), "tok",
+        F.when(F.col("_at") == 0, F.col("_kept")).alias("_post"),
+        *[F.get("_w", F.col("_at") - k).alias(f"p{k}") for k in (1, 2, 3)],
+        F.get("_w", F.col("_at") + 1).alias("nx"), _lookup_key(F.col("tok")).alias("key"))
     looked = keyed.join(lex, keyed["key"] == lex["term"], "left")
 
     hit = F.col("valence").isNotNull()
     # A booster or dampener is never scored itself, nor 'kind' in 'kind of'.
     skipped = _in_words("key", [*BOOSTER_WORDS, *DAMPENER_WORDS]) | (
         (F.col("key") == "kind") & (_lookup_key(F.col("nx")) == "of"))
-    upper = _is_upper(F.col("tok"))
-    # Only the rows the per-post result depends on go on: lexicon hits, the
-    # 'but' tokens, upper-case tokens (for the capitals rule) and the first
-    # token, which carries the post's token count.
-    tokens = looked.where(hit | upper | (F.col("key") == "but") | (F.col("pos") == 1)).select(
-        "_row", "_post", "pos", "key",
-        upper.alias("_upper"),
+    # Only lexicon hits and the first token, which carries what belongs to the post, go on.
+    tokens = looked.where(hit | (F.col("pos") == 1)).select(
+        "_a", "_b", "_post", "pos", "_but",
+        (F.col("_mixed") & _is_upper(F.col("tok"))).alias("_capitals"),
         F.when(hit & ~skipped, F.col("valence")).alias("_val"),
         *[F.when(hit & ~skipped, _lookup_key(F.col(f"p{k}"))).alias(f"_p{k}") for k in (1, 2, 3)],
     )
@@ -191,58 +180,36 @@ def score_text(posts: DataFrame, lexicon: DataFrame, text: str = "clean_body",
         negates = acts & (_in_words(f"_p{k}", NEGATE_WORDS) | word.contains("n't"))
         roles += [weight.alias(f"_w{k}"), negates.alias(f"_g{k}")]
 
-    # Two variants of each hit's valence: with the capitals rule (used when
-    # the post mixes upper- and lower-case tokens) and without it.  Which one
-    # applies is known only after the post's tokens are counted.
     val = F.col("_val")
-    capped = F.when(F.col("_upper"), F.when(val > 0, val + F.lit(CAPS_INCREMENT))
+    capped = F.when(F.col("_capitals"), F.when(val > 0, val + F.lit(CAPS_INCREMENT))
                     .otherwise(val - F.lit(CAPS_INCREMENT))).otherwise(val)
-    context = ["_row", "_post", "pos", "key", "_upper",
-               "_w1", "_w2", "_w3", "_g1", "_g2", "_g3"]
-    steps = tokens.select("_row", "_post", "pos", "key", "_upper", "_val", *roles) \
-        .select(*context, capped.alias("_c0"), val.alias("_n0"))
+    context = ["_a", "_b", "_post", "pos", "_but", "_w1", "_w2", "_w3", "_g1", "_g2", "_g3"]
+    steps = tokens.select("_a", "_b", "_post", "pos", "_but", *roles, capped.alias("_v0"))
     for k in (1, 2, 3):
-        weight, negates = F.col(f"_w{k}"), F.col(f"_g{k}")
-
-        def step(v: Column) -> Column:
-            boosted = v + F.when(v < 0, -weight).otherwise(weight)
-            return F.when(negates, boosted * F.lit(NEGATION_SCALAR)).otherwise(boosted)
-
-        steps = steps.select(*context, step(F.col(f"_c{k - 1}")).alias(f"_c{k}"),
-                             step(F.col(f"_n{k - 1}")).alias(f"_n{k}"))
-
-    per_post = steps.groupBy("_row").agg(
+        v, weight = F.col(f"_v{k - 1}"), F.col(f"_w{k}")
+        boosted = v + F.when(v < 0, -weight).otherwise(weight)
+        steps = steps.select(*context, F.when(F.col(f"_g{k}"), boosted * F.lit(NEGATION_SCALAR))
+                             .otherwise(boosted).alias(f"_v{k}"))
+    factor = (F.when(F.col("pos") < F.col("_but"), F.lit(BUT_BEFORE))
+              .when(F.col("pos") > F.col("_but"), F.lit(BUT_AFTER))
+              .otherwise(F.lit(1.0)))
+
+    # Contributions are summed exactly, as whole numbers of two sizes, so their
+    # order doesn't matter: the sign of a sum that nearly cancels decides whether
+    # emphasis is added or removed.
+    scaled = steps.select("_a", "_b", "_post", "pos", (F.col("_v3") * factor * F.lit(COARSE)).alias("_x"))
+    coarse = F.floor("_x")
+    per_post = scaled.groupBy("_a", "_b").agg(
         F.first("_post", ignorenulls=True).alias("_post"),
         F.count(F.when(F.col("pos") == 1, 1)).alias("_copies"),
-        F.count(F.when(F.col("_upper"), 1)).alias("_uppers"),
-        F.min(F.when(F.col("key") == "but", F.col("pos"))).alias("_but"),
-        F.array_sort(F.collect_set(F.when(
-            F.col("_n3").isNotNull(), F.struct("pos", F.col("_c3").alias("c"), F.col("_n3").alias("n"))
-        ))).alias("_hits"),
-    ).select("_post.*", "_copies", (F.col("_uppers") / F.col("_copies")).alias("_uppers"), "_but", "_hits")
-    cap_diff = (F.col("_uppers") > 0) & (F.col("_uppers") < F.col("_tokens"))
-    but = F.col("_but")
-
-    def contribution(h: Column) -> Column:
-        value = F.when(cap_diff, h["c"]).otherwise(h["n"])
-        factor = (F.when(but.isNull(), F.lit(1.0))
-                  .when(h["pos"] < but, F.lit(BUT_BEFORE))
-                  .when(h["pos"] > but, F.lit(BUT_AFTER))
-                  .otherwise(F.lit(1.0)))
-        return value * factor
-
-    # Hits are summed in token order with Neumaier's compensation, which
-    # gives the correctly rounded sum of the contributions: the sign of a sum
-    # that nearly cancels decides whether emphasis is added or removed.
-    def add(acc: Column, h: Column) -> Column:
-        x = contribution(h)
-        t = acc["s"] + x
-        c = acc["c"] + F.when(F.abs(acc["s"]) >= F.abs(x), (acc["s"] - t) + x).otherwise((x - t) + acc["s"])
-        return F.struct(t.alias("s"), c.alias("c"))
-
-    total = F.aggregate("_hits", F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("c")), add,
-                        lambda acc: acc["s"] + acc["c"])
-    summed = per_post.select(*keep, "_copies", "_emphasis", total.alias("_s"))
+        F.coalesce(F.sum(coarse), F.lit(0)).alias("_coarse"),
+        F.coalesce(F.sum(F.floor((F.col("_x") - coarse) * F.lit(FINE))), F.lit(0)).alias("_fine"),
+    )
+    # Equal rows share a key and have equal sums, so these divide evenly.
+    coarse, fine = F.expr("_coarse div _copies"), F.expr("_fine div _copies")
+    carried = F.floor(fine / F.lit(FINE))
+    total = ((coarse + carried).cast("double") + (fine - carried * F.lit(int(FINE))).cast("double") / F.lit(FINE)) / F.lit(COARSE)
+    summed = per_post.select("_post.*", "_copies", total.alias("_s"))
     s = F.col("_s")
     emphasised = (F.when(s > 0, s + F.col("_emphasis"))
                   .when(s < 0, s - F.col("_emphasis"))

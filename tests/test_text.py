@@ -112,6 +112,14 @@ def test_scoring_plan_has_no_python(spark):
     assert "Python" not in plan and "Cartesian" not in plan
 
 
+def test_hits_are_added_up_not_gathered(spark):
+    rows = [(1, "fast slow, but FAST")] * 3 + [(2, "bug " * 5000)]
+    scored = score_text(spark.createDataFrame(rows, "i int, clean_body string"), default_lexicon(spark), keep=["i"])
+    assert "collect_" not in scored._jdf.queryExecution().executedPlan().toString()
+    found = sorted((r.i, r.sentiment) for r in scored.collect())
+    assert len(found) == 4 and len(set(found[:3])) == 1 and found[0][1] > 0 and found[3] == (2, -1.0)
+
+
 class _Text(HTMLParser):
     """Visible text by the standard library's parser: adjacent data joined, nodes stripped."""
 
