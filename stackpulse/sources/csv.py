csv_sink: compare a dump with its source in one pass

Symptom: checking that a CSV dump reads back intact parsed every CSV file three times and read the source tables twice.
Evidence: on 0.12 GB of posts, 45.7 million rows read, 174 MB shuffled, 1052 task seconds a GB and 21 exchanges in the plan.
Fix: rows of both sides are stacked and counted against each other in one grouping, instead of two exceptAll; the row count of equal tables comes from the source.
Effect: at 1 GB of input CPU 1436 -> 649 s, shuffle 1.77 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 35.29 -> 16.01 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 7556 -> 3105 s, shuffle 10.58 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 212.91 -> 96.57 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1304 -> 696 s, shuffle 1.71 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 35.25 -> 15.99 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -152,8 +152,10 @@ def _text_digests(df: DataFrame) -> DataFrame:
 
 
 def _multiset_equal(left: DataFrame, right: DataFrame) -> bool:
-    left, right = _text_digests(left), _text_digests(right)
-    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+    """Whether both hold the same rows, each equally often; reads each side once."""
+    sides = (_text_digests(left).withColumn("_side", F.lit(1))
+             .union(_text_digests(right).withColumn("_side", F.lit(-1))))
+    return sides.groupBy(*left.columns).agg(F.sum("_side").alias("_surplus")).where("_surplus != 0").isEmpty()
 
 
 def csv_round_trip(tables: dict[str, DataFrame], folder: str) -> DataFrame:
@@ -167,5 +169,7 @@ def csv_round_trip(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     results = []
     for name, df in tables.items():
         back = read_csv_table(spark, os.path.join(folder, name), name)
-        results.append((name, back.count(), _multiset_equal(df.select(*back.columns), back)))
+        equal = _multiset_equal(df.select(*back.columns), back)
+        # Equal tables have equally many rows, and the input is cheaper to count than CSV, which must be parsed.
+        results.append((name, (df if equal else back).count(), equal))
     return spark.createDataFrame(results, "table_name string, rows long, round_trip boolean")

@@ -60,3 +60,30 @@ def test_dumps_are_compared_by_short_digests(spark):
     assert csv._multiset_equal(rows(long, None, ""), rows("", long, None))
     for other in (rows(long, None), rows(long, long, None), rows(long + " ", None, None)):
         assert not csv._multiset_equal(rows(long, None, None), other)
+
+
+def test_comparing_dumps_reads_each_side_once(spark):
+    from stackpulse.sources import csv
+    reads = {side: spark.sparkContext.accumulator(0) for side in ("left", "right")}
+
+    def counted(side, *rows):
+        def passed(batches):
+            for batch in batches:
+                reads[side].add(batch.num_rows)
+                yield batch
+        return spark.createDataFrame(rows, "id long, body string").mapInArrow(passed, "id long, body string")
+
+    # Made-up rows: nulls, an empty text, a row that comes twice.
+    rows = [(1, "a"), (1, "a"), (None, None), (2, ""), (3, None)]
+    assert csv._multiset_equal(counted("left", *rows), counted("right", *reversed(rows)))
+    assert {side: read.value for side, read in reads.items()} == {"left": 5, "right": 5}
+
+
+def test_rows_read_back_are_counted_also_when_they_differ(spark, tmp_path):
+    from stackpulse.sources import csv
+    tags = spark.createDataFrame([(1, "c"), (1, "c"), (None, None), (2, "")], "id long, tag string")
+    round_trip = lambda df: [tuple(r) for r in csv.csv_round_trip({"tags": df}, str(tmp_path / "dump")).collect()]
+    assert round_trip(tags) == [("tags", 4, True)]
+    # The folder exists by now, so it keeps the first table.
+    assert round_trip(tags.distinct()) == [("tags", 4, False)]
+    assert round_trip(tags.where("false")) == [("tags", 4, False)]
