@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -62,9 +63,10 @@ def full_report(corpus: Corpus, out: str) -> DataFrame:
     per saved table with its row count.
     """
     spark = corpus.spark
-    stored = store_scored_posts(corpus, os.path.join(out, "scored_posts"))
-    c = Corpus(corpus.tables, corpus.scope, corpus.overrides, scored=stored)
-    t = corpus.tables
+    # Every analysis joins the allowed tag rows, so the tag table is read once for all of them.
+    t = replace(corpus.tables, tags=checkpoint(scoping.tag_allowlist(corpus.tables.tags, corpus.scope.allowed)))
+    stored = store_scored_posts(Corpus(t, corpus.scope, corpus.overrides), os.path.join(out, "scored_posts"))
+    c = Corpus(t, corpus.scope, corpus.overrides, scored=stored)
     counts = [("scored_posts", stored.count())]
 
     def save(name: str, df: DataFrame) -> DataFrame:
@@ -75,7 +77,11 @@ def full_report(corpus: Corpus, out: str) -> DataFrame:
         counts.append((name, saved.count()))
         return saved
 
-    popularity = save("tag_popularity", trends.tag_popularity(t.questions, t.tags, corpus.scope))
+    # The stored questions are those in scope; popularity needs no more of their dates than the year.
+    new_year = F.make_timestamp("year", *[F.lit(1)] * 2, *[F.lit(0)] * 3, F.lit("UTC"))
+    asked = stored.where(F.col("kind") == "question").select(
+        F.col("post_id").alias("id"), "owner_user_id", "score", new_year.alias("creation_date"))
+    popularity = save("tag_popularity", trends.tag_popularity(asked, t.tags, corpus.scope))
     sentiment = save("tag_sentiment", trends.tag_sentiment(stored, t.tags, corpus.scope))
     cells = save("popularity_vs_sentiment", trends.popularity_vs_sentiment(popularity, sentiment))
     save("popularity_sentiment_corr", trends.popularity_sentiment_corr(cells))

@@ -43,3 +43,14 @@ def tables(spark):
         tags=spark.createDataFrame(TAGS, TAGS_SCHEMA),
         lexicon=spark.createDataFrame([], LEXICON_SCHEMA),
     )
+
+
+def counted(df):
+    """``df``, and an accumulator of the rows read from it."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    return df.mapInArrow(passed, df.schema), read

@@ -6,6 +6,7 @@ import pytest
 
 from stackpulse.sources.csv import read_csv_table
 from stackpulse.sources.records import read_records
+from tests.corpus import counted
 
 
 @pytest.fixture
@@ -64,19 +65,12 @@ def test_dumps_are_compared_by_short_digests(spark):
 
 def test_comparing_dumps_reads_each_side_once(spark):
     from stackpulse.sources import csv
-    reads = {side: spark.sparkContext.accumulator(0) for side in ("left", "right")}
-
-    def counted(side, *rows):
-        def passed(batches):
-            for batch in batches:
-                reads[side].add(batch.num_rows)
-                yield batch
-        return spark.createDataFrame(rows, "id long, body string").mapInArrow(passed, "id long, body string")
-
     # Made-up rows: nulls, an empty text, a row that comes twice.
     rows = [(1, "a"), (1, "a"), (None, None), (2, ""), (3, None)]
-    assert csv._multiset_equal(counted("left", *rows), counted("right", *reversed(rows)))
-    assert {side: read.value for side, read in reads.items()} == {"left": 5, "right": 5}
+    (left, read_left), (right, read_right) = (counted(spark.createDataFrame(r, "id long, body string"))
+                                              for r in (rows, rows[::-1]))
+    assert csv._multiset_equal(left, right)
+    assert (read_left.value, read_right.value) == (5, 5)
 
 
 def test_rows_read_back_are_counted_also_when_they_differ(spark, tmp_path):

@@ -9,10 +9,12 @@ from stackpulse import jobs
 from stackpulse.constants import LEXICON_OVERRIDES
 from stackpulse.operators import graph
 from stackpulse.operators.sentiment import score_text
+from stackpulse.operators.trends import tag_popularity
 from stackpulse.plans.corpus import Corpus
 from stackpulse.plans.refresh import refresh_scored_store
+from stackpulse.plans.report import full_report
 from stackpulse.sources.tables import PostTables
-from tests.corpus import tables
+from tests.corpus import counted, tables
 
 
 def one_word(word):
@@ -72,6 +74,20 @@ def test_report_summary_repeats_the_jobs(spark, folder, tmp_path):
         {"popularity", "sentiment", "correlation", "expertise", "terms"}
 
 
+def test_a_report_reads_each_post_and_tag_row_once(spark, tmp_path):
+    t = tables(spark)
+    # Made-up additions: repeated rows, and rows without id, date or tag.
+    questions = t.questions.union(t.questions.where("id < 3")).union(spark.createDataFrame(
+        [(None, 1, None, None, 1, None, None), (2, None, None, None, None, None, "x")], t.questions.schema))
+    tags = t.tags.union(t.tags.where("id = 1")).union(spark.createDataFrame([(None, "c"), (2, None)], t.tags.schema))
+    (asked, asked_read), (answers, answers_read), (tagged, tagged_read) = map(counted, (questions, t.answers, tags))
+    stop = spark.createDataFrame([("the",)], "term string")
+    full_report(Corpus(PostTables(asked, answers, tagged, t.lexicon, stop)), str(tmp_path))
+    assert (asked_read.value, answers_read.value, tagged_read.value) == (12, 5, 15)
+    assert rows(spark.read.parquet(str(tmp_path / "tag_popularity")), "year", "tag", "question_count") == \
+        rows(tag_popularity(questions, tags), "year", "tag", "question_count")
+
+
 def test_data_quality_counts(spark, folder):
     got = {(r.table_name, r.check): r.rows for r in jobs.data_quality_report(spark, folder).collect()}
     assert (got["questions", "null_body"], got["questions", "null_owner"], got["answers", "orphan"]) == (1, 1, 0)
