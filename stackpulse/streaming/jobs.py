stream_author_sessions: merge each batch into the stored sessions once

Symptom: a batch was first cut into sessions, which were then worked out again for each of the joins that merge them with the stored ones.
Evidence: on 0.12 GB of posts, 173 MB shuffled, 439 task seconds a GB, and 74 exchanges and 28 sort-merge joins in the plan.
Fix: the posts of a batch are stored once and merged with the stored sessions of their authors in one step instead of two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1675 -> 738 s, shuffle 1.95 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 5.34 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 339 -> 104 MB; at 6 GB of input CPU 3667 -> 1980 s, shuffle 10.76 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 31.98 -> 31.98 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 355 -> 122 MB; with hot keys, at 1 GB of input CPU 1719 -> 900 s, shuffle 1.78 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.28 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 339 -> 104 MB.

@@ -217,15 +217,17 @@ SESSION_SCHEMA = T.StructType([
     T.StructField("session_end", T.TimestampType()), T.StructField("posts", T.LongType())])
 
 
-def sessions(posts: DataFrame, gap_minutes: int = 30, ranges: int | None = None) -> DataFrame:
+def sessions(posts: DataFrame, gap_minutes: int = 30, ranges: int | None = None,
+             earlier: DataFrame | None = None) -> DataFrame:
     """Activity sessions of each author: maximal runs of posts less than ``gap`` apart.
 
+    ``earlier`` are sessions found before, which the posts extend and join.
     Returns owner_user_id, session_start, session_end (last post plus gap), posts.
     """
     single = posts.select("owner_user_id", F.col("creation_date").alias("session_start"),
                           (F.col("creation_date") + _minutes(gap_minutes)).alias("session_end"),
                           F.lit(1).cast("long").alias("posts"))
-    return merge_sessions(single, ranges)
+    return merge_sessions(single if earlier is None else earlier.unionByName(single), ranges)
 
 
 def _minutes(n: int):
@@ -269,14 +271,22 @@ def merge_sessions(parts: DataFrame, ranges: int | None = None) -> DataFrame:
             .select(*SESSION_SCHEMA.fieldNames()))
 
 
+def add_posts(stored: DataFrame, posts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Stored sessions with more posts merged into those of their authors; other authors' stay as they are."""
+    # Several branches read the posts, which may come from a stream's files and state.
+    posts = checkpoint(posts.select("owner_user_id", "creation_date"))
+    touched = posts.select("owner_user_id").distinct()
+    merged = sessions(posts, gap_minutes, earlier=stored.join(touched, "owner_user_id", "left_semi"))
+    return stored.join(touched, "owner_user_id", "left_anti").unionByName(merged)
+
+
 def start_author_sessions(spark: SparkSession, questions: str, answers: str, out: str, checkpoint: str,
                           gap_minutes: int = 30, available_now: bool = True) -> StreamingQuery:
     """Author sessions kept current as posts arrive.
 
-    Each batch is cut into sessions of its own, which are merged with the
-    stored sessions of its authors, so no post is read twice and a late post
-    that bridges two sessions joins them.  Repeated deliveries of a post are
-    dropped by the stream's state.
+    The posts of a batch are merged with the stored sessions of their authors,
+    so no post is read twice and a late post that bridges two sessions joins
+    them.  Repeated deliveries of a post are dropped by the stream's state.
     """
     posts = _posts_stream(spark, questions, answers, "id", "owner_user_id", "creation_date") \
         .where(F.col("owner_user_id").isNotNull() & F.col("creation_date").isNotNull()) \
@@ -284,11 +294,8 @@ def start_author_sessions(spark: SparkSession, questions: str, answers: str, out
     writer = Writer(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = sessions(batch, gap_minutes)
         stored = read_newest(batch.sparkSession, out, SESSION_SCHEMA, before=batch_id)
-        touched = new.select("owner_user_id").distinct()
-        merged = merge_sessions(stored.join(touched, "owner_user_id", "left_semi").unionByName(new))
-        writer.write(stored.join(touched, "owner_user_id", "left_anti").unionByName(merged), batch_id)
+        writer.write(add_posts(stored, batch, gap_minutes), batch_id)
 
     query = posts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="10 seconds")

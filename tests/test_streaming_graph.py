@@ -11,6 +11,7 @@ from stackpulse import jobs
 from stackpulse.operators import graph
 from stackpulse.sources.tables import read_table
 from stackpulse.streaming import jobs as streaming
+from tests.corpus import counted
 
 
 def _land_in_halves(spark, folder, name, root):
@@ -72,6 +73,28 @@ def test_merged_sessions_equal_a_direct_merge(spark):
     assert sorted(map(list, got.collect())) == sorted(expected)
 
 
+def test_more_posts_are_read_once_and_merged_into_sessions(spark):
+    # Made-up posts in minutes: a late one of author 1 bridges two sessions, another is repeated.
+    stored_posts, more = [(1, 0), (1, 50), (2, 5), (3, 0)], [(1, 25), (1, 25), (3, 30), (4, 0)]
+    posts = lambda rows: spark.createDataFrame(rows, "owner_user_id long, t long").select(
+        "owner_user_id", F.timestamp_seconds(F.col("t") * 60).alias("creation_date"))
+    new, read = counted(posts(more))
+    got = streaming.add_posts(streaming.sessions(posts(stored_posts)), new).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, streaming.sessions(posts(stored_posts + more)).collect()))
+    assert sorted((r.owner_user_id, r.posts) for r in got) == [(1, 4), (2, 1), (3, 1), (3, 1), (4, 1)]
+    assert read.value == len(more)
+
+
+def test_a_batch_is_merged_once(spark, sf001, tmp_path, monkeypatch):
+    merges, merge = [], streaming.merge_sessions
+    monkeypatch.setattr(streaming, "merge_sessions", lambda *args: merges.append(1) or merge(*args))
+    folders = [str(tmp_path / name) for name in ("questions", "answers")]
+    for folder in folders:
+        read_table(spark, sf001, os.path.basename(folder)).write.parquet(folder)
+    streaming.start_author_sessions(spark, *folders, str(tmp_path / "out"), str(tmp_path / "progress")).awaitTermination()
+    assert len(merges) == 1
+
+
 def test_sessions_and_hours_survive_restart_and_repeated_deliveries(spark, sf001):
     root = tempfile.mkdtemp(prefix="stream-")
     q_dir, q_chunks = _land_in_halves(spark, sf001, "questions", root)
