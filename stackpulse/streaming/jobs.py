stream_author_sessions: join sessions inside each range before across ranges

Symptom: joining overlapping sessions read the dealt-out rows four times and shuffled them again for each summary of earlier ranges.
Evidence: on 0.12 GB of posts, 106 MB shuffled, 228 task seconds a GB, and 34 exchanges and 10 sort-merge joins in the plan.
Fix: each range joins its own sessions before they are stored; at most one author a range goes on from earlier ones, so what is carried over is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1675 -> 738 s, shuffle 1.95 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 5.34 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 339 -> 104 MB; at 6 GB of input CPU 3667 -> 1980 s, shuffle 10.76 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 31.98 -> 31.98 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 355 -> 122 MB; with hot keys, at 1 GB of input CPU 1719 -> 900 s, shuffle 1.78 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.28 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 339 -> 104 MB.

@@ -238,36 +238,43 @@ def merge_sessions(parts: DataFrame, ranges: int | None = None) -> DataFrame:
     """Join sessions of an author that overlap: one that starts before another's end belongs to it.
 
     One author can hold a large share of all posts, so the timeline is not
-    gathered per author.  Sessions are range-partitioned by (author, start),
-    and each range needs two values of each author's earlier ranges: the latest
-    end, to tell which starts open a new session, and the number of those, to
-    count on from it.  Both come from summaries of one row per range and author.
+    gathered per author.  Sessions are range-partitioned by (author, start) and
+    joined inside each range first.  What is left to join starts before an end
+    that the author reached in an earlier range, and belongs to the last session
+    that began there.  Rows without author are left out.
     """
     from pyspark.sql import Window
     spark = parts.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["session_start", "session_end", "posts"]
-    # The range bounds come from a sample, so the assignment is stored once
-    # and every branch below reads the same one.
-    keyed = checkpoint(parts.select(*SESSION_SCHEMA.fieldNames())
-                       .repartitionByRange(ranges, "owner_user_id", *order)
-                       .withColumn("_range", F.spark_partition_id()))
     group = ["_range", "owner_user_id"]
-    local = Window.partitionBy(*group).orderBy(*order)
+    rows = Window.partitionBy(*group).orderBy(*order)
     before = Window.partitionBy("owner_user_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    joined = (F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+              F.sum("posts").alias("posts"))
 
-    ends = (keyed.groupBy(*group).agg(F.max("session_end").alias("_end"))
-            .select(*group, F.max("_end").over(before).alias("_reached")))
-    reached = F.greatest("_reached", F.max("session_end").over(local.rowsBetween(Window.unboundedPreceding, -1)))
-    marked = keyed.join(ends, group).withColumn(
-        "_opens", F.coalesce((F.col("session_start") >= reached).cast("int"), F.lit(1)))
-    counts = (marked.groupBy(*group).agg(F.sum("_opens").alias("_n"))
-              .select(*group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
-    numbered = marked.withColumn("_local", F.sum("_opens").over(
-        local.rowsBetween(Window.unboundedPreceding, Window.currentRow))).join(counts, group)
-    return (numbered.groupBy("owner_user_id", (F.col("_offset") + F.col("_local")).alias("_session"))
-            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-                 F.sum("posts").alias("posts"))
+    reached = F.max("session_end").over(rows.rowsBetween(Window.unboundedPreceding, -1))
+    # The range bounds come from a sample, so the assignment is stored once
+    # and every branch below reads the same one.
+    local = checkpoint(
+        parts.select(*SESSION_SCHEMA.fieldNames()).where(F.col("owner_user_id").isNotNull())
+        .repartitionByRange(ranges, "owner_user_id", *order).withColumn("_range", F.spark_partition_id())
+        .withColumn("_opens", F.coalesce((F.col("session_start") >= reached).cast("int"), F.lit(1)))
+        .withColumn("_number", F.sum("_opens").over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy(*group, "_number").agg(*joined))
+
+    name = F.struct("_range", "_number")
+    ends = (local.groupBy(*group)
+            .agg(F.max("_number").alias("_number"), F.max_by("session_start", "_number").alias("_start"),
+                 F.max("session_end").alias("_end"))
+            .withColumn("_reached", F.max("_end").over(before)))
+    began = F.when(F.coalesce(F.col("_start") >= F.col("_reached"), F.lit(True)), name)
+    # Only the first author of a range can have earlier ranges, so this is one row per range at most.
+    carried = (ends.select(*group, "_reached", F.last(began, ignorenulls=True).over(before).alias("_last"))
+               .where(F.col("_reached").isNotNull()))
+    session = F.when(F.col("session_start") < F.col("_reached"), F.col("_last")).otherwise(name)
+    return (local.join(F.broadcast(carried), group, "left")
+            .groupBy("owner_user_id", session.alias("_session")).agg(*joined)
             .select(*SESSION_SCHEMA.fieldNames()))
 
 

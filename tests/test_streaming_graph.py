@@ -73,6 +73,19 @@ def test_merged_sessions_equal_a_direct_merge(spark):
     assert sorted(map(list, got.collect())) == sorted(expected)
 
 
+def test_merging_sessions_reads_them_twice_at_most(spark):
+    # Made-up sessions: none for the row without author; those without start stay apart.
+    at = lambda c: F.timestamp_seconds(F.col(c) * 60).alias(c)
+    rows = [(None, 1, 5), (1, None, None), (1, None, None), (1, 0, 10), (1, 5, 20), (1, 20, 30), (1, 20, 30), (2, 0, 90), (2, 80, 85)]
+    parts = spark.createDataFrame(rows, "owner_user_id long, session_start long, session_end long").select(
+        "owner_user_id", at("session_start"), at("session_end"), F.lit(1).cast("long").alias("posts"))
+    for ranges in (1, 4, 20):
+        merged = streaming.merge_sessions(parts, ranges)
+        got = merged.select("owner_user_id", (F.unix_seconds("session_start") / 60).cast("int"), "posts").collect()
+        assert sorted(map(tuple, got), key=str) == [(1, 0, 2), (1, 20, 2), (1, None, 1), (1, None, 1), (2, 0, 2)]
+        assert merged._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") <= 2
+
+
 def test_more_posts_are_read_once_and_merged_into_sessions(spark):
     # Made-up posts in minutes: a late one of author 1 bridges two sessions, another is repeated.
     stored_posts, more = [(1, 0), (1, 50), (2, 5), (3, 0)], [(1, 25), (1, 25), (3, 30), (4, 0)]
